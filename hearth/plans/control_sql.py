@@ -197,3 +197,57 @@ FROM p WHERE gap_start IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start))
 
 GRID_TICKS_SQL = """SELECT DISTINCT site_id, (CAST(d AS TIMESTAMP) + to_seconds(120 * k))::TIMESTAMP AS ts
 FROM (SELECT DISTINCT site_id, CAST(ts AS DATE) AS d FROM sensor_readings) s, range(1, 721) r(k)"""
+
+ACCEPT_MODE_REQUESTS_SQL = """SELECT DISTINCT site_id, seq, requested_at::TIMESTAMP AS ts, value AS mode, source
+FROM mode_requests WHERE value IN ('Away', 'Schedule')"""
+
+REJECTED_MODE_REQUESTS_SQL = """SELECT DISTINCT site_id, seq, requested_at::TIMESTAMP AS requested_at, value, source
+FROM mode_requests WHERE value IS NULL OR value NOT IN ('Away', 'Schedule')"""
+
+MODE_TIMELINE_SQL = """WITH acc AS (SELECT DISTINCT site_id, seq, requested_at, value FROM mode_requests
+                    WHERE value IN ('Away', 'Schedule')),
+p AS (SELECT DISTINCT site_id, requested_at AS p FROM acc),
+m AS (SELECT p.site_id, p.p, arg_max(acc.value, acc.seq) AS mode
+      FROM p JOIN acc ON acc.site_id = p.site_id AND acc.requested_at <= p.p GROUP BY p.site_id, p.p)
+SELECT site_id, p::TIMESTAMP AS from_ts, (lead(p) OVER (PARTITION BY site_id ORDER BY p))::TIMESTAMP AS to_ts, mode
+FROM m"""
+
+MODE_STATE_SQL = """WITH acc AS (SELECT DISTINCT site_id, seq, requested_at, value FROM mode_requests
+                    WHERE value IN ('Away', 'Schedule') AND requested_at::TIMESTAMP < TIMESTAMP '2025-01-12 12:00:00'),
+m AS (SELECT s.site_id, coalesce(arg_max(acc.value, acc.seq), 'Schedule') AS mode
+      FROM (SELECT DISTINCT site_id FROM sites) s LEFT JOIN acc USING (site_id) GROUP BY s.site_id)
+SELECT site_id, TIMESTAMP '2025-01-12 12:00:00' AS as_of, mode, CASE WHEN mode = 'Schedule' THEN '1' ELSE '0' END AS state
+FROM m"""
+
+_HISTORY = """ev AS (SELECT DISTINCT * FROM valve_events),
+et AS (SELECT DISTINCT site_id, ts FROM ev),
+h AS (SELECT et.site_id, et.ts,
+             coalesce(arg_max(ev.override, ev.ts) FILTER (WHERE ev.override IS NOT NULL), 0) AS override,
+             coalesce(arg_max(ev.exit_flag, ev.ts) FILTER (WHERE ev.exit_flag IS NOT NULL), 0) AS exit_flag,
+             coalesce(arg_max(ev.v1u, ev.ts) FILTER (WHERE ev.v1u IS NOT NULL), 0) AS v1u,
+             coalesce(arg_max(ev.v2m, ev.ts) FILTER (WHERE ev.v2m IS NOT NULL), 0) AS v2m,
+             coalesce(arg_max(ev.v3g, ev.ts) FILTER (WHERE ev.v3g IS NOT NULL), 0) AS v3g,
+             coalesce(arg_max(ev.v4e, ev.ts) FILTER (WHERE ev.v4e IS NOT NULL), 0) AS v4e
+      FROM et JOIN ev ON ev.site_id = et.site_id AND ev.ts <= et.ts GROUP BY et.site_id, et.ts)"""
+
+VALVE_REGISTER_HISTORY_SQL = f"""WITH {_HISTORY}
+SELECT site_id, ts::TIMESTAMP AS ts, override, exit_flag, v1u, v2m, v3g, v4e FROM h"""
+
+
+def _periods_sql(active: str, outputs: bool) -> str:
+    extra = "v1u, v2m, v3g, v4e, " if outputs else ""
+    return f"""WITH {_HISTORY},
+a AS (SELECT *, {active} AS act, lag({active}) OVER (PARTITION BY site_id ORDER BY ts) AS prev_act FROM h),
+s AS (SELECT * FROM a WHERE act AND NOT coalesce(prev_act, false)),
+e AS (SELECT s.*, (SELECT min(x.ts) FROM a x WHERE x.site_id = s.site_id AND x.ts > s.ts AND NOT x.act) AS end_ts
+      FROM s)
+SELECT site_id, ts::TIMESTAMP AS start_ts, end_ts::TIMESTAMP AS end_ts,
+       {extra}(epoch_us(end_ts) - epoch_us(ts)) / 1e6 AS duration_s
+FROM e"""
+
+
+HALT_PERIODS_SQL = _periods_sql("exit_flag = 1", False)
+OVERRIDE_PERIODS_SQL = _periods_sql("override <> 0", True)
+
+BACKFILL_CONTROL_LOG_SQL = (f"WITH {_BASE} SELECT {_LOG_SELECT} FROM lg "
+                            "WHERE day >= DATE '2024-12-09' AND day < DATE '2024-12-16'")
