@@ -40,11 +40,12 @@ def tick_average(readings: DataFrame, ticks: DataFrame, period_s: int = CONTROL_
     """Average each channel over the interval every tick closes.
 
     ``readings`` must already have NaN as NULL; repeated (site_id, ts) rows are one
-    reading.  Means skip NULL values; ``n_readings`` counts readings in the interval,
-    NULL channels included.  An empty interval still gives a row (NULL means, 0).
+    reading, and when copies disagree the earliest received copy counts.  Means skip
+    NULL values; ``n_readings`` counts readings in the interval, NULL channels
+    included.  An empty interval still gives a row (NULL means, 0).
     """
     iv = tick_intervals(ticks, period_s, bucket_seconds)
-    r = readings.select("site_id", "ts", *CHANNELS)
+    r = readings.select("site_id", "ts", "received_at", *CHANNELS)
     assigned = asof_lookup(
         r,
         [AsofSide(iv, "ts", {"_tick": F.struct(F.col("ts").alias("tick"),
@@ -58,11 +59,13 @@ def tick_average(readings: DataFrame, ticks: DataFrame, period_s: int = CONTROL_
     )
     # Copies of a sweep share (site_id, ts) and therefore a bucket: the dedup below
     # reuses the lookup's partitioning instead of shuffling the readings again.
-    counted = (
+    first = (
         assigned.filter(F.col("_tick").isNotNull() & (F.col("ts") >= F.col("_tick.start")))
-        .dropDuplicates(["site_id", "_asof_bucket", "ts"])
-        .groupBy("site_id", F.col("_tick.tick").alias("ts"))
-        .agg(*[F.avg(c).alias(c) for c in CHANNELS], F.count(F.lit(1)).alias("n_readings"))
+        .groupBy("site_id", "_asof_bucket", "ts")
+        .agg(F.min(F.struct("received_at", *CHANNELS, F.col("_tick.tick").alias("tick"))).alias("_r"))
+    )
+    counted = first.groupBy("site_id", F.col("_r.tick").alias("ts")).agg(
+        *[F.avg(f"_r.{c}").alias(c) for c in CHANNELS], F.count(F.lit(1)).alias("n_readings")
     )
     return (
         iv.join(counted, ["site_id", "ts"], "left")

@@ -14,7 +14,8 @@ def nan_null(c: str) -> str:
     return f"(CASE WHEN isfinite({c}) OR isinf({c}) THEN {c} END)"
 
 
-_CH_CLEAN = ", ".join(f"any_value({nan_null(c)}) AS {c}" for c in _CH)
+_CH_CLEAN = ", ".join(f"{nan_null(c)} AS {c}" for c in _CH)
+_CH_ORDER = ", ".join(f"{c} NULLS FIRST" for c in _CH)
 _CH_AVG = ", ".join(f"avg(r.{c}) AS {c}" for c in _CH)
 _CH_LIST = ", ".join(_CH)
 _WT = ["wt_time", "wt_sta", "wt_out", "wt_app", "wt_clouds", "wt_solarrad", "wt_cond", "wt_wind", "wt_rh"]
@@ -22,7 +23,8 @@ _WT = ["wt_time", "wt_sta", "wt_out", "wt_app", "wt_clouds", "wt_solarrad", "wt_
 # Shared CTEs: distinct readings, ticks with their intervals, interval averages,
 # accepted modes, the mode in force, and per-zone targets.
 _BASE = f"""
-rd AS (SELECT site_id, ts, {_CH_CLEAN} FROM sensor_readings GROUP BY site_id, ts),
+rd AS (SELECT site_id, ts, {_CH_LIST} FROM (SELECT site_id, ts, received_at, {_CH_CLEAN} FROM sensor_readings)
+       QUALIFY row_number() OVER (PARTITION BY site_id, ts ORDER BY received_at, {_CH_ORDER}) = 1),
 tk AS (SELECT DISTINCT site_id, ts FROM control_ticks),
 iv AS (SELECT site_id, ts,
               coalesce(lag(ts) OVER (PARTITION BY site_id ORDER BY ts), ts - INTERVAL 120 SECOND) AS interval_start

@@ -31,8 +31,13 @@ CSV_HEADERS = {
 LEGACY_COLUMNS = [c for c in LOG_COLUMNS if c != "mode"]
 INT_COLUMNS = [*MODE_CODES, "override", "exit_flag", "v1u", "v2m", "v3g", "v4e", "wt_cond"]
 DOUBLE_COLUMNS = [*CHANNELS, *TARGETS, "wt_out", "wt_app", "wt_clouds", "wt_solarrad", "wt_wind", "wt_rh"]
-# Path layout of legacy files: .../<site_id>/<yyyyMMdd>_HSC_Data.csv
-LEGACY_PATH_PATTERN = r"/([0-9]+)/([0-9]{8})_HSC_Data\.csv$"
+# Where a legacy file's site and day are read from its path: controller day files
+# (.../<site_id>/<yyyyMMdd>_HSC_Data.csv) or folder-partitioned exports
+# (.../site=<site_id>/file_day=<yyyyMMdd>/<part>.csv).
+LEGACY_PATH_PATTERNS = [
+    r"/([0-9]+)/([0-9]{8})_HSC_Data\.csv$",
+    r"/site=([0-9]+)/file_day=([0-9]{8})/[^/]+$",
+]
 MAX_CSV_COLUMNS = 64
 
 
@@ -94,17 +99,17 @@ def read_legacy_logs(spark: SparkSession, paths: list[str] | str) -> tuple[DataF
     by position.  site_id and day come from the file path.
     """
     lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
-    lines = lines.filter(F.length(F.trim("line")) > 0)
-    is_header = F.col("line").startswith("DateTime") | F.col("line").startswith('"DateTime')
-    headers = lines.filter(is_header).select("file", _csv_fields(F.col("line")).alias("names"))
+    lines = lines.filter(F.length(F.trim("line")) > 0).withColumn("fields", _csv_fields(F.col("line")))
     known = F.array(*[F.lit(h) for h in CSV_HEADERS.values()])
+    # A header line holds column names, not values: DateTime or at least two known names.
+    is_header = F.array_contains("fields", "DateTime") | (F.size(F.array_intersect("fields", known)) >= 2)
+    headers = lines.filter(is_header).select("file", F.col("fields").alias("names"))
     headers = headers.withColumn(
         "bad_header",
         (F.size(F.array_except("names", known)) > 0) | ~F.array_contains("names", "DateTime")
         | (F.size("names") != F.size(F.array_distinct("names"))),
     )
-    data = lines.filter(~is_header).join(headers, "file", "left")
-    data = data.withColumn("values", _csv_fields(F.col("line")))
+    data = lines.filter(~is_header).join(headers, "file", "left").withColumnRenamed("fields", "values")
     bad = F.coalesce(F.col("bad_header"), F.lit(True)) | (F.size("values") != F.size("names"))
     quarantine = data.filter(bad).select("file", "line", F.lit("unknown_header_or_width").alias("reason"))
     good = data.filter(~bad).withColumn("m", F.map_from_arrays("names", "values"))
@@ -126,7 +131,11 @@ def read_legacy_logs(spark: SparkSession, paths: list[str] | str) -> tuple[DataF
             cols[c] = F.nullif(cell(c), F.lit(""))
         else:
             cols[c] = _num(cell(c))
-    cols["site_id"] = F.regexp_extract("file", LEGACY_PATH_PATTERN, 1).cast("bigint")
-    cols["day"] = F.to_date(F.regexp_extract("file", LEGACY_PATH_PATTERN, 2), "yyyyMMdd")
+    def from_path(group: int) -> Column:
+        found = [F.nullif(F.regexp_extract("file", p, group), F.lit("")) for p in LEGACY_PATH_PATTERNS]
+        return F.coalesce(*found)
+
+    cols["site_id"] = from_path(1).cast("bigint")
+    cols["day"] = F.to_date(from_path(2), "yyyyMMdd")
     rows = good.select(*[cols[c].alias(c) for c in LEGACY_COLUMNS])
     return rows, quarantine

@@ -71,20 +71,22 @@ def assemble_readings(samples: DataFrame, devices: DataFrame) -> DataFrame:
     return per_sweep.select("site_id", "sweep_id", "ts", *[F.col(f"_{c}.value").alias(c) for c in CHANNELS])
 
 
-def retain_recent(df: DataFrame, time_col: str, n: int = BUFFER_ROWS, distinct_on: list[str] | None = None) -> DataFrame:
-    """The newest ``n`` distinct times of every site, ``rank`` 1 for the newest.
+def retain_recent(df: DataFrame, time_col: str, n: int = BUFFER_ROWS) -> DataFrame:
+    """Rows of the newest ``n`` distinct times of every site, ``rank`` 1 for the newest.
 
     ``dense_rank <= n`` lets Spark apply the limit on the map side (WindowGroupLimit)
-    before the shuffle, so a site with a huge history ships only ``n`` times per task;
-    copies sharing a time are collapsed after the limit, on the small result."""
+    before the shuffle, so a site with a huge history ships only ``n`` times per task.
+    Rows sharing a time keep the same rank."""
     w = Window.partitionBy("site_id").orderBy(F.col(time_col).desc())
     top = df.withColumn("rank", F.dense_rank().over(w)).filter(F.col("rank") <= n)
-    return top.dropDuplicates(distinct_on or ["site_id", time_col]).withColumn("rank", F.col("rank").cast("int"))
+    return top.withColumn("rank", F.col("rank").cast("int"))
 
 
 def retain_recent_readings(raw: DataFrame, n: int = BUFFER_ROWS) -> DataFrame:
-    clean = raw.select("site_id", "ts", *[nan_to_null(c).alias(c) for c in CHANNELS])
-    return retain_recent(clean, "ts", n).select("site_id", "ts", *CHANNELS, "rank")
+    """The newest ``n`` readings per site; copies collapse to the earliest received."""
+    top = retain_recent(raw.select("site_id", "ts", "received_at", *CHANNELS), "ts", n)
+    first = top.groupBy("site_id", "ts", "rank").agg(F.min(F.struct("received_at", *CHANNELS)).alias("_r"))
+    return first.select("site_id", "ts", *[nan_to_null(F.col(f"_r.{c}")).alias(c) for c in CHANNELS], "rank")
 
 
 def window_bounds(ts, width_s: int = 120):
