@@ -78,11 +78,12 @@ def upsert_archive(spark: SparkSession, archive_path: str, batch: DataFrame, sta
     return spark.read.parquet(archive_path)
 
 
-def _csv_fields(line: Column) -> Column:
+def _csv_slots(line: Column) -> Column:
+    """The fields of a CSV line in ``MAX_CSV_COLUMNS`` slots; empty fields and unused
+    trailing slots are both NULL."""
     schema = ", ".join(f"c{i} STRING" for i in range(MAX_CSV_COLUMNS))
-    # Empty cells must stay "" (not NULL) so that only the unused trailing slots are dropped.
-    parsed = F.from_csv(line, schema, {"mode": "PERMISSIVE", "nullValue": "\u0001"})
-    return F.filter(F.array(*[parsed[f"c{i}"] for i in range(MAX_CSV_COLUMNS)]), lambda x: x.isNotNull())
+    parsed = F.from_csv(line, schema, {"mode": "PERMISSIVE"})
+    return F.array(*[parsed[f"c{i}"] for i in range(MAX_CSV_COLUMNS)])
 
 
 def _num(text: Column) -> Column:
@@ -99,7 +100,9 @@ def read_legacy_logs(spark: SparkSession, paths: list[str] | str) -> tuple[DataF
     by position.  site_id and day come from the file path.
     """
     lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
-    lines = lines.filter(F.length(F.trim("line")) > 0).withColumn("fields", _csv_fields(F.col("line")))
+    lines = lines.filter(F.length(F.trim("line")) > 0).withColumn("slots", _csv_slots(F.col("line")))
+    # Header names are never empty, so a header's width is its count of non-NULL slots.
+    lines = lines.withColumn("fields", F.filter("slots", lambda x: x.isNotNull()))
     known = F.array(*[F.lit(h) for h in CSV_HEADERS.values()])
     # A header line holds column names, not values: DateTime or at least two known names.
     is_header = F.array_contains("fields", "DateTime") | (F.size(F.array_intersect("fields", known)) >= 2)
@@ -109,13 +112,16 @@ def read_legacy_logs(spark: SparkSession, paths: list[str] | str) -> tuple[DataF
         (F.size(F.array_except("names", known)) > 0) | ~F.array_contains("names", "DateTime")
         | (F.size("names") != F.size(F.array_distinct("names"))),
     )
-    data = lines.filter(~is_header).join(headers, "file", "left").withColumnRenamed("fields", "values")
-    bad = F.coalesce(F.col("bad_header"), F.lit(True)) | (F.size("values") != F.size("names"))
+    data = lines.filter(~is_header).join(headers, "file", "left")
+    width = F.size("names")
+    data = data.withColumn("values", F.slice("slots", F.lit(1), width)).withColumn(
+        "extra", F.filter(F.slice("slots", width + 1, F.lit(MAX_CSV_COLUMNS)), lambda x: x.isNotNull()))
+    bad = F.coalesce(F.col("bad_header") | (F.size("extra") > 0), F.lit(True))
     quarantine = data.filter(bad).select("file", "line", F.lit("unknown_header_or_width").alias("reason"))
     good = data.filter(~bad).withColumn("m", F.map_from_arrays("names", "values"))
 
     def cell(col: str) -> Column:
-        return F.try_element_at(F.col("m"), F.lit(CSV_HEADERS[col]))
+        return F.coalesce(F.try_element_at(F.col("m"), F.lit(CSV_HEADERS[col])), F.lit(""))
 
     cols = {}
     for c in LEGACY_COLUMNS:
