@@ -90,17 +90,12 @@ def attach_outputs(ticks: DataFrame, valve_events: DataFrame, command_cols: dict
     """
     ev = distinct_events(valve_events)
     auto = is_automatic(F.col("override"), F.col("exit_flag"))
-    commands = ticks.filter(auto).select(
-        "site_id", "ts",
-        *[field_struct(o, COMMAND_ORDER, F.col(command_cols[o]).cast("int")).alias(f"_r_{o}") for o in OUTPUTS],
-    )
+    own = {f"_r_{o}": F.when(auto, field_struct(o, COMMAND_ORDER, F.col(command_cols[o]).cast("int")))
+           for o in OUTPUTS}
     out = asof_lookup(
         ticks,
-        [
-            AsofSide(ev, "ts", {f"_r_{o}": field_struct(o) for o in OUTPUTS}, inclusive=True),
-            AsofSide(commands, "ts", {f"_r_{o}": F.col(f"_r_{o}") for o in OUTPUTS}, inclusive=False),
-        ],
-        ["site_id"], "ts", bucket_seconds=bucket_seconds,
+        [AsofSide(ev, "ts", {f"_r_{o}": field_struct(o) for o in OUTPUTS}, inclusive=True)],
+        ["site_id"], "ts", bucket_seconds=bucket_seconds, left_values=own,
     )
     return out.withColumns({f"held_{o}": _held(o) for o in OUTPUTS}).drop(*[f"_r_{o}" for o in OUTPUTS])
 

@@ -32,7 +32,7 @@ def test_whole_site_windows_run_only_over_summaries(spark, data_dir, job):
         keys = re.search(r"\], \[([^\]]*)\](?:, \[|\s*$)", line).group(1)
         names = [k.strip().split("#")[0] for k in keys.split(",")]
         if names == ["site_id"]:
-            assert "_asof_is_right" in line or "_cnt" in line, line
+            assert "_t_" in line or "_cnt" in line, line
 
 
 def test_buffer_limit_runs_before_the_shuffle(spark, data_dir):
