@@ -27,6 +27,9 @@ MAX_EPOCHS = 400
 SEED = 20240105
 # Damping schedule of the Marquardt step.
 MU_START, MU_DEC, MU_INC, MU_MAX = 1e-3, 0.1, 10.0, 1e10
+# Training stops early once this many accepted steps in a row each cut the squared
+# error by less than this fraction.
+STALL_EPOCHS, STALL_TOLERANCE = 10, 1e-6
 
 MODEL_SCHEMA = (
     "site_id BIGINT, target STRING, n_rows BIGINT, rmse DOUBLE, weights ARRAY<DOUBLE>, "
@@ -81,6 +84,7 @@ def fit_network(xs: np.ndarray, ys: np.ndarray, epochs: int = MAX_EPOCHS, seed:
     sse = float(err @ err)
     mu = MU_START
     eye = np.eye(theta.size)
+    stalled = 0
     for _ in range(epochs):
         jac = _jacobian(theta, xs, h)
         jtj = jac.T @ jac
@@ -99,12 +103,13 @@ def fit_network(xs: np.ndarray, ys: np.ndarray, epochs: int = MAX_EPOCHS, seed:
             err_c = out_c - ys
             sse_c = float(err_c @ err_c)
             if np.isfinite(sse_c) and sse_c < sse:
+                stalled = stalled + 1 if sse - sse_c < STALL_TOLERANCE * sse else 0
                 theta, h, err, sse = cand, h_c, err_c, sse_c
                 mu *= MU_DEC
                 improved = True
                 break
             mu *= MU_INC
-        if not improved or sse <= 1e-20:
+        if not improved or sse <= 1e-20 or stalled >= STALL_EPOCHS:
             break
     return theta
 
@@ -137,7 +142,13 @@ def long_targets(training: DataFrame) -> DataFrame:
 
 def fit_forecast_models(training: DataFrame, epochs: int = MAX_EPOCHS) -> DataFrame:
     """Fit one network per site and target; rows with a NULL target are skipped."""
-    rows = long_targets(training).select("site_id", "target", *FEATURES, "y")
+    spark = training.sparkSession
+    # An explicit partition count keeps adaptive execution from merging the (small)
+    # input into a few tasks, which would run the fits one after another.
+    # Several partitions per core keep hash collisions between groups from piling fits
+    # into a few long tasks.
+    parts = 4 * max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rows = long_targets(training).select("site_id", "target", *FEATURES, "y").repartition(parts, "site_id", "target")
     return rows.groupBy("site_id", "target").applyInPandas(lambda pdf: _fit_group(pdf, epochs), MODEL_SCHEMA)
 
 

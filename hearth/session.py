@@ -6,6 +6,7 @@ a UTC session, so every entry point pins ``spark.sql.session.timeZone`` to UTC.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -38,6 +39,10 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "heart
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "16g")
     )
+    # One BLAS thread per Python worker: model fits already run one per core.
+    for var in ("OMP_NUM_THREADS", "OPENBLAS_NUM_THREADS", "MKL_NUM_THREADS"):
+        os.environ.setdefault(var, "1")
+        builder = builder.config(f"spark.executorEnv.{var}", "1")
     for key, value in SESSION_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
