@@ -36,15 +36,20 @@ def tick_intervals(ticks: DataFrame, period_s: int = CONTROL_PERIOD_S,
 
 
 def tick_average(readings: DataFrame, ticks: DataFrame, period_s: int = CONTROL_PERIOD_S,
-                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS, intervals: DataFrame | None = None,
+                 counted_by_arrival: bool = False) -> DataFrame:
     """Average each channel over the interval every tick closes.
 
     ``readings`` must already have NaN as NULL; repeated (site_id, ts) rows are one
     reading, and when copies disagree the earliest received copy counts.  Means skip
     NULL values; ``n_readings`` counts readings in the interval, NULL channels
     included.  An empty interval still gives a row (NULL means, 0).
+
+    ``intervals`` (site_id, ts, interval_start) replaces the intervals derived from
+    ``ticks``.  With ``counted_by_arrival`` a reading counts only when its earliest copy
+    was received at or before the tick; a later one is counted nowhere.
     """
-    iv = tick_intervals(ticks, period_s, bucket_seconds)
+    iv = intervals if intervals is not None else tick_intervals(ticks, period_s, bucket_seconds)
     r = readings.select("site_id", "ts", "received_at", *CHANNELS)
     assigned = asof_lookup(
         r,
@@ -64,6 +69,8 @@ def tick_average(readings: DataFrame, ticks: DataFrame, period_s: int = CONTROL_
         .groupBy("site_id", "_asof_bucket", "ts")
         .agg(F.min(F.struct("received_at", *CHANNELS, F.col("_tick.tick").alias("tick"))).alias("_r"))
     )
+    if counted_by_arrival:
+        first = first.filter(F.col("_r.received_at") <= F.col("_r.tick"))
     counted = first.groupBy("site_id", F.col("_r.tick").alias("ts")).agg(
         *[F.avg(f"_r.{c}").alias(c) for c in CHANNELS], F.count(F.lit(1)).alias("n_readings")
     )

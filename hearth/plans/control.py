@@ -66,10 +66,11 @@ class FleetInputs:
 
 def tick_context(ticks: DataFrame, readings_df: DataFrame, mode_requests: DataFrame, schedule: DataFrame,
                  valve_events: DataFrame | None = None, observations: DataFrame | None = None,
-                 period_s: int = CONTROL_PERIOD_S, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                 period_s: int = CONTROL_PERIOD_S, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                 intervals: DataFrame | None = None, counted_by_arrival: bool = False) -> DataFrame:
     """Per distinct tick: interval means, mode, targets and, when given, register
     flags and the latest weather observation (``_w`` struct) in one as-of pass."""
-    avg = tick_average(readings_df, ticks, period_s, bucket_seconds)
+    avg = tick_average(readings_df, ticks, period_s, bucket_seconds, intervals, counted_by_arrival)
     acc = accepted_requests(mode_requests)
     sides = [AsofSide(acc, "ts", {"_m": F.struct("seq", "mode")}, inclusive=False)]
     if observations is not None:
@@ -96,20 +97,24 @@ def heating_decisions_frame(ticks: DataFrame, readings_df: DataFrame, mode_reque
 
 def register_frame(ticks: DataFrame, readings_df: DataFrame, mode_requests: DataFrame, schedule: DataFrame,
                    valve_events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                   observations: DataFrame | None = None) -> DataFrame:
+                   observations: DataFrame | None = None, **context) -> DataFrame:
     """Ticks with context, automatic decisions (``auto_*``) and held outputs (``held_*``)."""
     ctx = tick_context(ticks, readings_df, mode_requests, schedule, valve_events, observations,
-                       bucket_seconds=bucket_seconds)
+                       bucket_seconds=bucket_seconds, **context)
     dec = decide(ctx, prefix="auto_")
     return attach_outputs(dec, valve_events, {o: f"auto_{o}" for o in OUTPUTS}, bucket_seconds)
 
 
 def control_log_frame(ticks: DataFrame, readings_df: DataFrame, mode_requests: DataFrame, schedule: DataFrame,
-                      valve_events: DataFrame, payloads: DataFrame, sites: DataFrame,
-                      bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """The control log in table column order (see ``LOG_COLUMNS``)."""
-    obs = weather_observations(payloads, sites)
-    reg = register_frame(ticks, readings_df, mode_requests, schedule, valve_events, bucket_seconds, obs)
+                      valve_events: DataFrame, payloads: DataFrame | None, sites: DataFrame | None,
+                      bucket_seconds: int = DEFAULT_BUCKET_SECONDS, observations: DataFrame | None = None,
+                      **context) -> DataFrame:
+    """The control log in table column order (see ``LOG_COLUMNS``).
+
+    ``observations`` replaces parsing ``payloads``; ``context`` passes ``intervals`` and
+    ``counted_by_arrival`` through to the tick averages."""
+    obs = observations if observations is not None else weather_observations(payloads, sites)
+    reg = register_frame(ticks, readings_df, mode_requests, schedule, valve_events, bucket_seconds, obs, **context)
     automatic = F.col("override") == 0
     cols = {o: F.when(automatic, F.col(f"auto_{o}")).otherwise(F.col(f"held_{o}")).cast("int") for o in OUTPUTS}
     for sfx, valve in (("u", "v1u"), ("m", "v2m"), ("g", "v3g")):
