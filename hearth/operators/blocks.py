@@ -8,7 +8,7 @@ by position: the block strictly within two minutes of ``ts - 1 h``, ``ts - 2 h``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearth.functions.timefns import cut_seconds
@@ -113,7 +113,7 @@ def lead_labels(blocks: DataFrame, matched: DataFrame | None = None) -> DataFram
     )
 
 
-def weather_fresh(ts, wt_time) -> "F.Column":
+def weather_fresh(ts: Column, wt_time: Column) -> Column:
     age = F.abs(F.unix_micros(wt_time) - F.unix_micros(ts))
     return F.coalesce(age <= F.lit(MAX_WEATHER_AGE_S * 1_000_000), F.lit(True))
 

@@ -100,7 +100,7 @@ def attach_outputs(ticks: DataFrame, valve_events: DataFrame, command_cols: dict
     return out.withColumns({f"held_{o}": _held(o) for o in OUTPUTS}).drop(*[f"_r_{o}" for o in OUTPUTS])
 
 
-def _transitions(history: DataFrame, field: str, active: Column, bucket_seconds: int) -> DataFrame:
+def _transitions(history: DataFrame, active: Column, bucket_seconds: int) -> DataFrame:
     """Start and end times of the periods where ``active`` holds over the history rows."""
     h = history.withColumn("_active", active)
     prev = asof_lookup(
@@ -121,14 +121,14 @@ def _transitions(history: DataFrame, field: str, active: Column, bucket_seconds:
 def halt_periods(valve_events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Periods from the event setting exit_flag to 1 to the first later event where it is not 1."""
     hist = valve_register_history(valve_events, bucket_seconds)
-    p = _transitions(hist, "exit_flag", F.col("exit_flag") == 1, bucket_seconds)
+    p = _transitions(hist, F.col("exit_flag") == 1, bucket_seconds)
     return p.select("site_id", "start_ts", "end_ts", "duration_s")
 
 
 def override_periods(valve_events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Periods under manual override, with the register outputs at their start."""
     hist = valve_register_history(valve_events, bucket_seconds)
-    p = _transitions(hist, "override", F.col("override") != 0, bucket_seconds)
+    p = _transitions(hist, F.col("override") != 0, bucket_seconds)
     return p.select("site_id", "start_ts", "end_ts", *OUTPUTS, "duration_s")
 
 

@@ -105,7 +105,7 @@ def latest_records(log: DataFrame, n: int = 3) -> DataFrame:
     return out.select("site_id", "day", "rec", "ts_text", "ts", *rest)
 
 
-def _as_text(c: str, dtype: str) -> Column:
+def _as_text(c: str) -> Column:
     if c == "ts":
         return F.col("ts_text")
     return F.col(c).cast("string")
@@ -114,9 +114,8 @@ def _as_text(c: str, dtype: str) -> Column:
 def home_table(records: DataFrame) -> DataFrame:
     """Transpose the latest records: one row per log field, one text column per record."""
     fields = [c for c in LOG_COLUMNS if c not in ("site_id", "day")]
-    types = dict(records.dtypes)
     cells = F.array(*[
-        F.struct(F.lit(i + 1).alias("field_pos"), F.lit(c).alias("field"), _as_text(c, types[c]).alias("text"))
+        F.struct(F.lit(i + 1).alias("field_pos"), F.lit(c).alias("field"), _as_text(c).alias("text"))
         for i, c in enumerate(fields)
     ])
     long = records.select("site_id", "day", "rec", F.inline(cells))

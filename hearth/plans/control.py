@@ -21,7 +21,7 @@ from hearth.operators.modes import DEFAULT_MODE, accepted_requests
 from hearth.operators.register import attach_outputs, flag_sides, resolve_flags
 from hearth.operators.setpoints import attach_setpoints
 from hearth.operators.ticks import CONTROL_PERIOD_S, grid_ticks, tick_average
-from hearth.sources.tables import CHANNELS, LOG_COLUMNS, OUTPUTS, TARGETS, read_table, readings
+from hearth.sources.tables import LOG_COLUMNS, OUTPUTS, read_table, readings
 from hearth.sources.weather import OBS_COLUMNS, weather_observations
 
 
@@ -180,9 +180,3 @@ def weather_asof(ticks: DataFrame, payloads: DataFrame, sites: DataFrame,
                       ["site_id"], "ts", bucket_seconds=bucket_seconds)
     return out.select("site_id", "ts", "_w.polled_at", *[f"_w.{c}" for c in OBS_COLUMNS])
 
-
-__all__ = [
-    "CHANNELS", "TARGETS", "FleetInputs", "control_log", "control_log_frame", "control_log_grid",
-    "backfill_range", "write_daily_log", "valve_snapshot", "write_valve_snapshot", "weather_asof",
-    "heating_decisions_frame", "register_frame", "tick_context",
-]

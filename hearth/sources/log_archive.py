@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.sources.tables import CHANNELS, LOG_COLUMNS, LOG_DOUBLES, MODE_CODES, TARGETS, with_nan_as_null
+from hearth.sources.tables import LOG_COLUMNS, LOG_DOUBLES, MODE_CODES, with_nan_as_null
 
 # Header of each log column in legacy CSV day files (the unit is part of the name).
 CSV_HEADERS = {
@@ -30,7 +30,6 @@ CSV_HEADERS = {
 }
 LEGACY_COLUMNS = [c for c in LOG_COLUMNS if c != "mode"]
 INT_COLUMNS = [*MODE_CODES, "override", "exit_flag", "v1u", "v2m", "v3g", "v4e", "wt_cond"]
-DOUBLE_COLUMNS = [*CHANNELS, *TARGETS, "wt_out", "wt_app", "wt_clouds", "wt_solarrad", "wt_wind", "wt_rh"]
 # Where a legacy file's site and day are read from its path: controller day files
 # (.../<site_id>/<yyyyMMdd>_HSC_Data.csv) or folder-partitioned exports
 # (.../site=<site_id>/file_day=<yyyyMMdd>/<part>.csv).

@@ -87,11 +87,17 @@ def start_ingest_readings(stream: DataFrame, sites: DataFrame, table: str, quara
 
 def start_ingest_weather(stream: DataFrame, sites: DataFrame, observations: str, errors: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
-    """Observations (first valid attempt per poll) and quarantined invalid attempts."""
+    """Observations (first valid attempt per poll) and quarantined invalid attempts, both
+    partitioned by ``day``, the date of ``polled_at``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_missing(wx.weather_observations(batch, sites), observations, ["site_id", "polled_at"])
-        append_missing(wx.weather_payload_errors(batch, sites), errors, ["site_id", "polled_at", "attempt"])
+        # Both tables are partitioned by the poll's day, so the key check of a batch reads
+        # only the days it touches.
+        day = F.to_date("polled_at").alias("day")
+        append_missing(wx.weather_observations(batch, sites).select("*", day), observations,
+                       ["site_id", "polled_at"], ["day"])
+        append_missing(wx.weather_payload_errors(batch, sites).select("*", day), errors,
+                       ["site_id", "polled_at", "attempt"], ["day"])
 
     return _foreach(stream, checkpoint, trigger, handle)
 
@@ -157,9 +163,6 @@ def start_valve_register(stream: DataFrame, state: str, checkpoint: str, trigger
     return _foreach(stream, checkpoint, trigger, handle)
 
 
-_FAILSAFE_EVENT = "site_id BIGINT, ts TIMESTAMP, exit_flag INT"
-
-
 def _combine_failsafe(rows: DataFrame) -> DataFrame:
     """State rows carry the site's last exit event, its halt start and last event time;
     they are turned back into events, folded with the batch and summarised again."""
