@@ -133,14 +133,21 @@ def control_log(spark: SparkSession, folder: str, bucket_seconds: int = DEFAULT_
                              t.payloads, t.sites, bucket_seconds)
 
 
+def control_log_grid_frame(ticks: DataFrame, readings_df: DataFrame, mode_requests: DataFrame,
+                           schedule: DataFrame, valve_events: DataFrame, payloads: DataFrame, sites: DataFrame,
+                           bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Control log on the default two-minute grid for sites with readings but no ticks;
+    sites that kept a tick table are left out."""
+    with_ticks = ticks.select("site_id").dropDuplicates()
+    grid = grid_ticks(readings_df.join(with_ticks, "site_id", "left_anti"))
+    return control_log_frame(grid, readings_df, mode_requests, schedule, valve_events, payloads, sites,
+                             bucket_seconds)
+
+
 def control_log_grid(spark: SparkSession, folder: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Control log on the default two-minute grid for sites that kept no tick table."""
     t = FleetInputs(spark, folder)
-    r = t.readings
-    with_ticks = t.ticks.select("site_id").dropDuplicates()
-    grid = grid_ticks(r.join(with_ticks, "site_id", "left_anti"))
-    return control_log_frame(grid, r, t.mode_requests, t.schedule, t.valve_events, t.payloads, t.sites,
-                             bucket_seconds)
+    return control_log_grid_frame(t.ticks, t.readings, t.mode_requests, t.schedule, t.valve_events, t.payloads,
+                                  t.sites, bucket_seconds)
 
 
 def backfill_range(log: DataFrame, start_day: dt.date | str, end_day: dt.date | str) -> DataFrame:

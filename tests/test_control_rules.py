@@ -152,3 +152,21 @@ def test_halted_ticks_leave_the_log(spark):
                                        dict(ts="2024-01-05 12:07:00", kind="restart", override=0, exit_flag=0)])
     minutes = [r.ts.minute for r in _control(spark, tk, rd, ev).collect()]
     assert sorted(minutes) == [0, 2, 8, 10]
+
+
+def test_grid_log_covers_sites_without_ticks(spark):
+    from hearth.plans.control import control_log_grid_frame
+
+    # Site 2 has a tick table and is left out; site 1 gets the two-minute grid of its day.
+    tk = table(spark, "control_ticks", [dict(site_id=2, ts="2024-01-05 12:00:00")])
+    rd = table(spark, "sensor_readings", [
+        dict(site_id=1, ts="2024-01-05 00:01:00", received_at="2024-01-05 00:01:00", ta_u=10.0, ta_m=30.0, ta_g=30.0),
+        dict(site_id=2, ts="2024-01-05 11:59:00", received_at="2024-01-05 11:59:00", ta_u=10.0)])
+    log = control_log_grid_frame(tk, rd, table(spark, "mode_requests", []), flat_schedule(spark, 20.0),
+                                 table(spark, "valve_events", []), table(spark, "weather_payloads", []),
+                                 table(spark, "sites", [dict(site_id=1, utc_offset_min=-300)]))
+    rows = log.orderBy("ts").collect()
+    assert {r.site_id for r in rows} == {1} and len(rows) == 720
+    assert rows[0].ts == T("2024-01-05 00:02:00") and rows[-1].ts == T("2024-01-06 00:00:00")
+    assert (rows[0].n_readings, rows[0].ta_u, rows[0].v1u, rows[0].v3g) == (1, 10.0, 1, 0)
+    assert rows[1].n_readings == 0 and rows[1].v1u == 0
