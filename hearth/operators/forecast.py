@@ -222,3 +222,18 @@ def validation_frame(draws: DataFrame, training: DataFrame, scored: DataFrame) -
     series.append(F.struct(F.lit("actual").alias("series"), F.col("actual").alias("value")))
     series.append(F.struct(F.lit("predicted").alias("series"), F.col("predicted").alias("value")))
     return matched.select("draw", "day", "site_id", "target", "ts", F.inline(F.array(*series)))
+
+
+def persistence_rmse(training: DataFrame) -> DataFrame:
+    """Error of the no-change forecast: each target predicted by its channel's current
+    block value (y_ta_u by ta_u_0h and so on), per site and target, over training rows
+    with a known label.  It is the bar a fitted model has to clear."""
+    pairs = F.array(*[
+        F.struct(F.lit(t).alias("target"), F.col(t).alias("actual"), F.col(f"{t[2:]}_0h").alias("predicted"))
+        for t in LABELS
+    ])
+    rows = training.select("site_id", F.inline(pairs)).filter(F.col("actual").isNotNull())
+    return rows.groupBy("site_id", "target").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sqrt(F.avg(F.pow(F.col("predicted") - F.col("actual"), 2))).alias("rmse"),
+    )

@@ -55,6 +55,11 @@ def forecast_rmse(spark: SparkSession, folder: str) -> DataFrame:
     return fc.forecast_rmse(score_forecast(spark, folder))
 
 
+def persistence_rmse(spark: SparkSession, folder: str) -> DataFrame:
+    """Error of the no-change forecast per site and target, the baseline for the models."""
+    return fc.persistence_rmse(training_set(spark, folder))
+
+
 def _log_bounds(log: DataFrame) -> DataFrame:
     return log.agg(F.min("day").alias("start"), F.date_add(F.max("day"), 1).alias("end"))
 

@@ -75,3 +75,12 @@ SELECT s.site_id, coalesce(n_blocks, 0) AS n_blocks, coalesce(n_bad_cadence, 0)
        coalesce(n_no_lag, 0) AS n_no_lag, coalesce(n_no_label, 0) AS n_no_label,
        coalesce(n_training, 0) AS n_training, coalesce(n_null_label, 0) AS n_null_label
 FROM (SELECT DISTINCT site_id FROM heating_log) s LEFT JOIN q USING (site_id)"""
+
+PERSISTENCE_RMSE_SQL = f"""WITH {_BLOCKS},
+tr AS (SELECT * FROM tsx WHERE keep),
+p AS (SELECT site_id, 'y_ta_u' AS target, y_ta_u AS actual, ta_u_0h AS predicted FROM tr
+      UNION ALL SELECT site_id, 'y_tf_u', y_tf_u, tf_u_0h FROM tr
+      UNION ALL SELECT site_id, 'y_ta_m', y_ta_m, ta_m_0h FROM tr
+      UNION ALL SELECT site_id, 'y_tf_m', y_tf_m, tf_m_0h FROM tr)
+SELECT site_id, target, count(*) AS n_rows, sqrt(avg(power(predicted - actual, 2))) AS rmse
+FROM p WHERE actual IS NOT NULL GROUP BY site_id, target"""

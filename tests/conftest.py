@@ -1,4 +1,3 @@
-import datetime as dt
 import os
 
 import pytest
@@ -17,11 +16,3 @@ def spark():
 def data_dir():
     return os.environ["TEST_DATA_DIR"]
 
-
-def ts(text: str) -> dt.datetime:
-    """Naive wall-clock timestamp from 'YYYY-MM-DD HH:MM:SS[.ffffff]'."""
-    return dt.datetime.fromisoformat(text)
-
-
-def frame(spark, schema: str, rows: list[tuple]):
-    return spark.createDataFrame(rows, schema)
