@@ -21,10 +21,23 @@ from hearth.operators.modes import DEFAULT_MODE, accepted_requests
 from hearth.operators.register import attach_outputs, flag_sides, resolve_flags
 from hearth.operators.setpoints import attach_setpoints
 from hearth.operators.ticks import CONTROL_PERIOD_S, grid_ticks, tick_average
+from hearth.session import checkpoint_dir
 from hearth.sources.tables import LOG_COLUMNS, OUTPUTS, read_table, readings
 from hearth.sources.weather import OBS_COLUMNS, weather_observations
 
 
+def materialized(df: DataFrame, on: bool) -> DataFrame:
+    """``df`` checkpointed into ``spark.checkpoint.dir`` when ``on``.
+
+    The tick-grain intermediates of the control log are read twice by each as-of pass;
+    a checkpoint computes them once and cuts the lineage back to the raw readings, so a
+    lost executor recomputes from the checkpoint, not from the whole input."""
+    if not on:
+        return df
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 class FleetInputs:
     """The raw tables a control-log run reads, loaded lazily from one folder."""
 
@@ -67,10 +80,15 @@ class FleetInputs:
 def tick_context(ticks: DataFrame, readings_df: DataFrame, mode_requests: DataFrame, schedule: DataFrame,
                  valve_events: DataFrame | None = None, observations: DataFrame | None = None,
                  period_s: int = CONTROL_PERIOD_S, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                 intervals: DataFrame | None = None, counted_by_arrival: bool = False) -> DataFrame:
+                 intervals: DataFrame | None = None, counted_by_arrival: bool = False,
+                 materialize: bool = False) -> DataFrame:
     """Per distinct tick: interval means, mode, targets and, when given, register
-    flags and the latest weather observation (``_w`` struct) in one as-of pass."""
-    avg = tick_average(readings_df, ticks, period_s, bucket_seconds, intervals, counted_by_arrival)
+    flags and the latest weather observation (``_w`` struct) in one as-of pass.
+    With ``materialize`` the interval means and observations are checkpointed first."""
+    avg = materialized(tick_average(readings_df, ticks, period_s, bucket_seconds, intervals, counted_by_arrival),
+                       materialize)
+    if observations is not None:
+        observations = materialized(observations, materialize)
     acc = accepted_requests(mode_requests)
     sides = [AsofSide(acc, "ts", {"_m": F.struct("seq", "mode")}, inclusive=False)]
     if observations is not None:
@@ -101,7 +119,7 @@ def register_frame(ticks: DataFrame, readings_df: DataFrame, mode_requests: Data
     """Ticks with context, automatic decisions (``auto_*``) and held outputs (``held_*``)."""
     ctx = tick_context(ticks, readings_df, mode_requests, schedule, valve_events, observations,
                        bucket_seconds=bucket_seconds, **context)
-    dec = decide(ctx, prefix="auto_")
+    dec = materialized(decide(ctx, prefix="auto_"), context.get("materialize", False))
     return attach_outputs(dec, valve_events, {o: f"auto_{o}" for o in OUTPUTS}, bucket_seconds)
 
 
@@ -130,7 +148,7 @@ def control_log_frame(ticks: DataFrame, readings_df: DataFrame, mode_requests: D
 def control_log(spark: SparkSession, folder: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     t = FleetInputs(spark, folder)
     return control_log_frame(t.ticks, t.readings, t.mode_requests, t.schedule, t.valve_events,
-                             t.payloads, t.sites, bucket_seconds)
+                             t.payloads, t.sites, bucket_seconds, materialize=True)
 
 
 def control_log_grid_frame(ticks: DataFrame, readings_df: DataFrame, mode_requests: DataFrame,
@@ -141,7 +159,7 @@ def control_log_grid_frame(ticks: DataFrame, readings_df: DataFrame, mode_reques
     with_ticks = ticks.select("site_id").dropDuplicates()
     grid = grid_ticks(readings_df.join(with_ticks, "site_id", "left_anti"))
     return control_log_frame(grid, readings_df, mode_requests, schedule, valve_events, payloads, sites,
-                             bucket_seconds)
+                             bucket_seconds, materialize=True)
 
 
 def control_log_grid(spark: SparkSession, folder: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:

@@ -1,6 +1,8 @@
 """Control-pipeline jobs over a folder of fleet tables: ``job(spark, folder) -> DataFrame``.
 
-Each job reads the raw tables it needs from ``folder`` and returns its result lazily.
+Each job reads the raw tables it needs from ``folder`` and returns its result.  Jobs built
+on the full control plan (control log, backfill, snapshot, register) checkpoint their
+tick-grain intermediates when called; the rest are fully lazy.
 """
 
 from __future__ import annotations
@@ -58,7 +60,7 @@ def heating_decisions(spark: SparkSession, folder: str) -> DataFrame:
 def register_asof(spark: SparkSession, folder: str) -> DataFrame:
     """Override flag, exit flag and valve outputs held in the register at every tick."""
     t = plan.FleetInputs(spark, folder)
-    reg = plan.register_frame(t.ticks, t.readings, t.mode_requests, t.schedule, t.valve_events)
+    reg = plan.register_frame(t.ticks, t.readings, t.mode_requests, t.schedule, t.valve_events, materialize=True)
     return reg.select("site_id", "ts", "override", "exit_flag",
                       *[F.col(f"held_{o}").alias(o) for o in OUTPUTS])
 
