@@ -91,6 +91,7 @@ def test_weather_null_field_is_not_filled_from_older_poll(spark):
 def test_weather_validity_rules(spark):
     from hearth.sources.weather import parse_attempts
     sites = table(spark, "sites", [dict(utc_offset_min=-300)])
+    # Made-up responses for the test, including an error page and a truncated body.
     bodies = {
         1: '{"data": []}',
         2: '{"data": [{"ob_time": "2024-01-05 17:00", "station": "S", "temp": 1, "app_temp": 1, "clouds": 1, '

@@ -120,10 +120,12 @@ def test_upsert_twice_changes_nothing(spark, tmp_path):
 
 
 def test_legacy_reader_binds_by_name_and_quarantines_unknown_headers(spark, tmp_path):
+    # Made-up day file: columns in an unusual order, a NaN cell and an empty cell.
     good = tmp_path / "7" / "20240105_HSC_Data.csv"
     good.parent.mkdir(parents=True)
     good.write_text("TA_U (C),DateTime,dataAvg (Count),V1U\n19.5,2024-01-05 12:00:00.25,85.0,1\nnan,"
                     "2024-01-05 12:02:00,0.0,\n")
+    # A made-up file with a header name the reader does not know.
     bad = tmp_path / "8" / "20240105_HSC_Data.csv"
     bad.parent.mkdir(parents=True)
     bad.write_text("DateTime,TA_U [C]\n2024-01-05 12:00:00,19.5\n")
