@@ -77,12 +77,18 @@ def upsert_archive(spark: SparkSession, archive_path: str, batch: DataFrame, sta
     return spark.read.parquet(archive_path)
 
 
-def _csv_slots(line: Column) -> Column:
-    """The fields of a CSV line in ``MAX_CSV_COLUMNS`` slots; empty fields and unused
-    trailing slots are both NULL."""
+def _with_csv_slots(lines: DataFrame) -> DataFrame:
+    """Add ``slots``: the fields of each line in ``MAX_CSV_COLUMNS`` slots; empty fields
+    and unused trailing slots are both NULL.
+
+    The line is parsed once, inside a generator: the optimizer would otherwise inline the
+    parse into every slot that reads a field of it (field reads count as cheap), giving
+    each task one CSV parser per slot."""
     schema = ", ".join(f"c{i} STRING" for i in range(MAX_CSV_COLUMNS))
-    parsed = F.from_csv(line, schema, {"mode": "PERMISSIVE"})
-    return F.array(*[parsed[f"c{i}"] for i in range(MAX_CSV_COLUMNS)])
+    options = {"mode": "PERMISSIVE", "maxColumns": str(MAX_CSV_COLUMNS + 1)}
+    parsed = lines.select("*", F.explode(F.array(F.from_csv(F.col("line"), schema, options))).alias("_parsed"))
+    return parsed.withColumn("slots", F.array(*[F.col(f"_parsed.c{i}") for i in range(MAX_CSV_COLUMNS)])).drop(
+        "_parsed")
 
 
 def _num(text: Column) -> Column:
@@ -99,7 +105,7 @@ def read_legacy_logs(spark: SparkSession, paths: list[str] | str) -> tuple[DataF
     by position.  site_id and day come from the file path.
     """
     lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
-    lines = lines.filter(F.length(F.trim("line")) > 0).withColumn("slots", _csv_slots(F.col("line")))
+    lines = _with_csv_slots(lines.filter(F.length(F.trim("line")) > 0))
     # Header names are never empty, so a header's width is its count of non-NULL slots.
     lines = lines.withColumn("fields", F.filter("slots", lambda x: x.isNotNull()))
     known = F.array(*[F.lit(h) for h in CSV_HEADERS.values()])
