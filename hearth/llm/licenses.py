@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hearth.llm.corpus import documents
 
-# Sentence name and the sentences that go by it.
+# Sentence name and the sentences that go by it; a colon or semicolon ends one as well.
 SENTENCES = {
     "mit-name": ["Released under the MIT License.", "Licensed under the MIT License.", "This project is licensed under the MIT License."],
     "mit-grant": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"],
@@ -23,8 +23,9 @@ SENTENCES = {
     "apache-2-name": ["Licensed under the Apache License, Version 2.0.", "Released under the Apache License, Version 2.0.", "Licensed under the Apache License, Version 2.0 (the \"License\");"],
     "apache-comply": ["you may not use this file except in compliance with the License."],
     "gpl-3-name": ["This work is licensed under the GNU General Public License, version 3.", "Licensed under the GNU General Public License, version 3.", "Released under the GNU General Public License, version 3."],
-    "gpl-grant-2": ["This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."],
-    "gpl-grant-3": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
+    "gpl-grant": ["you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation;"],
+    "gpl-2-later": ["either version 2 of the License, or (at your option) any later version."],
+    "gpl-3-later": ["you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
     "cc-by-nc-4-name": ["Licensed under CC BY-NC 4.0.", "This work is licensed under CC BY-NC 4.0."],
     "cc-by-4-name": ["Licensed under CC BY 4.0.", "This work is licensed under CC BY 4.0."],
     "bsd-grant": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"],
@@ -41,8 +42,8 @@ RULES = [
     ("MIT", ["mit-name"]),
     ("Apache-2.0", ["apache-2-name", "apache-comply"]),
     ("Apache-2.0", ["apache-2-name"]),
-    ("GPL-2.0-or-later", ["gpl-grant-2"]),
-    ("GPL-3.0-or-later", ["gpl-grant-3"]),
+    ("GPL-2.0-or-later", ["gpl-grant", "gpl-2-later"]),
+    ("GPL-3.0-or-later", ["gpl-3-later"]),
     ("GPL-3.0-only", ["gpl-3-name"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4-name"]),
     ("CC-BY-4.0", ["cc-by-4-name"]),

@@ -5,7 +5,7 @@ def test_rules_over_sentence_sequences(spark):
     first = {n: s[0] for n, s in SENTENCES.items()}
     rows = [(n, "Some words. " + "\n * ".join(first[s] for s in names) + " More words.") for n, (_, names) in enumerate(RULES)]
     rows += [(50, "a heading without an end\nReleased under the MIT License.\nAnd on. Licensed under CC BY-NC 4.0. "),
-             (51, first["bsd-source"]), (52, "A licence to fish."), (53, None), (54, ""), (55, "word " * 100_000 + first["gpl-3-name"])]
+             (51, first["bsd-source"]), (52, "A licence to fish."), (53, None), (54, ""), (55, "word. " * 100_000 + first["gpl-3-name"])]
     docs = spark.createDataFrame([(*r, "x", 1) for r in rows + rows[:1]], "doc_id long, text string, sentences string, left int")
     found = license_scan(docs).collect()
     assert len(found) == len(RULES) + 1 + 3
