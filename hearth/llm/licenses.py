@@ -69,7 +69,7 @@ def license_scan(docs: DataFrame) -> DataFrame:
     names = F.create_map(*[F.lit(x) for pair in table.items() for x in pair])
 
     def name(sentence: Column) -> Column:
-        last_line = F.regexp_extract(sentence, r"[^\n]*\z", 0)
+        last_line = F.substring_index(sentence, "\n", -1)
         return F.coalesce(F.try_element_at(names, normalised(sentence)), F.try_element_at(names, normalised(last_line)))
 
     telling = F.filter(F.split("text", SENTENCE_END), lambda s: s.rlike(TELLTALE))
