@@ -29,13 +29,15 @@ def chunk_ends(data: bytes) -> list[int]:
     """Where the chunks of ``data`` end."""
     if not data:
         return []
-    rolling = GEAR[np.frombuffer(data, np.uint8)]
+    symbols = np.frombuffer(data, np.uint8)
+    rolling = GEAR[symbols]
     for step in (1, 2, 4, 8, 16):  # each byte counts half as much as the one after it
         longer = rolling.copy()
         longer[step:] += rolling[:-step] << np.uint32(step)
         rolling = longer
+    whole = np.append(symbols[1:] & 0xC0 != 0x80, True)  # no cut divides a character
     ends, last = [], 0
-    for cut in (np.flatnonzero(rolling < 2**32 // CUT_EVERY) + 1).tolist():
+    for cut in (np.flatnonzero((rolling < 2**32 // CUT_EVERY) & whole) + 1).tolist():
         if cut - last >= MIN_CHUNK:
             ends.append(cut)
             last = cut

@@ -69,6 +69,8 @@ def test_chunks_resist_shifts():
     assert ends[-1] == 5000 and chunk_ends(b"") == []
     moved = {e - 7 for e in chunk_ends(b"1234567" + data)}
     assert len(set(ends) - moved) <= 2
+    accented = "é€".encode() * 2000
+    assert all(accented[a:b].decode() for a, b in zip([0, *chunk_ends(accented)], chunk_ends(accented)))
 
 
 def test_later_copies_of_passages_go(spark):
