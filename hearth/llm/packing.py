@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.llm.corpus import documents, saved
-from hearth.llm.tokens import Encoder, default_tokenizer
+from hearth.llm.tokens import default_tokenizer, encoder
 from hearth.operators.numbering import number_rows
 
 MAX_LENGTH = 2048
@@ -53,7 +53,7 @@ def token_counts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     tokenizer = tokenizer or default_tokenizer()
 
     def count(batches):
-        encode = Encoder(tokenizer)
+        encode = encoder(tokenizer)
         for batch in batches:
             sizes = [len(encode([t.as_py()])[0]) // encode.width + 1 for t in batch.column(1)]
             yield pa.record_batch([batch.column(0).cast("int64"), pa.array(sizes, "int64")], ["doc_id", "n_tokens"])

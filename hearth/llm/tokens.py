@@ -12,6 +12,8 @@ import os
 import struct
 import uuid
 import zlib
+from collections import ChainMap
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +26,8 @@ from hearth.llm.corpus import documents, saved
 from hearth.session import scratch_dir
 
 END_ID = 2
-# Different words whose ids an encoder remembers before it starts anew.
-REMEMBERED = 200_000
+# Words whose ids an encoder remembers: the first that it meets, and so the most frequent.
+REMEMBERED = 600_000
 LENGTH = struct.Struct("<QI")
 CHECK = struct.Struct("<I")
 # doc_id, whether it is null, bytes per id.
@@ -54,16 +56,24 @@ class Encoder:
         out = []
         for text in texts:
             words = (text or "").replace("\n", " ").split(" ")
-            if new := [w for w in set(words) if w not in self.known]:
-                if len(self.known) > REMEMBERED:
-                    self.known.clear()
-                    new = list(set(words))
-                for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    self.known[w] = np.array(e.ids, f"<u{self.width}").tobytes()
-            out.append(b"".join(map(self.known.__getitem__, words)))
+            known = self.known
+            if new := [w for w in set(words) if w not in known]:
+                ids = {w: np.array(e.ids, f"<u{self.width}").tobytes()
+                       for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
+                if len(known) < REMEMBERED:
+                    known.update(ids)
+                else:
+                    known = ChainMap(ids, known)
+            out.append(b"".join(map(known.__getitem__, words)))
         return out
 
 
+@lru_cache(maxsize=1)
+def encoder(path: str) -> Encoder:
+    """The encoder that the tasks of one Python worker share."""
+    return Encoder(path)
+
+
 def masked_checksum(data: bytes) -> int:
     crc = zlib.crc32(data)
     return ((crc >> 15 | crc << 17) + 0xA282EAD8) & 0xFFFFFFFF
@@ -100,7 +110,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     tokenizer = tokenizer or default_tokenizer()
 
     def write(batches):
-        encode, store, root = Encoder(tokenizer), *FileSystem.from_uri(folder)
+        encode, store, root = encoder(tokenizer), *FileSystem.from_uri(folder)
         store.create_dir(root)
         end = end_id.to_bytes(encode.width, "little")
         name, offsets, tokens, at = f"{uuid.uuid4().hex}.records", [], 0, 0
