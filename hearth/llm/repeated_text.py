@@ -147,6 +147,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     place, span = ["doc_id", "text_hash", "start"], ["doc_id", "text_hash", "start", "end"]
     found = saved(all_stretches(docs), "stretches")
     often = found.groupBy(F.col("anchor").alias("a")).agg(F.count("*").alias("uses")).filter("uses > 1")
+    often = saved(often, "shared-anchors")  # as a table, so that Spark may split the stretches of a frequent anchor
     shared = saved(found.join(often, F.col("anchor") == F.col("a")).drop("a", "uses"), "shared-stretches")
     texts = shared.groupBy("anchor", "d1", "d2").agg(F.count("*").alias("copies"), F.min(F.struct(*place, "windows", "shift")).alias("one"))
     texts = saved(texts, "stretch-texts")
