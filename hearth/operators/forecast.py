@@ -115,6 +115,7 @@ def fit_network(xs: np.ndarray, ys: np.ndarray, epochs: int = MAX_EPOCHS, seed:
 
 
 def _fit_group(pdf: pd.DataFrame, epochs: int) -> pd.DataFrame:
+    pdf = pdf.sort_values(["block", *FEATURES, "y"])  # rows arrive in any order; sums depend on it
     site_id = int(pdf["site_id"].iloc[0])
     target = str(pdf["target"].iloc[0])
     x = pdf[FEATURES].to_numpy(dtype=float)
@@ -148,7 +149,7 @@ def fit_forecast_models(training: DataFrame, epochs: int = MAX_EPOCHS) -> DataFr
     # Several partitions per core keep hash collisions between groups from piling fits
     # into a few long tasks.
     parts = 4 * max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    rows = long_targets(training).select("site_id", "target", *FEATURES, "y").repartition(parts, "site_id", "target")
+    rows = long_targets(training).select("site_id", "target", "block", *FEATURES, "y").repartition(parts, "site_id", "target")
     return rows.groupBy("site_id", "target").applyInPandas(lambda pdf: _fit_group(pdf, epochs), MODEL_SCHEMA)
 
 

@@ -8,9 +8,12 @@ timestamp; with none, 'Schedule' applies.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearth.sources.tables import no_table
+
 from hearth.operators.asof import DEFAULT_BUCKET_SECONDS, AsofSide, asof_lookup
 
 # The two valid operating modes, exactly as written.
@@ -48,7 +51,9 @@ def append_mode_events(mode_requests: DataFrame, path: str) -> DataFrame:
     try:
         existing = spark.read.parquet(path).select("site_id", "seq")
         new = accepted.join(existing, ["site_id", "seq"], "left_anti")
-    except Exception:  # the table does not exist yet
+    except AnalysisException as error:
+        if not no_table(error):
+            raise
         new = accepted
     new.write.mode("append").parquet(path)
     return spark.read.parquet(path)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +22,13 @@ from hearth.operators.modes import DEFAULT_MODE, accepted_requests
 from hearth.operators.register import attach_outputs, flag_sides, resolve_flags
 from hearth.operators.setpoints import attach_setpoints
 from hearth.operators.ticks import CONTROL_PERIOD_S, grid_ticks, tick_average
-from hearth.session import checkpoint_dir
-from hearth.sources.tables import LOG_COLUMNS, OUTPUTS, read_table, readings
+from hearth.session import checkpoint_dir, scratch_dir
+from hearth.sources.tables import LOG_COLUMNS, OUTPUTS, no_table, read_table, readings
 from hearth.sources.weather import OBS_COLUMNS, weather_observations
 
+# Tasks, and so files, that write one day of the log.
+TASKS_PER_DAY = 16
+
 
 def materialized(df: DataFrame, on: bool) -> DataFrame:
     """``df`` checkpointed into ``spark.checkpoint.dir`` when ``on``.
@@ -177,11 +181,24 @@ def backfill_range(log: DataFrame, start_day: dt.date | str, end_day: dt.date |
 
 
 def write_daily_log(log: DataFrame, path: str) -> None:
-    """Write log rows into day partitions, replacing only the days present in ``log``
-    (dynamic partition overwrite), so a rerun over the same ticks keeps one row per
-    site and tick and other days stay untouched."""
-    (log.repartition("day").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+    """Merge log rows into the day partitions of the table at ``path``.
+
+    Rows replace those of the same site and tick; all other rows stay, so a second site or
+    a later half of a day adds to it and a rerun changes nothing.  Only days present in
+    ``log`` are rewritten, each by several tasks."""
+    spark = log.sparkSession
+    fresh, whole = scratch_dir(spark, "log-rows"), scratch_dir(spark, "log-days")
+    log.write.parquet(fresh)
+    rows = spark.read.schema(log.schema).parquet(fresh)
+    try:
+        held = spark.read.parquet(path).join(rows.select("day").distinct(), "day", "left_semi")
+        rows = held.join(rows, ["site_id", "ts"], "left_anti").select(*log.columns).unionByName(rows)
+    except AnalysisException as error:
+        if not no_table(error):
+            raise
+    rows.write.parquet(whole)
+    (spark.read.schema(log.schema).parquet(whole).repartition("day", F.pmod(F.hash("site_id"), F.lit(TASKS_PER_DAY)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
 
 
 def valve_snapshot(log: DataFrame) -> DataFrame:

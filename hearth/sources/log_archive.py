@@ -31,13 +31,15 @@ CSV_HEADERS = {
 LEGACY_COLUMNS = [c for c in LOG_COLUMNS if c != "mode"]
 INT_COLUMNS = [*MODE_CODES, "override", "exit_flag", "v1u", "v2m", "v3g", "v4e", "wt_cond"]
 # Where a legacy file's site and day are read from its path: controller day files
-# (.../<site_id>/<yyyyMMdd>_HSC_Data.csv) or folder-partitioned exports
+# (.../<site_id>/<yyyyMMdd>_<name>.csv) or folder-partitioned exports
 # (.../site=<site_id>/file_day=<yyyyMMdd>/<part>.csv).
 LEGACY_PATH_PATTERNS = [
-    r"/([0-9]+)/([0-9]{8})_HSC_Data\.csv$",
+    r"/([0-9]+)/([0-9]{8})_[^/]*\.csv$",
     r"/site=([0-9]+)/file_day=([0-9]{8})/[^/]+$",
 ]
+# Wider lines than any layout has are set aside unread.
 MAX_CSV_COLUMNS = 64
+CSV_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?$"
 
 
 def scan_log_range(log: DataFrame, start, end) -> DataFrame:
@@ -86,14 +88,13 @@ def _with_csv_slots(lines: DataFrame) -> DataFrame:
     each task one CSV parser per slot."""
     schema = ", ".join(f"c{i} STRING" for i in range(MAX_CSV_COLUMNS))
     options = {"mode": "PERMISSIVE", "maxColumns": str(MAX_CSV_COLUMNS + 1)}
-    parsed = lines.select("*", F.explode(F.array(F.from_csv(F.col("line"), schema, options))).alias("_parsed"))
+    parsed = lines.select("*", F.explode(F.array(F.from_csv(F.when(F.col("commas") < MAX_CSV_COLUMNS, F.col("line")), schema, options))).alias("_parsed"))
     return parsed.withColumn("slots", F.array(*[F.col(f"_parsed.c{i}") for i in range(MAX_CSV_COLUMNS)])).drop(
         "_parsed")
 
 
 def _num(text: Column) -> Column:
-    t = F.trim(text)
-    return F.when((t == "") | (F.lower(t) == "nan"), F.lit(None)).otherwise(t).cast("double")
+    return text.try_cast("double")
 
 
 def read_legacy_logs(spark: SparkSession, paths: list[str] | str) -> tuple[DataFrame, DataFrame]:
@@ -105,6 +106,7 @@ def read_legacy_logs(spark: SparkSession, paths: list[str] | str) -> tuple[DataF
     by position.  site_id and day come from the file path.
     """
     lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+    lines = lines.withColumn("commas", F.length("line") - F.length(F.replace("line", F.lit(","), F.lit(""))))
     lines = _with_csv_slots(lines.filter(F.length(F.trim("line")) > 0))
     # Header names are never empty, so a header's width is its count of non-NULL slots.
     lines = lines.withColumn("fields", F.filter("slots", lambda x: x.isNotNull()))
@@ -117,29 +119,32 @@ def read_legacy_logs(spark: SparkSession, paths: list[str] | str) -> tuple[DataF
         (F.size(F.array_except("names", known)) > 0) | ~F.array_contains("names", "DateTime")
         | (F.size("names") != F.size(F.array_distinct("names"))),
     )
-    data = lines.filter(~is_header).join(headers, "file", "left")
+    # One header a file: with a second one that differs, a line's layout is unknown.
+    headers = headers.groupBy("file").agg(
+        F.min("names").alias("names"), (F.max("bad_header") | (F.min("names") != F.max("names"))).alias("bad_header"))
+    data = lines.filter(~F.coalesce(is_header, F.lit(False))).join(headers, "file", "left")
     width = F.size("names")
     data = data.withColumn("values", F.slice("slots", F.lit(1), width)).withColumn(
         "extra", F.filter(F.slice("slots", width + 1, F.lit(MAX_CSV_COLUMNS)), lambda x: x.isNotNull()))
-    bad = F.coalesce(F.col("bad_header") | (F.size("extra") > 0), F.lit(True))
-    quarantine = data.filter(bad).select("file", "line", F.lit("unknown_header_or_width").alias("reason"))
-    good = data.filter(~bad).withColumn("m", F.map_from_arrays("names", "values"))
+    unknown = F.coalesce(F.col("bad_header") | (F.size("extra") > 0) | (F.col("commas") >= MAX_CSV_COLUMNS), F.lit(True))
+    data = data.withColumn("m", F.when(~unknown, F.map_from_arrays("names", "values")))
 
     def cell(col: str) -> Column:
-        return F.coalesce(F.try_element_at(F.col("m"), F.lit(CSV_HEADERS[col])), F.lit(""))
+        text = F.trim(F.try_element_at(F.col("m"), F.lit(CSV_HEADERS[col])))
+        return F.when((text != "") & (F.lower(text) != "nan"), text)
 
     cols = {}
     for c in LEGACY_COLUMNS:
         if c in ("site_id", "day"):
             continue
         if c in ("ts", "wt_time"):
-            cols[c] = F.to_timestamp(F.nullif(F.trim(cell(c)), F.lit("")))
+            cols[c] = F.when(cell(c).rlike(CSV_TIME), F.try_to_timestamp(cell(c)))
         elif c == "n_readings":
-            cols[c] = _num(cell(c)).cast("bigint")
+            cols[c] = _num(cell(c)).try_cast("bigint")
         elif c in INT_COLUMNS:
-            cols[c] = _num(cell(c)).cast("int")
+            cols[c] = _num(cell(c)).try_cast("int")
         elif c == "wt_sta":
-            cols[c] = F.nullif(cell(c), F.lit(""))
+            cols[c] = cell(c)
         else:
             cols[c] = _num(cell(c))
     def from_path(group: int) -> Column:
@@ -148,5 +153,12 @@ def read_legacy_logs(spark: SparkSession, paths: list[str] | str) -> tuple[DataF
 
     cols["site_id"] = from_path(1).cast("bigint")
     cols["day"] = F.to_date(from_path(2), "yyyyMMdd")
-    rows = good.select(*[cols[c].alias(c) for c in LEGACY_COLUMNS])
-    return rows, quarantine
+    unread = F.lit(False)
+    for c in LEGACY_COLUMNS:
+        if c not in ("site_id", "day"):
+            unread = unread | (cell(c).isNotNull() & cols[c].isNull())
+    reason = (F.when(unknown, "unknown_header_or_width").when(F.col("commas") + 1 < width, "cut_off")
+              .when(cols["ts"].isNull() | unread, "bad_value"))
+    data = data.withColumn("reason", reason)
+    rows = data.filter("reason IS NULL").select(*[cols[c].alias(c) for c in LEGACY_COLUMNS])
+    return rows, data.filter("reason IS NOT NULL").select("file", "line", "reason")

@@ -7,11 +7,12 @@ campus spreads over all tasks instead of landing on one.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.functions.timefns import seconds_between
-from hearth.sources.tables import CHANNELS, nan_to_null
+from hearth.sources.tables import CHANNELS, nan_to_null, no_table
 
 # Probe channel names in the device table and the reading column each fills.
 DEVICE_CHANNELS = {c.upper(): c for c in CHANNELS}
@@ -50,7 +51,9 @@ def append_new_readings(clean: DataFrame, path: str) -> None:
         days = clean.select("day").distinct()
         existing = existing.join(days, "day", "left_semi")
         new = clean.join(existing, ["site_id", "ts", "day"], "left_anti")
-    except Exception:  # the table does not exist yet
+    except AnalysisException as error:
+        if not no_table(error):
+            raise
         new = clean
     new.write.mode("append").partitionBy("day").parquet(path)
 

@@ -8,6 +8,7 @@ true in Spark and a NaN would silently open a valve.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,6 +75,11 @@ def with_nan_as_null(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.withColumns({c: nan_to_null(c) for c in columns if c in df.columns})
 
 
+def no_table(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written at the path yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def readings(spark: SparkSession, folder: str) -> DataFrame:
     """Sensor sweeps as received, NaN read as NULL (copies still present)."""
     df = read_table(spark, folder, "sensor_readings")

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearth.sources.tables import nan_to_null
+
 DEFAULT_UTC_OFFSET_MIN = -300
 # Keys every observation must carry (data[0].<key>), and the nested weather code.
 REQUIRED_KEYS = ["ob_time", "station", "temp", "app_temp", "clouds", "solar_rad", "wind_spd", "rh"]
@@ -35,7 +37,12 @@ def _present(path: str) -> Column:
 
 
 def _get(path: str, dtype: str) -> Column:
-    return F.expr(f"try_variant_get(_v, '$.data[0].{path}', '{dtype}')")
+    value = F.expr(f"try_variant_get(_v, '$.data[0].{path}', '{dtype}')")
+    if dtype == "string":
+        return value
+    # true would read as 1, and the text "NaN" as a number.
+    is_flag = F.expr(f"schema_of_variant(variant_get(_v, '$.data[0].{path}')) = 'BOOLEAN'")
+    return F.when(~F.coalesce(is_flag, F.lit(False)), nan_to_null(value) if dtype == "double" else value)
 
 
 def parse_attempts(payloads: DataFrame, sites: DataFrame) -> DataFrame:
@@ -44,10 +51,12 @@ def parse_attempts(payloads: DataFrame, sites: DataFrame) -> DataFrame:
     p = payloads.dropDuplicates(["site_id", "polled_at", "attempt"])
     offsets = sites.select("site_id", "utc_offset_min").dropDuplicates(["site_id"])
     p = p.join(offsets, "site_id", "left")
-    p = p.withColumn("_v", F.expr("try_parse_json(body)"))
+    # Inside brackets, text after the object makes the whole unreadable or a second element.
+    p = p.withColumn("_all", F.expr("try_parse_json(concat('[', body, ']'))"))
+    p = p.withColumn("_v", F.expr("CASE WHEN variant_get(_all, '$[1]') IS NULL THEN variant_get(_all, '$[0]') END"))
     starts_object = F.regexp_like(F.col("body"), F.lit(r"^[ \t\r\n]*\{"))
     ob_time = _get("ob_time", "string")
-    ob_ts = F.to_timestamp(ob_time, "yyyy-MM-dd HH:mm")
+    ob_ts = F.try_to_timestamp(ob_time, F.lit("yyyy-MM-dd HH:mm"))
     good_time = F.coalesce(ob_time.rlike(OB_TIME_PATTERN) & ob_ts.isNotNull(), F.lit(False))
     all_keys = F.lit(True)
     for key in [*REQUIRED_KEYS, "weather.code"]:

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,7 +28,7 @@ from hearth.operators import register as reg_ops
 from hearth.operators import reports as rep
 from hearth.sources import readings as rd
 from hearth.sources import weather as wx
-from hearth.sources.tables import CHANNELS, FLAGS, LOG_DOUBLES, OUTPUTS, nan_to_null, with_nan_as_null
+from hearth.sources.tables import CHANNELS, FLAGS, LOG_DOUBLES, OUTPUTS, nan_to_null, with_nan_as_null, no_table
 
 STATE_BUCKETS = 64
 
@@ -41,7 +42,9 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).limit(0).collect()
         return True
-    except Exception:  # not written yet
+    except AnalysisException as error:
+        if not no_table(error):
+            raise
         return False
 
 

@@ -171,3 +171,18 @@ def test_grid_log_covers_sites_without_ticks(spark):
     assert rows[0].ts == T("2024-01-05 00:02:00") and rows[-1].ts == T("2024-01-06 00:00:00")
     assert (rows[0].n_readings, rows[0].ta_u, rows[0].v1u, rows[0].v3g) == (1, 10.0, 1, 0)
     assert rows[1].n_readings == 0 and rows[1].v1u == 0
+
+
+def test_damaged_weather_responses_stop_no_query(spark):
+    from hearth.sources.weather import parse_attempts
+
+    # The responses are made up for the test.
+    good = ('{"data": [{"ob_time": "2024-01-05 10:00", "station": "X", "temp": %s, "app_temp": 1, "clouds": 1, '
+            '"solar_rad": 1, "weather": {"code": 1}, "wind_spd": 1, "rh": 1}]}')
+    bodies = [good % "1.5", good.replace("01-05", "02-30") % 1, good % 1 + " <html>502</html>", good % 1 + '{"data"', good % "true", good % '"NaN"']
+    wp = spark.createDataFrame([(1, "2024-01-05 10:00:00", i, b) for i, b in enumerate(bodies)],
+                               "site_id long, polled_at string, attempt int, body string").selectExpr(
+        "site_id", "cast(polled_at as timestamp) polled_at", "attempt", "body")
+    sites = spark.createDataFrame([(1, 0)], "site_id long, utc_offset_min int")
+    got = {r.attempt: (r.reason, r.wt_out) for r in parse_attempts(wp, sites).collect()}
+    assert got == {0: (None, 1.5), 1: ("bad_time", None), 2: ("not_json", None), 3: ("not_json", None), 4: (None, None), 5: (None, None)}

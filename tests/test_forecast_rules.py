@@ -95,3 +95,14 @@ def test_validation_frame_includes_both_midnights(spark):
     draws = spark.createDataFrame([(0, dt.date(2024, 1, 5)), (1, dt.date(2024, 1, 5))], "draw int, day date")
     out = fc.validation_frame(draws, training, scored)
     assert out.count() == 2 * 2 * 5  # two draws of the same day, two rows, five series
+
+
+def test_fit_does_not_depend_on_row_order():
+    import pandas as pd
+
+    from hearth.operators.forecast import FEATURES, _fit_group
+
+    r = np.random.RandomState(1)
+    rows = pd.DataFrame(r.rand(60, len(FEATURES)), columns=FEATURES).assign(site_id=1, target="t", block=range(60), y=r.rand(60))
+    one, two = (_fit_group(x, 5).iloc[0] for x in (rows, rows.sample(frac=1, random_state=2)))
+    assert one["weights"] == two["weights"] and one["rmse"] == two["rmse"]

@@ -121,19 +121,19 @@ def test_upsert_twice_changes_nothing(spark, tmp_path):
 
 def test_legacy_reader_binds_by_name_and_quarantines_unknown_headers(spark, tmp_path):
     # Made-up day file: columns in an unusual order, a NaN cell and an empty cell.
-    good = tmp_path / "7" / "20240105_HSC_Data.csv"
+    good = tmp_path / "7" / "20240105_log.csv"
     good.parent.mkdir(parents=True)
     good.write_text("TA_U (C),DateTime,dataAvg (Count),V1U\n19.5,2024-01-05 12:00:00.25,85.0,1\nnan,"
                     "2024-01-05 12:02:00,0.0,\n")
     # A made-up file with a header name the reader does not know.
-    bad = tmp_path / "8" / "20240105_HSC_Data.csv"
+    bad = tmp_path / "8" / "20240105_log.csv"
     bad.parent.mkdir(parents=True)
     bad.write_text("DateTime,TA_U [C]\n2024-01-05 12:00:00,19.5\n")
     rows, quarantine = arch.read_legacy_logs(spark, [str(good), str(bad)])
     got = sorted((r.site_id, r.ts, r.ta_u, r.n_readings, r.v1u, r.tw_out) for r in rows.collect())
     assert got == [(7, T("2024-01-05 12:00:00.25"), 19.5, 85, 1, None), (7, T("2024-01-05 12:02:00"), None, 0, None,
                                                                          None)]
-    assert [r.file.endswith("8/20240105_HSC_Data.csv") for r in quarantine.collect()] == [True]
+    assert [r.file.endswith("8/20240105_log.csv") for r in quarantine.collect()] == [True]
 
 
 def test_ingest_and_mode_appends_are_idempotent(spark, tmp_path):
@@ -154,3 +154,40 @@ def test_ingest_and_mode_appends_are_idempotent(spark, tmp_path):
     mpath = str(tmp_path / "modes")
     modes.append_mode_events(rq, mpath)
     assert modes.append_mode_events(rq, mpath).count() == 1
+
+
+def test_legacy_reader_sets_damaged_lines_aside(spark, tmp_path):
+    # The lines are damaged on purpose.
+    lines = {
+        "2024-01-05 12:00:00,nan,20.5": None, "2024-01-05 12:02:00,NaN,": None,
+        "2024-01-05 12:0": "cut_off", "2024-01-05 12:04:00,20.1": "cut_off", "2024-01-05 12:0,1,2": "bad_value",
+        "2024-02-30 12:00:00,1,2": "bad_value", "2024-01-05 12:06:00,1.2.3,4": "bad_value",
+        "2024-01-05 12:08:00,1,2" + ",9" * 80: "unknown_header_or_width",
+    }
+    first, second = tmp_path / "7" / "20240105_log.csv", tmp_path / "8" / "20240105_log.csv"
+    for f in (first, second):
+        f.parent.mkdir()
+    first.write_text("\n".join(["DateTime,TA_U (C),TF_U (C)", *lines]))
+    second.write_text("DateTime,TA_U (C),TF_U (C)\n2024-01-05 12:00:00,1,2\nDateTime,TF_U (C),TA_U (C)\n2024-01-05 12:02:00,1,2\n")
+    rows, aside = arch.read_legacy_logs(spark, [str(first), str(second)])
+    assert {(r.site_id, r.ta_u, r.tf_u) for r in rows.collect()} == {(7, None, 20.5), (7, None, None)}
+    found = aside.collect()
+    assert {r.line: r.reason for r in found if "/7/" in r.file} == {k: v for k, v in lines.items() if v}
+    assert sum("/8/" in r.file for r in found) == 2
+
+
+def test_daily_log_keeps_rows_of_other_sites_and_times(spark, tmp_path):
+    from hearth.plans.control import write_daily_log
+
+    def rows(*found):
+        return spark.createDataFrame(found, "site_id long, ts string, v int, day string").selectExpr(
+            "site_id", "cast(ts as timestamp) ts", "v", "cast(day as date) day")
+
+    path = str(tmp_path / "log")
+    morning, evening = "2024-01-05 08:00:00", "2024-01-05 20:00:00"
+    write_daily_log(rows((1, morning, 1, "2024-01-05"), (1, "2024-01-06 08:00:00", 1, "2024-01-06")), path)
+    for _ in range(2):
+        write_daily_log(rows((1, evening, 2, "2024-01-05"), (2, morning, 3, "2024-01-05")), path)
+    write_daily_log(rows((1, morning, 9, "2024-01-05")), path)
+    assert sorted((r.site_id, r.ts.day, r.ts.hour, r.v) for r in spark.read.parquet(path).collect()) == [
+        (1, 5, 8, 9), (1, 5, 20, 2), (1, 6, 8, 1), (2, 5, 8, 3)]
