@@ -10,18 +10,21 @@ Each ``start_*`` function takes a streaming DataFrame and starts a checkpointed
 * Per-site state (valve register, failsafe latch, thermostat status) lives in a table
   hash-partitioned into buckets by site; a batch rewrites only the buckets it touches.
 * The daily log uses the file sink, whose commit log makes appends exactly-once.
-* The windowed tick average is an append-mode aggregation with a watermark, so each
-  window is emitted once, when it can no longer change.
+* The windowed tick average keeps the readings of each open window as state and emits
+  the window once, when arrivals have passed its close.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from hearth.operators import modes as mode_ops
 from hearth.operators import register as reg_ops
@@ -230,26 +233,43 @@ def start_daily_log(stream: DataFrame, path: str, checkpoint: str, trigger: dict
     return _writer(rows, checkpoint, trigger).format("parquet").partitionBy("day").outputMode("append").start(path)
 
 
-def tick_average_stream(stream: DataFrame, delay_s: float = 0.0, width_s: int = 120) -> DataFrame:
+def tick_average_stream(stream: DataFrame, delay_s: float = 0.0, width_s: int = 120,
+                        disorder_s: int = 60) -> DataFrame:
     """Windowed channel means over readings that arrived before their window closed.
 
-    A reading counts when ``received_at < window_end + delay``.  Readings are replayed
-    in arrival order, so once any reading of a window that ends ``width_s`` later has
-    arrived, every counted reading of a window has been seen; the watermark on the close
-    time therefore lags by ``delay + width`` and never drops a counted reading.
-    """
+    A reading counts when ``received_at < window_end + delay``; of copies the earliest received
+    counts.  A window is emitted once, when arrivals have passed its close by ``disorder_s``, the
+    most by which readings may come out of the order of ``received_at``.  Time moves with
+    arrivals, not with the sites' own clocks, so a fast clock closes no other site's window.
+    The state of a window is its readings of ``width_s`` seconds."""
     win = F.window("ts", f"{width_s} seconds")
     close_us = F.unix_micros(win.end) + F.lit(int(delay_s * 1_000_000))
-    df = stream.select(
-        "site_id", "ts", "received_at", *[nan_to_null(c).alias(c) for c in CHANNELS],
-        win.start.alias("window_start"), win.end.alias("window_end"),
-        F.timestamp_micros(close_us).alias("close_at"),
-    ).filter(F.col("received_at") < F.col("close_at"))
-    lag = int(delay_s) + width_s
-    deduped = df.withWatermark("close_at", f"{lag} seconds").dropDuplicates(["site_id", "ts", "close_at"])
-    agg = deduped.groupBy("site_id", "window_start", "window_end", "close_at").agg(
-        *[F.avg(c).alias(c) for c in CHANNELS], F.count(F.lit(1)).alias("n_readings"))
-    return agg.drop("close_at")
+    fields = ["ts_us", "received_us", *CHANNELS]
+    counted = stream.withWatermark("received_at", f"{disorder_s} seconds").select(
+        "site_id", "received_at", F.unix_micros(win.start).alias("start_us"), close_us.alias("close_us"),
+        F.unix_micros("ts").alias("ts_us"), F.unix_micros("received_at").alias("received_us"), *CHANNELS,
+    ).filter(F.col("received_us") < F.col("close_us"))
+
+    def fold(key, batches, state):
+        held = [np.frombuffer(state.get[0]).reshape(-1, len(fields))] if state.exists else []
+        if state.hasTimedOut:
+            state.remove()
+            means = pd.DataFrame(held[0][:, 2:], columns=CHANNELS).mean()
+            yield pd.DataFrame([{"site_id": key[0], "start_us": key[1], **means, "n_readings": len(held[0])}])
+            return
+        rows = np.concatenate([*held, *(b[fields].to_numpy("float64") for b in batches)])
+        rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
+        first = np.diff(rows[:, 0], prepend=-np.inf) > 0
+        state.update((rows[first].tobytes(),))
+        state.setTimeoutTimestamp(max(int(key[2]) // 1000, state.getCurrentWatermarkMs() + 1))
+
+    schema = "site_id BIGINT, start_us BIGINT, " + ", ".join(f"{c} DOUBLE" for c in CHANNELS) + ", n_readings BIGINT"
+    means = counted.groupBy("site_id", "start_us", "close_us").applyInPandasWithState(
+        fold, schema, "readings BINARY", "append", GroupStateTimeout.EventTimeTimeout)
+    return means.select(
+        "site_id", F.timestamp_micros("start_us").alias("window_start"),
+        F.timestamp_micros(F.col("start_us") + F.lit(width_s * 1_000_000)).alias("window_end"),
+        *[nan_to_null(c).alias(c) for c in CHANNELS], "n_readings")
 
 
 def start_tick_average(stream: DataFrame, path: str, checkpoint: str, delay_s: float = 0.0,
