@@ -90,27 +90,30 @@ def lag_and_lead(blocks: DataFrame) -> DataFrame:
     return blocks.join(_matches(blocks), ["site_id", "block"], "left")
 
 
-def lag_features(blocks: DataFrame, matched: DataFrame | None = None) -> DataFrame:
-    m = matched if matched is not None else lag_and_lead(blocks)
-    cols = []
-    for s in SHIFTS:
-        cols += [F.col(f"_m_{s}.{c}").alias(f"{c}_{s}") for c in LAG_INPUTS]
-    return m.select(
-        "site_id", "block", "ts", *cols, *WEATHER_INPUTS, "wt_time",
+def _lag_columns() -> list[Column]:
+    return [
+        *[F.col(f"_m_{s}.{c}").alias(f"{c}_{s}") for s in SHIFTS for c in LAG_INPUTS],
+        *[F.col(c) for c in [*WEATHER_INPUTS, "wt_time"]],
         F.col("_m_1h").isNotNull().alias("matched_1h"),
         F.col("_m_2h").isNotNull().alias("matched_2h"),
-        "valid_cadence",
-    )
+        F.col("valid_cadence"),
+    ]
 
 
-def lead_labels(blocks: DataFrame, matched: DataFrame | None = None) -> DataFrame:
-    m = matched if matched is not None else lag_and_lead(blocks)
-    return m.select(
-        "site_id", "block", "ts",
+def _lead_columns() -> list[Column]:
+    return [
         F.col("_m_lead.block").alias("label_block"),
         *[F.col(f"_m_lead.{c}").alias(f"y_{c}") for c in ("ta_u", "tf_u", "ta_m", "tf_m")],
         F.col("_m_lead").isNotNull().alias("has_label"),
-    )
+    ]
+
+
+def lag_features(blocks: DataFrame) -> DataFrame:
+    return lag_and_lead(blocks).select("site_id", "block", "ts", *_lag_columns())
+
+
+def lead_labels(blocks: DataFrame) -> DataFrame:
+    return lag_and_lead(blocks).select("site_id", "block", "ts", *_lead_columns())
 
 
 def weather_fresh(ts: Column, wt_time: Column) -> Column:
@@ -119,10 +122,7 @@ def weather_fresh(ts: Column, wt_time: Column) -> Column:
 
 
 def training_set(blocks: DataFrame, require_cadence: bool = False) -> DataFrame:
-    m = lag_and_lead(blocks)
-    lf = lag_features(blocks, m)
-    ll = lead_labels(blocks, m).drop("ts")
-    both = lf.join(ll, ["site_id", "block"])
+    both = lag_and_lead(blocks).select("site_id", "block", "ts", *_lag_columns(), *_lead_columns())
     keep = F.col("matched_1h") & F.col("matched_2h") & F.col("has_label") & weather_fresh(F.col("ts"), F.col("wt_time"))
     for c in FEATURES:
         keep = keep & F.col(c).isNotNull()
@@ -133,15 +133,11 @@ def training_set(blocks: DataFrame, require_cadence: bool = False) -> DataFrame:
 
 def block_quality_report(log_rows: DataFrame, blocks: DataFrame, require_cadence: bool = False) -> DataFrame:
     """Per site with log rows: blocks and the reasons they miss the training set."""
-    m = lag_and_lead(blocks)
-    lf = lag_features(blocks, m)
-    ll = lead_labels(blocks, m).drop("ts")
-    both = lf.join(ll, ["site_id", "block"])
     incomplete = F.lit(False)
     for c in BLOCK_MEANS:
-        incomplete = incomplete | blocks[c].isNull()
-    per_block_flags = blocks.select(
-        "site_id", "block",
+        incomplete = incomplete | F.col(c).isNull()
+    both = lag_and_lead(blocks).select(
+        "site_id", "block", "ts", *_lag_columns(), *_lead_columns(),
         incomplete.alias("_incomplete"),
         (F.col("wt_time").isNotNull() & ~weather_fresh(F.col("ts"), F.col("wt_time"))).alias("_stale"),
     )
@@ -153,7 +149,7 @@ def block_quality_report(log_rows: DataFrame, blocks: DataFrame, require_cadence
     null_label = F.lit(False)
     for c in LABELS:
         null_label = null_label | F.col(c).isNull()
-    stats = both.join(per_block_flags, ["site_id", "block"]).groupBy("site_id").agg(
+    stats = both.groupBy("site_id").agg(
         F.count(F.lit(1)).alias("n_blocks"),
         F.count(F.when(~F.col("valid_cadence"), 1)).alias("n_bad_cadence"),
         F.count(F.when(F.col("_incomplete"), 1)).alias("n_incomplete"),

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.functions.timefns import epoch_ms, seconds_between, ts_text
+from hearth.operators.decisions import ECO_TARGET_MAX
 from hearth.sources.tables import LOG_COLUMNS
 
 # Dashboard chart series: position order, label shown, and source column.
@@ -95,11 +96,13 @@ def chart_series_json(series: DataFrame) -> DataFrame:
 
 
 def latest_records(log: DataFrame, n: int = 3) -> DataFrame:
-    """Up to the last ``n`` rows of every site-day, numbered from the oldest of them."""
-    df = by_site_day(log)
+    """Up to the last ``n`` rows of every site-day, numbered from the oldest of them.
+
+    Copies share a rank, so Spark can cut each site-day to ``n`` times before the shuffle."""
     newest = Window.partitionBy("site_id", "day").orderBy(F.col("ts").desc())
     oldest = Window.partitionBy("site_id", "day").orderBy(F.col("ts").asc())
-    kept = df.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") <= n).drop("_rn")
+    kept = log.withColumn("_rank", F.dense_rank().over(newest)).filter(F.col("_rank") <= n).drop("_rank")
+    kept = kept.dropDuplicates(["site_id", "day", "ts"])
     out = kept.withColumn("rec", F.row_number().over(oldest)).withColumn("ts_text", ts_text("ts"))
     rest = [c for c in LOG_COLUMNS if c not in ("site_id", "day", "ts")]
     return out.select("site_id", "day", "rec", "ts_text", "ts", *rest)
@@ -158,6 +161,24 @@ def thermostat_status_json(status: DataFrame) -> DataFrame:
     return status.select("site_id", "channel", doc.alias("json"))
 
 
+def audit_log_decisions(log: DataFrame) -> DataFrame:
+    """Logged valve commands that differ from what the control rules give for the row's own
+    means and targets.  Rows under manual override are not checked."""
+    def below(zone: str) -> Column:
+        return F.coalesce(F.col(f"ta_{zone}") < F.col(f"ta_{zone}_tg"), F.lit(False))
+
+    due = {"v1u": below("u"), "v2m": below("m"), "v3g": below("g") & ~below("u") & ~below("m"),
+           "v4e": F.coalesce(F.col("ta_m_tg") <= ECO_TARGET_MAX, F.lit(False))}
+    compared = {"v1u": ("ta_u", "ta_u_tg"), "v2m": ("ta_m", "ta_m_tg"), "v3g": ("ta_g", "ta_g_tg"), "v4e": (None, "ta_m_tg")}
+    valves = F.array(*[
+        F.struct(F.lit(v.upper()).alias("valve"), (F.col(air) if air else F.lit(None).cast("double")).alias("air"),
+                 F.col(target).alias("target"), F.col(v).alias("logged"), due[v].cast("int").alias("due"))
+        for v, (air, target) in compared.items()
+    ])
+    rows = log.filter("override = 0").dropDuplicates(["site_id", "ts"])
+    return rows.select("site_id", "ts", F.inline(valves)).filter(~F.col("logged").eqNullSafe(F.col("due")))
+
+
 def daily_valve_duty(log: DataFrame) -> DataFrame:
     """Share of each site-day's log rows with each valve open."""
     return by_site_day(log).groupBy("site_id", "day").agg(

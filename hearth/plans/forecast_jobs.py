@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hearth.operators import blocks as blk
 from hearth.operators import forecast as fc
+from hearth.plans.control import materialized
 from hearth.session import scratch_dir
 from hearth.sources.tables import heating_log
 
@@ -20,26 +21,30 @@ def _blocks(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame
     return blk.log_blocks(heating_log(spark, folder), start, end)
 
 
+def _stored_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """The blocks, checkpointed: matching them to one another reads them three times."""
+    return materialized(_blocks(spark, folder), True)
+
+
 def log_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Ten-record blocks of every site over the whole log."""
     return _blocks(spark, folder)
 
 
 def lag_features(spark: SparkSession, folder: str) -> DataFrame:
-    return blk.lag_features(_blocks(spark, folder))
+    return blk.lag_features(_stored_blocks(spark, folder))
 
 
 def lead_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return blk.lead_labels(_blocks(spark, folder))
+    return blk.lead_labels(_stored_blocks(spark, folder))
 
 
 def training_set(spark: SparkSession, folder: str) -> DataFrame:
-    return blk.training_set(_blocks(spark, folder))
+    return blk.training_set(_stored_blocks(spark, folder))
 
 
 def block_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    log = heating_log(spark, folder)
-    return blk.block_quality_report(log, blk.log_blocks(log))
+    return blk.block_quality_report(heating_log(spark, folder), _stored_blocks(spark, folder))
 
 
 def fit_forecast_models(spark: SparkSession, folder: str) -> DataFrame:

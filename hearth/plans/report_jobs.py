@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearth.operators import reports as rep
 from hearth.sources import log_archive as arch
@@ -16,28 +17,34 @@ DEFAULT_RANGE = (dt.date(2024, 12, 9), dt.date(2025, 1, 6))
 DEFAULT_CUT_DAY = dt.date(2024, 12, 20)
 
 
+def log_of_day(spark: SparkSession, folder: str, day: dt.date | str | None) -> DataFrame:
+    """The archived log, of one day (``day``) or whole."""
+    log = heating_log(spark, folder)
+    return log if day is None else log.filter(log.day == F.lit(str(day)).cast("date"))
+
+
 def water_delta(spark: SparkSession, folder: str) -> DataFrame:
     return rep.water_delta(heating_log(spark, folder))
 
 
-def day_chart_series(spark: SparkSession, folder: str) -> DataFrame:
-    return rep.day_chart_series(heating_log(spark, folder))
+def day_chart_series(spark: SparkSession, folder: str, day: dt.date | str | None = None) -> DataFrame:
+    return rep.day_chart_series(log_of_day(spark, folder, day))
 
 
-def chart_panels(spark: SparkSession, folder: str) -> DataFrame:
-    return rep.chart_panels(rep.day_chart_series(heating_log(spark, folder)))
+def chart_panels(spark: SparkSession, folder: str, day: dt.date | str | None = None) -> DataFrame:
+    return rep.chart_panels(rep.day_chart_series(log_of_day(spark, folder, day)))
 
 
-def chart_series_json(spark: SparkSession, folder: str) -> DataFrame:
-    return rep.chart_series_json(rep.day_chart_series(heating_log(spark, folder)))
+def chart_series_json(spark: SparkSession, folder: str, day: dt.date | str | None = None) -> DataFrame:
+    return rep.chart_series_json(rep.day_chart_series(log_of_day(spark, folder, day)))
 
 
-def latest_records(spark: SparkSession, folder: str) -> DataFrame:
-    return rep.latest_records(heating_log(spark, folder))
+def latest_records(spark: SparkSession, folder: str, day: dt.date | str | None = None) -> DataFrame:
+    return rep.latest_records(log_of_day(spark, folder, day))
 
 
-def home_table(spark: SparkSession, folder: str) -> DataFrame:
-    return rep.home_table(rep.latest_records(heating_log(spark, folder)))
+def home_table(spark: SparkSession, folder: str, day: dt.date | str | None = None) -> DataFrame:
+    return rep.home_table(rep.latest_records(log_of_day(spark, folder, day)))
 
 
 def thermostat_status(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
@@ -48,6 +55,10 @@ def thermostat_status_json(spark: SparkSession, folder: str) -> DataFrame:
     return rep.thermostat_status_json(rep.thermostat_status(heating_log(spark, folder)))
 
 
+def audit_log_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    return rep.audit_log_decisions(heating_log(spark, folder))
+
+
 def daily_valve_duty(spark: SparkSession, folder: str) -> DataFrame:
     return rep.daily_valve_duty(heating_log(spark, folder))
 

@@ -37,6 +37,16 @@ SELECT site_id, ts, tw_in - tw_out AS tw_dt,
        CASE WHEN coalesce(v1u = 0 AND v2m = 0 AND v3g = 0, false) THEN NULL ELSE tw_in - tw_out END AS tw_dt_on
 FROM ld"""
 
+AUDIT_LOG_DECISIONS_SQL = f"""WITH {LOG_DISTINCT},
+u AS (SELECT *, coalesce(ta_u < ta_u_tg, false) AS du, coalesce(ta_m < ta_m_tg, false) AS dm,
+             coalesce(ta_g < ta_g_tg, false) AS dg FROM ld WHERE override = 0),
+v AS (
+  SELECT site_id, ts, 'V1U' AS valve, ta_u AS air, ta_u_tg AS target, v1u AS logged, du::INT AS due FROM u
+  UNION ALL SELECT site_id, ts, 'V2M', ta_m, ta_m_tg, v2m, dm::INT FROM u
+  UNION ALL SELECT site_id, ts, 'V3G', ta_g, ta_g_tg, v3g, (dg AND NOT du AND NOT dm)::INT FROM u
+  UNION ALL SELECT site_id, ts, 'V4E', NULL, ta_m_tg, v4e, coalesce(ta_m_tg <= 20, false)::INT FROM u)
+SELECT * FROM v WHERE logged IS DISTINCT FROM due"""
+
 DAILY_VALVE_DUTY_SQL = f"""WITH {LOG_DISTINCT}
 SELECT site_id, day, count(*) AS n_rows, avg(v1u) AS v1u_duty, avg(v2m) AS v2m_duty, avg(v3g) AS v3g_duty,
        avg(v4e) AS v4e_duty

@@ -51,3 +51,15 @@ def test_scan_prunes_columns_and_pushes_day_filter(spark, data_dir):
 def test_model_fit_is_the_only_python_step(spark, data_dir):
     plan = _plan(forecast_jobs.fit_forecast_models(spark, os.path.join(data_dir, "sf0.001")))
     assert "FlatMapGroupsInPandas" in plan
+
+
+@pytest.mark.parametrize("job", [report_jobs.day_chart_series, report_jobs.chart_series_json,
+                                 report_jobs.latest_records, report_jobs.home_table])
+def test_reports_of_one_day_read_that_day(spark, data_dir, job):
+    plan = _plan(job(spark, os.path.join(data_dir, "sf0.001"), "2024-12-20"))
+    assert "PushedFilters: [IsNotNull(day), EqualTo(day,2024-12-20)]" in plan
+
+
+def test_training_set_matches_stored_blocks(spark, data_dir):
+    plan = _plan(forecast_jobs.training_set(spark, os.path.join(data_dir, "sf0.001")))
+    assert "FileScan parquet" not in plan and "Scan ExistingRDD" in plan
