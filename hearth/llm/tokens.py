@@ -12,7 +12,6 @@ import os
 import struct
 import uuid
 import zlib
-from collections import ChainMap
 from functools import lru_cache
 
 import numpy as np
@@ -56,15 +55,13 @@ class Encoder:
         out = []
         for text in texts:
             words = (text or "").replace("\n", " ").split(" ")
-            known = self.known
+            known, ids = self.known, {}
             if new := [w for w in set(words) if w not in known]:
                 ids = {w: np.array(e.ids, f"<u{self.width}").tobytes()
                        for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
                 if len(known) < REMEMBERED:
                     known.update(ids)
-                else:
-                    known = ChainMap(ids, known)
-            out.append(b"".join(map(known.__getitem__, words)))
+            out.append(b"".join([known[w] if w in known else ids[w] for w in words]))
         return out
 
 
