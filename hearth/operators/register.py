@@ -54,17 +54,6 @@ def valve_register_history(valve_events: DataFrame,
     return out.select("site_id", "ts", *[_held(f).alias(f) for f in REGISTER])
 
 
-def attach_flags(ticks: DataFrame, valve_events: DataFrame,
-                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Add override and exit_flag in force at each tick (events at the tick count)."""
-    ev = distinct_events(valve_events)
-    out = asof_lookup(
-        ticks, [AsofSide(ev, "ts", {f"_r_{f}": field_struct(f) for f in FLAGS}, inclusive=True)],
-        ["site_id"], "ts", bucket_seconds=bucket_seconds,
-    )
-    return out.withColumns({f: _held(f) for f in FLAGS}).drop(*[f"_r_{f}" for f in FLAGS])
-
-
 def flag_sides(valve_events: DataFrame) -> list[AsofSide]:
     ev = distinct_events(valve_events)
     return [AsofSide(ev, "ts", {f"_r_{f}": field_struct(f) for f in FLAGS}, inclusive=True)]

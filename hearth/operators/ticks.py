@@ -1,17 +1,17 @@
 """Controller ticks: interval bounds, per-interval sensor averages, default grids, gaps.
 
 A tick closes the interval ``[previous tick, tick)``; a site's first tick closes
-``[tick - period, tick)``.  Each reading is assigned to the first tick strictly after
-it with a forward as-of lookup, so the large readings side is never windowed per
-site, then averaged with a partial (map-side) aggregation.
+``[tick - period, tick)``.  Intervals are listed in every time bucket they touch, so a
+reading finds its tick inside its own (site, bucket): readings are read and shuffled
+once, never windowed per site, and averaged with a partial (map-side) aggregation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearth.functions.timefns import plus_seconds, seconds_between
+from hearth.functions.timefns import plus_seconds, seconds_between, time_bucket
 from hearth.operators.asof import DEFAULT_BUCKET_SECONDS, AsofSide, asof_lookup
 from hearth.sources.tables import CHANNELS
 
@@ -35,6 +35,25 @@ def tick_intervals(ticks: DataFrame, period_s: int = CONTROL_PERIOD_S,
     )
 
 
+def with_closing_tick(readings: DataFrame, intervals: DataFrame, bucket_seconds: int) -> DataFrame:
+    """``readings`` that lie in one of the ``intervals`` (site_id, ts, interval_start), with
+    the tick that closes it as ``_tick`` and their time bucket as ``_bucket``.
+
+    The result is partitioned by (site_id, _bucket), which a later grouping can reuse."""
+    tick = F.struct(F.col("ts").alias("tick"), F.col("interval_start").alias("start"))
+    last = F.timestamp_micros(F.unix_micros("ts") - 1)
+    buckets = F.sequence(time_bucket("interval_start", bucket_seconds), time_bucket(last, bucket_seconds))
+    spans = intervals.filter("interval_start < ts").select(
+        "site_id", F.explode(buckets).alias("_bucket"), F.col("ts").alias("_at"), tick.alias("_tick"))
+    rows = readings.filter("site_id IS NOT NULL AND ts IS NOT NULL").select(
+        "*", time_bucket("ts", bucket_seconds).alias("_bucket"), F.col("ts").alias("_at"))
+    # From late to early; a reading at a tick's own time belongs to the tick after it.
+    later = (Window.partitionBy("site_id", "_bucket").orderBy(F.col("_at").desc(), F.col("_tick").isNotNull())
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = rows.unionByName(spans, allowMissingColumns=True).withColumn("_tick", F.min("_tick").over(later))
+    return found.filter("ts >= _tick.start").drop("_at")
+
+
 def tick_average(readings: DataFrame, ticks: DataFrame, period_s: int = CONTROL_PERIOD_S,
                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS, intervals: DataFrame | None = None,
                  counted_by_arrival: bool = False) -> DataFrame:
@@ -51,22 +70,11 @@ def tick_average(readings: DataFrame, ticks: DataFrame, period_s: int = CONTROL_
     """
     iv = intervals if intervals is not None else tick_intervals(ticks, period_s, bucket_seconds)
     r = readings.select("site_id", "ts", "received_at", *CHANNELS)
-    assigned = asof_lookup(
-        r,
-        [AsofSide(iv, "ts", {"_tick": F.struct(F.col("ts").alias("tick"),
-                                               F.col("interval_start").alias("start"))},
-                  inclusive=False)],
-        ["site_id"],
-        "ts",
-        direction="forward",
-        bucket_seconds=bucket_seconds,
-        keep_bucket=True,
-    )
+    assigned = with_closing_tick(r, iv, bucket_seconds)
     # Copies of a sweep share (site_id, ts) and therefore a bucket: the dedup below
     # reuses the lookup's partitioning instead of shuffling the readings again.
     first = (
-        assigned.filter(F.col("_tick").isNotNull() & (F.col("ts") >= F.col("_tick.start")))
-        .groupBy("site_id", "_asof_bucket", "ts")
+        assigned.groupBy("site_id", "_bucket", "ts")
         .agg(F.min(F.struct("received_at", *CHANNELS, F.col("_tick.tick").alias("tick"))).alias("_r"))
     )
     if counted_by_arrival:

@@ -161,8 +161,8 @@ def control_log_grid_frame(ticks: DataFrame, readings_df: DataFrame, mode_reques
     """Control log on the default two-minute grid for sites with readings but no ticks;
     sites that kept a tick table are left out."""
     with_ticks = ticks.select("site_id").dropDuplicates()
-    grid = grid_ticks(readings_df.join(with_ticks, "site_id", "left_anti"))
-    return control_log_frame(grid, readings_df, mode_requests, schedule, valve_events, payloads, sites,
+    own = readings_df.join(with_ticks, "site_id", "left_anti")
+    return control_log_frame(grid_ticks(own), own, mode_requests, schedule, valve_events, payloads, sites,
                              bucket_seconds, materialize=True)
 
 
@@ -215,9 +215,11 @@ def write_valve_snapshot(log: DataFrame, path: str) -> None:
 
 def weather_asof(ticks: DataFrame, payloads: DataFrame, sites: DataFrame,
                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Latest received observation at or before each distinct tick, however old."""
+    """Latest received observation at or before each distinct tick, however old.
+
+    The observations are checkpointed, so each payload is parsed once."""
     t = ticks.select("site_id", "ts").dropDuplicates()
-    obs = weather_observations(payloads, sites)
+    obs = materialized(weather_observations(payloads, sites), True)
     out = asof_lookup(t, [AsofSide(obs, "polled_at", {"_w": F.struct("polled_at", *OBS_COLUMNS)})],
                       ["site_id"], "ts", bucket_seconds=bucket_seconds)
     return out.select("site_id", "ts", "_w.polled_at", *[f"_w.{c}" for c in OBS_COLUMNS])

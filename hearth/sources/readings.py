@@ -1,8 +1,9 @@
 """Sensor readings: cleaning sweeps, assembling device attempts, rolling buffers.
 
 Copies of a sweep share ``(site_id, ts)`` and channel values; the copy kept is the
-earliest received.  Grouping keys always include ``ts`` (or the sweep), so the hot
-campus spreads over all tasks instead of landing on one.
+earliest received.  Grouping keys always include ``ts`` (or the sweep), and tables of
+sites are joined after the grouping, so the hot campus spreads over all tasks instead
+of landing on one.
 """
 
 from __future__ import annotations
@@ -36,9 +37,9 @@ def earliest_copies(df: DataFrame) -> DataFrame:
 
 def ingest_readings(raw: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Clean readings (with ``day``) and the quarantined rows with their reason."""
-    c = classify_readings(raw, sites)
-    good = earliest_copies(c.filter(F.col("reject_reason").isNull())).withColumn("day", F.to_date("ts"))
-    bad = c.filter(F.col("reject_reason").isNotNull())
+    good = earliest_copies(raw.filter("site_id IS NOT NULL AND ts IS NOT NULL"))
+    good = good.join(sites.select("site_id"), "site_id", "left_semi").withColumn("day", F.to_date("ts"))
+    bad = classify_readings(raw, sites).filter(F.col("reject_reason").isNotNull())
     return good, bad
 
 

@@ -89,12 +89,3 @@ def readings(spark: SparkSession, folder: str) -> DataFrame:
 def heating_log(spark: SparkSession, folder: str) -> DataFrame:
     """The archived daily control logs as stored, NaN read as NULL."""
     return with_nan_as_null(read_table(spark, folder, "heating_log"), LOG_DOUBLES)
-
-
-def distinct_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Archived log rows with repeated (site_id, ts) rows collapsed; copies are identical."""
-    return heating_log(spark, folder).dropDuplicates(["site_id", "ts"])
-
-
-def distinct_ticks(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "control_ticks").select("site_id", "ts").dropDuplicates()

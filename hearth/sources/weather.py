@@ -45,12 +45,25 @@ def _get(path: str, dtype: str) -> Column:
     return F.when(~F.coalesce(is_flag, F.lit(False)), nan_to_null(value) if dtype == "double" else value)
 
 
+def on_site_clock(weather: DataFrame, sites: DataFrame) -> DataFrame:
+    """``weather`` with ``wt_time`` shifted from UTC to each site's clock.
+
+    This join comes last: a grouping after it would keep its layout by site, and a site
+    with many polls would fill one task."""
+    offsets = sites.select("site_id", "utc_offset_min").dropDuplicates(["site_id"])
+    offset = F.coalesce(F.col("utc_offset_min"), F.lit(DEFAULT_UTC_OFFSET_MIN)).cast("bigint")
+    local = F.timestamp_micros(F.unix_micros("wt_time") + offset * F.lit(60_000_000))
+    return weather.join(offsets, "site_id", "left").withColumn("wt_time", local).drop("utc_offset_min")
+
+
 def parse_attempts(payloads: DataFrame, sites: DataFrame) -> DataFrame:
     """Every distinct attempt with ``valid``, ``reason`` (NULL when valid), the raw
     body and the nine typed weather columns (NULL for invalid attempts)."""
+    return on_site_clock(_parsed(payloads), sites)
+
+
+def _parsed(payloads: DataFrame) -> DataFrame:
     p = payloads.dropDuplicates(["site_id", "polled_at", "attempt"])
-    offsets = sites.select("site_id", "utc_offset_min").dropDuplicates(["site_id"])
-    p = p.join(offsets, "site_id", "left")
     # Inside brackets, text after the object makes the whole unreadable or a second element.
     p = p.withColumn("_all", F.expr("try_parse_json(concat('[', body, ']'))"))
     p = p.withColumn("_v", F.expr("CASE WHEN variant_get(_all, '$[1]') IS NULL THEN variant_get(_all, '$[0]') END"))
@@ -69,9 +82,7 @@ def parse_attempts(payloads: DataFrame, sites: DataFrame) -> DataFrame:
         .when(~good_time, F.lit("bad_time"))
     )
     p = p.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
-    offset = F.coalesce(F.col("utc_offset_min"), F.lit(DEFAULT_UTC_OFFSET_MIN)).cast("bigint")
-    wt_time = F.timestamp_micros(F.unix_micros(ob_ts) + offset * F.lit(60_000_000))
-    fields = {"wt_time": F.when(F.col("valid"), wt_time)}
+    fields = {"wt_time": F.when(F.col("valid"), ob_ts)}
     for out, path, dtype in FIELD_MAP:
         fields[out] = F.when(F.col("valid"), _get(path, dtype))
     return p.withColumns(fields).select(
@@ -85,11 +96,12 @@ def parse_weather_attempts(payloads: DataFrame, sites: DataFrame) -> DataFrame:
 
 def weather_observations(payloads: DataFrame, sites: DataFrame) -> DataFrame:
     """One observation per poll with a valid attempt: the lowest valid attempt."""
-    valid = parse_attempts(payloads, sites).filter("valid")
+    valid = _parsed(payloads).filter("valid")
     first = valid.groupBy("site_id", "polled_at").agg(
         F.min(F.struct("attempt", *OBS_COLUMNS)).alias("_o")
     )
-    return first.select("site_id", "polled_at", "_o.attempt", *[f"_o.{c}" for c in OBS_COLUMNS])
+    first = first.select("site_id", "polled_at", "_o.attempt", *[f"_o.{c}" for c in OBS_COLUMNS])
+    return on_site_clock(first, sites)
 
 
 def weather_payload_errors(payloads: DataFrame, sites: DataFrame) -> DataFrame:
