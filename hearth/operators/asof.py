@@ -54,7 +54,6 @@ def asof_lookup(
     *,
     direction: str = "backward",
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-    keep_bucket: bool = False,
     left_values: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Attach to every left row the max (backward) or min (forward) of each side's
@@ -64,9 +63,7 @@ def asof_lookup(
     for left rows strictly later (earlier, forward) than them; they travel as extra rows
     of the same single pass, so the left input is computed once.
 
-    Returns the left columns plus one column per value name.  With
-    ``keep_bucket`` the bucket index is kept as ``_asof_bucket``; the result is then
-    hash-partitioned by ``keys + [_asof_bucket]``, which callers can reuse.
+    Returns the left columns plus one column per value name.
     """
     if direction not in ("backward", "forward"):
         raise ValueError("direction must be 'backward' or 'forward'")
@@ -157,7 +154,4 @@ def asof_lookup(
     )
 
     joined = within.filter("_asof_left").join(carry, [*keys, "_asof_bucket"], "left")
-    out = [*left_cols, *[pick(F.col(f"_in_{n}"), F.col(f"_c_{n}")).alias(n) for n in names]]
-    if keep_bucket:
-        out.append("_asof_bucket")
-    return joined.select(*out)
+    return joined.select(*left_cols, *[pick(F.col(f"_in_{n}"), F.col(f"_c_{n}")).alias(n) for n in names])

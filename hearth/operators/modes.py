@@ -8,13 +8,11 @@ timestamp; with none, 'Schedule' applies.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearth.sources.tables import no_table
-
 from hearth.operators.asof import DEFAULT_BUCKET_SECONDS, AsofSide, asof_lookup
+from hearth.sources.tables import append_missing
 
 # The two valid operating modes, exactly as written.
 VALID_MODES = ["Away", "Schedule"]
@@ -46,17 +44,7 @@ def rejected_requests(mode_requests: DataFrame) -> DataFrame:
 def append_mode_events(mode_requests: DataFrame, path: str) -> DataFrame:
     """Append accepted requests to the mode event table at ``path``, skipping
     (site_id, seq) already there; rejected rows are not written."""
-    accepted = accepted_requests(mode_requests)
-    spark = mode_requests.sparkSession
-    try:
-        existing = spark.read.parquet(path).select("site_id", "seq")
-        new = accepted.join(existing, ["site_id", "seq"], "left_anti")
-    except AnalysisException as error:
-        if not no_table(error):
-            raise
-        new = accepted
-    new.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    return append_missing(accepted_requests(mode_requests), path, ["site_id", "seq"])
 
 
 def mode_asof(ticks: DataFrame, mode_requests: DataFrame,

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,12 +22,9 @@ from hearth.operators.register import attach_outputs, flag_sides, resolve_flags
 from hearth.operators.setpoints import attach_setpoints
 from hearth.operators.ticks import CONTROL_PERIOD_S, grid_ticks, tick_average
 from hearth.session import checkpoint_dir, scratch_dir
-from hearth.sources.tables import LOG_COLUMNS, OUTPUTS, no_table, read_table, readings
+from hearth.sources.tables import LOG_COLUMNS, OUTPUTS, day_files, read_table, readings, table_exists, written
 from hearth.sources.weather import OBS_COLUMNS, weather_observations
 
-# Tasks, and so files, that write one day of the log.
-TASKS_PER_DAY = 16
-
 
 def materialized(df: DataFrame, on: bool) -> DataFrame:
     """``df`` checkpointed into ``spark.checkpoint.dir`` when ``on``.
@@ -186,19 +182,22 @@ def write_daily_log(log: DataFrame, path: str) -> None:
     Rows replace those of the same site and tick; all other rows stay, so a second site or
     a later half of a day adds to it and a rerun changes nothing.  Only days present in
     ``log`` are rewritten, each by several tasks."""
-    spark = log.sparkSession
-    fresh, whole = scratch_dir(spark, "log-rows"), scratch_dir(spark, "log-days")
-    log.write.parquet(fresh)
-    rows = spark.read.schema(log.schema).parquet(fresh)
-    try:
-        held = spark.read.parquet(path).join(rows.select("day").distinct(), "day", "left_semi")
-        rows = held.join(rows, ["site_id", "ts"], "left_anti").select(*log.columns).unionByName(rows)
-    except AnalysisException as error:
-        if not no_table(error):
-            raise
-    rows.write.parquet(whole)
-    (spark.read.schema(log.schema).parquet(whole).repartition("day", F.pmod(F.hash("site_id"), F.lit(TASKS_PER_DAY)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+    rows = log
+    if table_exists(log.sparkSession, path):
+        rows = written(log, "log-rows")
+        held = log.sparkSession.read.parquet(path).join(rows.select("day").distinct(), "day", "left_semi")
+        kept = held.join(rows, ["site_id", "ts"], "left_anti").select(*log.columns)
+        rows = written(kept.unionByName(rows), "log-days")
+    (day_files(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(path))
+
+
+def logged(log: DataFrame, table: str | None = None) -> DataFrame:
+    """Merge ``log`` into the log table at ``table``, by default a new one in the shared
+    checkpoint folder, and return the table."""
+    table = table or scratch_dir(log.sparkSession, "control-log")
+    write_daily_log(log, table)
+    return log.sparkSession.read.schema(log.schema).parquet(table)
 
 
 def valve_snapshot(log: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Control-pipeline jobs over a folder of fleet tables: ``job(spark, folder) -> DataFrame``.
 
-Each job reads the raw tables it needs from ``folder`` and returns its result.  Jobs built
+Each job reads the raw tables it needs from ``folder`` and returns its result.  Jobs that
+feed a table write it first and return the table; it lies at the path given as ``table``, or
+else in a new folder under ``spark.checkpoint.dir``.  Jobs built
 on the full control plan (control log, backfill, snapshot, register) checkpoint their
 tick-grain intermediates when called; the rest are fully lazy.
 """
@@ -17,8 +19,9 @@ from hearth.operators import register as reg_ops
 from hearth.operators import ticks as tick_ops
 from hearth.operators.setpoints import setpoint_asof as setpoint_lookup
 from hearth.plans import control as plan
+from hearth.session import scratch_dir
 from hearth.sources import weather as weather_src
-from hearth.sources.tables import CHANNELS, OUTPUTS
+from hearth.sources.tables import CHANNELS, OUTPUTS, append_missing, written
 
 # Backfill window used when a job is run without explicit days: the second week of
 # the table span (Monday to Monday).
@@ -84,23 +87,24 @@ def override_periods(spark: SparkSession, folder: str) -> DataFrame:
     return reg_ops.override_periods(plan.FleetInputs(spark, folder).valve_events)
 
 
-def control_log(spark: SparkSession, folder: str) -> DataFrame:
+def control_log(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """The fleet control log, one row per site and non-halted tick."""
-    return plan.control_log(spark, folder)
+    return plan.logged(plan.control_log(spark, folder), table)
 
 
-def control_log_grid(spark: SparkSession, folder: str) -> DataFrame:
-    return plan.control_log_grid(spark, folder)
+def control_log_grid(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    return plan.logged(plan.control_log_grid(spark, folder), table)
 
 
-def backfill_control_log(spark: SparkSession, folder: str,
-                         start_day: dt.date = DEFAULT_BACKFILL[0], end_day: dt.date = DEFAULT_BACKFILL[1]) -> DataFrame:
+def backfill_control_log(spark: SparkSession, folder: str, start_day: dt.date = DEFAULT_BACKFILL[0],
+                         end_day: dt.date = DEFAULT_BACKFILL[1], table: str | None = None) -> DataFrame:
     """Control-log rows of [start_day, end_day), computed with full history so state carries over."""
-    return plan.backfill_range(plan.control_log(spark, folder), start_day, end_day)
+    log = plan.backfill_range(plan.control_log(spark, folder), start_day, end_day)
+    return plan.backfill_range(plan.logged(log, table), start_day, end_day)
 
 
 def valve_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return plan.valve_snapshot(plan.control_log(spark, folder))
+    return written(plan.valve_snapshot(plan.control_log(spark, folder)), "valve-snapshot")
 
 
 def grid_ticks(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,9 +115,10 @@ def tick_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return tick_ops.tick_gaps(plan.FleetInputs(spark, folder).ticks)
 
 
-def weather_observations(spark: SparkSession, folder: str) -> DataFrame:
+def weather_observations(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     t = plan.FleetInputs(spark, folder)
-    return weather_src.weather_observations(t.payloads, t.sites)
+    return append_missing(weather_src.weather_observations(t.payloads, t.sites),
+                          table or scratch_dir(spark, "weather-observations"), ["site_id", "polled_at"])
 
 
 def parse_weather_attempts(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,8 +131,9 @@ def weather_payload_errors(spark: SparkSession, folder: str) -> DataFrame:
     return weather_src.weather_payload_errors(t.payloads, t.sites)
 
 
-def accept_mode_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return mode_ops.accepted_requests(plan.FleetInputs(spark, folder).mode_requests)
+def accept_mode_requests(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    return mode_ops.append_mode_events(plan.FleetInputs(spark, folder).mode_requests,
+                                       table or scratch_dir(spark, "mode-events"))
 
 
 def rejected_mode_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,14 +14,14 @@ from hearth.operators import blocks as blk
 from hearth.operators import forecast as fc
 from hearth.plans.control import materialized
 from hearth.session import scratch_dir
-from hearth.sources.tables import heating_log
+from hearth.sources.tables import heating_log, written
 
 
 def _blocks(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     return blk.log_blocks(heating_log(spark, folder), start, end)
 
 
-def _stored_blocks(spark: SparkSession, folder: str) -> DataFrame:
+def stored_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """The blocks, checkpointed: matching them to one another reads them three times."""
     return materialized(_blocks(spark, folder), True)
 
@@ -32,28 +32,30 @@ def log_blocks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lag_features(spark: SparkSession, folder: str) -> DataFrame:
-    return blk.lag_features(_stored_blocks(spark, folder))
+    return blk.lag_features(stored_blocks(spark, folder))
 
 
 def lead_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return blk.lead_labels(_stored_blocks(spark, folder))
+    return blk.lead_labels(stored_blocks(spark, folder))
 
 
 def training_set(spark: SparkSession, folder: str) -> DataFrame:
-    return blk.training_set(_stored_blocks(spark, folder))
+    """Lag features and labels of every block that has both, written as a table."""
+    return written(blk.training_set(stored_blocks(spark, folder)), "training-set")
 
 
 def block_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return blk.block_quality_report(heating_log(spark, folder), _stored_blocks(spark, folder))
+    return blk.block_quality_report(heating_log(spark, folder), stored_blocks(spark, folder))
 
 
 def fit_forecast_models(spark: SparkSession, folder: str) -> DataFrame:
-    return fc.fit_forecast_models(training_set(spark, folder))
+    """One model per site and target, written as a table."""
+    return written(fc.fit_forecast_models(training_set(spark, folder)), "models")
 
 
 def score_forecast(spark: SparkSession, folder: str) -> DataFrame:
     training = training_set(spark, folder)
-    return fc.score_forecast(training, fc.fit_forecast_models(training))
+    return written(fc.score_forecast(training, fc.fit_forecast_models(training)), "predictions")
 
 
 def forecast_rmse(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +74,7 @@ def _log_bounds(log: DataFrame) -> DataFrame:
 def validation_frame(spark: SparkSession, folder: str, n_days: int = 10, seed: int = 7) -> DataFrame:
     """Current, lagged, actual and predicted series on ``n_days`` days sampled from the log span."""
     log = heating_log(spark, folder)
-    training = blk.training_set(blk.log_blocks(log))
+    training = training_set(spark, folder)
     scored = fc.score_forecast(training, fc.fit_forecast_models(training))
     draws = fc.sample_days(_log_bounds(log), n_days, seed)
     return fc.validation_frame(draws, training, scored)

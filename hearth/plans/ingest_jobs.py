@@ -4,15 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearth.session import scratch_dir
 from hearth.sources import readings as rd
 from hearth.sources import weather as wx
-from hearth.sources.tables import read_table
+from hearth.sources.tables import read_table, written
 
 
-def ingest_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean readings: one row per (site_id, ts), earliest copy, NaN as NULL, known sites only."""
-    good, _ = rd.ingest_readings(read_table(spark, folder, "sensor_readings"), read_table(spark, folder, "sites"))
-    return good
+def ingest_readings(spark: SparkSession, folder: str, table: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Clean readings: one row per (site_id, ts), earliest copy, NaN as NULL, known sites only.
+
+    They are appended to the readings table at ``table``, which is returned; rejected rows go to
+    ``quarantine`` with their reason.  Both default to new folders under ``spark.checkpoint.dir``."""
+    good, bad = rd.ingest_readings(read_table(spark, folder, "sensor_readings"), read_table(spark, folder, "sites"))
+    rd.append_rejected(bad, quarantine or scratch_dir(spark, "rejected-readings"))
+    return rd.append_new_readings(good, table or scratch_dir(spark, "readings"))
 
 
 def assemble_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,4 +34,5 @@ def retain_recent_weather(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return rd.late_readings(read_table(spark, folder, "sensor_readings"))
+    """Readings too late for their window, written to a quarantine table."""
+    return written(rd.late_readings(read_table(spark, folder, "sensor_readings")), "late-readings")

@@ -8,12 +8,11 @@ of landing on one.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.functions.timefns import seconds_between
-from hearth.sources.tables import CHANNELS, nan_to_null, no_table
+from hearth.sources.tables import CHANNELS, append_missing, nan_to_null, table_exists
 
 # Probe channel names in the device table and the reading column each fills.
 DEVICE_CHANNELS = {c.upper(): c for c in CHANNELS}
@@ -43,20 +42,19 @@ def ingest_readings(raw: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFr
     return good, bad
 
 
-def append_new_readings(clean: DataFrame, path: str) -> None:
+def append_new_readings(clean: DataFrame, path: str) -> DataFrame:
     """Append rows whose (site_id, ts) is not yet in the day-partitioned table at ``path``;
-    only the days present in ``clean`` are read back for the check."""
-    spark = clean.sparkSession
-    try:
-        existing = spark.read.parquet(path).select("site_id", "ts", "day")
-        days = clean.select("day").distinct()
-        existing = existing.join(days, "day", "left_semi")
-        new = clean.join(existing, ["site_id", "ts", "day"], "left_anti")
-    except AnalysisException as error:
-        if not no_table(error):
-            raise
-        new = clean
-    new.write.mode("append").partitionBy("day").parquet(path)
+    returns the table."""
+    return append_missing(clean, path, ["site_id", "ts"], by_day=True)
+
+
+def append_rejected(rejected: DataFrame, path: str) -> DataFrame:
+    """Append rejected rows to the quarantine table at ``path``.  They may lack a key, so whole
+    rows are compared: a rerun adds none, and copies within one delivery all stay."""
+    spark = rejected.sparkSession
+    new = rejected.exceptAll(spark.read.parquet(path)) if table_exists(spark, path) else rejected
+    new.write.mode("append").parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def assemble_readings(samples: DataFrame, devices: DataFrame) -> DataFrame:

@@ -12,6 +12,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearth.session import scratch_dir
+
+# Tasks, and so files, that write one day of a table.
+TASKS_PER_DAY = 16
 # Nine temperature channels of a sweep, in log order.
 CHANNELS = ["ta_u", "tf_u", "ta_m", "tf_m", "ta_g", "tf_g", "tw_in", "tw_out", "ta_out"]
 # Register fields: two flags and four valve outputs.
@@ -89,3 +93,44 @@ def readings(spark: SparkSession, folder: str) -> DataFrame:
 def heating_log(spark: SparkSession, folder: str) -> DataFrame:
     """The archived daily control logs as stored, NaN read as NULL."""
     return with_nan_as_null(read_table(spark, folder, "heating_log"), LOG_DOUBLES)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException as error:
+        if not no_table(error):
+            raise
+        return False
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a new table in the shared checkpoint folder and return that table."""
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def append_missing(rows: DataFrame, path: str, keys: list[str], by_day: bool = False) -> DataFrame:
+    """Append ``rows`` whose keys the table at ``path`` does not hold, and return the table.
+
+    A table kept ``by_day`` is partitioned by its ``day`` column: only the days in ``rows``
+    are read back, and each day is written by at most TASKS_PER_DAY tasks."""
+    spark = rows.sparkSession
+    new = rows
+    if table_exists(spark, path):
+        held = spark.read.parquet(path)
+        if by_day:
+            held = held.join(rows.select("day").distinct(), "day", "left_semi")
+        new = rows.join(held.select(*keys), keys, "left_anti").select(*rows.columns)
+    if by_day:
+        day_files(new).write.mode("append").partitionBy("day").parquet(path)
+    else:
+        new.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def day_files(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt so that a day is written by several tasks, but not by all of them."""
+    return rows.repartition("day", F.pmod(F.hash("site_id"), F.lit(TASKS_PER_DAY)))

@@ -20,7 +20,6 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,7 +30,9 @@ from hearth.operators import register as reg_ops
 from hearth.operators import reports as rep
 from hearth.sources import readings as rd
 from hearth.sources import weather as wx
-from hearth.sources.tables import CHANNELS, FLAGS, LOG_DOUBLES, OUTPUTS, nan_to_null, with_nan_as_null, no_table
+from hearth.sources.tables import (
+    CHANNELS, FLAGS, LOG_DOUBLES, OUTPUTS, append_missing, nan_to_null, table_exists, with_nan_as_null,
+)
 
 STATE_BUCKETS = 64
 
@@ -41,31 +42,6 @@ def _writer(stream: DataFrame, checkpoint: str, trigger: dict | None):
     return w.trigger(**(trigger or {"processingTime": "10 seconds"}))
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException as error:
-        if not no_table(error):
-            raise
-        return False
-
-
-def append_missing(batch: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None) -> None:
-    """Append rows of ``batch`` whose keys the table at ``path`` does not hold."""
-    spark = batch.sparkSession
-    new = batch
-    if _table_exists(spark, path):
-        existing = spark.read.parquet(path)
-        if partition_by:
-            existing = existing.join(batch.select(*partition_by).distinct(), partition_by, "left_semi")
-        new = batch.join(existing.select(*keys), keys, "left_anti")
-    w = new.write.mode("append")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-
-
 def _foreach(stream: DataFrame, checkpoint: str, trigger: dict | None,
              handler: Callable[[DataFrame, int], None]) -> StreamingQuery:
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -84,7 +60,7 @@ def start_ingest_readings(stream: DataFrame, sites: DataFrame, table: str, quara
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         good, bad = rd.ingest_readings(batch, sites)
-        append_missing(good, table, ["site_id", "ts"], ["day"])
+        append_missing(good, table, ["site_id", "ts"], by_day=True)
         bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine)
 
@@ -101,9 +77,9 @@ def start_ingest_weather(stream: DataFrame, sites: DataFrame, observations: str,
         # only the days it touches.
         day = F.to_date("polled_at").alias("day")
         append_missing(wx.weather_observations(batch, sites).select("*", day), observations,
-                       ["site_id", "polled_at"], ["day"])
+                       ["site_id", "polled_at"], by_day=True)
         append_missing(wx.weather_payload_errors(batch, sites).select("*", day), errors,
-                       ["site_id", "polled_at", "attempt"], ["day"])
+                       ["site_id", "polled_at", "attempt"], by_day=True)
 
     return _foreach(stream, checkpoint, trigger, handle)
 
@@ -131,7 +107,7 @@ def merge_site_state(updates: DataFrame, path: str, combine: Callable[[DataFrame
     spark = updates.sparkSession
     upd = updates.withColumn("bucket", _bucket(F.col("site_id")))
     rows = upd
-    if _table_exists(spark, path):
+    if table_exists(spark, path):
         old = spark.read.parquet(path).join(upd.select("bucket").distinct(), "bucket", "left_semi")
         rows = old.unionByName(upd)
     merged = combine(rows.drop("bucket")).withColumn("bucket", _bucket(F.col("site_id")))

@@ -6,14 +6,20 @@ import re
 
 import pytest
 
-from hearth.plans import control_jobs, forecast_jobs, ingest_jobs, report_jobs
+from hearth.operators.blocks import training_set
+from hearth.operators.forecast import fit_forecast_models
+from hearth.plans import control, control_jobs, forecast_jobs, ingest_jobs, report_jobs
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [control_jobs.control_log, control_jobs.tick_average, forecast_jobs.training_set,
+def _training(spark, folder):
+    return training_set(forecast_jobs.stored_blocks(spark, folder))
+
+
+@pytest.mark.parametrize("job", [control.control_log, control_jobs.tick_average, _training,
                                  report_jobs.day_chart_series, ingest_jobs.retain_recent_readings])
 def test_no_nested_loop_or_python(spark, data_dir, job):
     plan = _plan(job(spark, os.path.join(data_dir, "sf0.001")))
@@ -21,7 +27,7 @@ def test_no_nested_loop_or_python(spark, data_dir, job):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-@pytest.mark.parametrize("job", [control_jobs.control_log, forecast_jobs.log_blocks])
+@pytest.mark.parametrize("job", [control.control_log, forecast_jobs.log_blocks])
 def test_whole_site_windows_run_only_over_summaries(spark, data_dir, job):
     """Fact rows are windowed by (site, time bucket) or (site, day); a window keyed by
     site alone only folds the small per-bucket (or per-day) summaries."""
@@ -49,7 +55,7 @@ def test_scan_prunes_columns_and_pushes_day_filter(spark, data_dir):
 
 
 def test_model_fit_is_the_only_python_step(spark, data_dir):
-    plan = _plan(forecast_jobs.fit_forecast_models(spark, os.path.join(data_dir, "sf0.001")))
+    plan = _plan(fit_forecast_models(_training(spark, os.path.join(data_dir, "sf0.001"))))
     assert "FlatMapGroupsInPandas" in plan
 
 
@@ -61,5 +67,10 @@ def test_reports_of_one_day_read_that_day(spark, data_dir, job):
 
 
 def test_training_set_matches_stored_blocks(spark, data_dir):
-    plan = _plan(forecast_jobs.training_set(spark, os.path.join(data_dir, "sf0.001")))
+    plan = _plan(_training(spark, os.path.join(data_dir, "sf0.001")))
     assert "FileScan parquet" not in plan and "Scan ExistingRDD" in plan
+
+
+def test_tick_average_reads_the_readings_once(spark, data_dir):
+    plan = _plan(control_jobs.tick_average(spark, os.path.join(data_dir, "sf0.001")))
+    assert sum("FileScan parquet" in line and "sensor_readings" in line for line in plan.splitlines()) == 1
