@@ -12,6 +12,7 @@ word model would be as large as the corpus and every text would look surprising.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -78,7 +79,7 @@ def _summed(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.nda
     return grams[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-def _count(batches):
+def _count(batches, wanted):
     held: dict[str, list] = {}
 
     def summed():
@@ -94,7 +95,9 @@ def _count(batches):
 
     size = 0
     for batch in batches:
-        for lang, texts, _ in blocks(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        rows = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+        rows = [r for r in rows if wanted is None or wanted(r[1])]
+        for lang, texts, _ in blocks([r[0] for r in rows], [r[1] for r in rows]):
             held.setdefault(lang, []).append(_summed(ngrams(texts, ORDER)))
             size += len(held[lang][-1][0])
             if size > HELD:
@@ -107,9 +110,11 @@ def _count(batches):
     yield from passed_on()
 
 
-def count_ngrams(texts: DataFrame) -> DataFrame:
-    """(lang, gram, n) over (lang, text); texts without a language count under ''."""
-    counted = texts.select("lang", "text").mapInArrow(_count, "lang string, gram long, n long")
+def count_ngrams(texts: DataFrame, wanted: Callable[[str | None], bool] | None = None) -> DataFrame:
+    """(lang, gram, n) over (lang, text); texts without a language count under ''.
+
+    With ``wanted``, only the texts for which it holds count."""
+    counted = texts.select("lang", "text").mapInArrow(lambda batches: _count(batches, wanted), "lang string, gram long, n long")
     return counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
@@ -156,10 +161,10 @@ def _discount(n: str) -> str:
     return f"CASE {n} WHEN 1 THEN {steps[0]} WHEN 2 THEN {steps[1]} ELSE {steps[2]} END"
 
 
-def train(texts: DataFrame) -> Model:
-    """Fit a model for each language of ``texts`` (lang, text)."""
+def train(texts: DataFrame, wanted: Callable[[str | None], bool] | None = None) -> Model:
+    """Fit a model for each language of ``texts`` (lang, text), on the ``wanted`` ones if given."""
     spark = texts.sparkSession
-    level, mask = saved(count_ngrams(texts), "ngrams"), (1 << 8 * ORDER) - 1
+    level, mask = saved(count_ngrams(texts, wanted), "ngrams"), (1 << 8 * ORDER) - 1
     levels = [level]
     for _ in range(ORDER - 1):  # below the top order, how many different bytes come before
         mask >>= 8

@@ -5,7 +5,9 @@ those whose perplexity lies far outside what their language usually shows are re
 above the band is noise, below it are lists, tables and boilerplate.
 
 Each language has two models, from the two halves of its documents, and a document is scored by
-the model that has not seen it: a model finds nothing odd in the noise it was trained on.
+the model that has not seen it: a model finds nothing odd in the noise it was trained on.  For the
+same reason models and bands come only from exemplary documents, which pass the plain rules and
+have few symbols; every document is scored.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ WORD = re.compile(f"[^{SPACES}]+")
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
+# An exemplary document has fewer symbols than this share of its words.
+SYMBOL_PERCENT = 2
 WINDOW = 5
 # Half the width of a language's band in interquartile ranges, and what a text of n bytes may
 # lie outside it by chance: NOISE / sqrt(n).
@@ -54,6 +58,21 @@ def measures(text: str | None) -> tuple[int, ...]:
             len(lines) - len(set(lines)), repeated_words(words))
 
 
+def plain(n_words, n_repeat_words):
+    """Whether a document passes the plain rules; takes numbers or columns."""
+    return (n_words >= MIN_WORDS) & (100 * n_repeat_words <= MAX_REPEATED_PERCENT * n_words)
+
+
+def exemplary(n_words, n_symbols, n_repeat_words):
+    """Whether a document may show what its language is like; takes numbers or columns."""
+    return plain(n_words, n_repeat_words) & (100 * n_symbols < SYMBOL_PERCENT * n_words)
+
+
+def exemplary_text(text: str | None) -> bool:
+    n_words, _, n_symbols, _, n_repeat_words = measures(text)
+    return exemplary(n_words, n_symbols, n_repeat_words)
+
+
 def half(other: bool):
     """Name of the model that a document trains, or of the ``other`` one, which scores it."""
     side = F.pmod(F.xxhash64("text") % 2 + int(other), F.lit(2)).cast("string")
@@ -78,10 +97,11 @@ def measured(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def bands(scores: DataFrame) -> DataFrame:
-    """(lang, low, high): the log-perplexity band of each language, from all its documents."""
+    """(lang, low, high): the log-perplexity band of each language, from its exemplary documents."""
     quarters = F.percentile_approx("surprise", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 10000)
     width = BAND * (F.col("q")[2] - F.col("q")[0])
-    return scores.groupBy("lang").agg(quarters.alias("q")).select(
+    typical = scores.filter(exemplary(F.col("n_words"), F.col("n_symbols"), F.col("n_repeat_words")))
+    return typical.groupBy("lang").agg(quarters.alias("q")).select(
         F.col("lang"), (F.col("q")[1] - width).alias("low"), (F.col("q")[1] + width).alias("high"))
 
 
@@ -89,10 +109,11 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     """(doc_id, MEASURES, base_failed, perplexity, kept) for each of ``docs`` (doc_id, lang, text).
 
     Null texts count as empty and fail the plain rules.  Documents without a language form a
-    group of their own.  Repeated rows each count and get equal verdicts."""
-    scores = saved(measured(docs, train(docs.select(half(other=False), "text"))), "quality")
+    group of their own.  Repeated rows each count and get equal verdicts.  A language without
+    exemplary documents is judged by the plain rules alone."""
+    scores = saved(measured(docs, train(docs.select(half(other=False), "text"), exemplary_text)), "quality")
     allowed = bands(scores).withColumnRenamed("lang", "band_lang")
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+    failed = ~plain(F.col("n_words"), F.col("n_repeat_words"))
     chance = NOISE / F.sqrt(F.greatest("n_bytes", F.lit(1)))
     usual = F.col("surprise").between(F.col("low") - chance, F.col("high") + chance)
     return scores.join(allowed, F.col("lang") == F.col("band_lang"), "left").select(

@@ -70,6 +70,18 @@ def test_verdicts(docs):
     assert left.columns == docs.columns and left.count() == 161
 
 
+def test_common_symbol_noise_is_rejected(spark):
+    r = random.Random(8)
+    words = ["".join(r.choices("aeioulnrst", k=r.randint(2, 9))) for _ in range(300)]
+    good = [(i, "xx", " ".join(r.choices(words, k=r.randint(40, 200)))) for i in range(200)]
+    # Made-up noise: the same words with symbols after each, in every ninth document.
+    noise = [(300 + i, "xx", "".join(w + r.choice(marks) for w in r.choices(words, k=r.randint(40, 200))))
+             for i in range(25) for marks in [[" | "] if i % 2 else ["%%% ", "$$$ ", "*** ", "&&& "]]]
+    docs = spark.createDataFrame(good + noise, "doc_id long, lang string, text string")
+    kept = {x.doc_id for x in quality_verdicts(docs).filter("kept").collect()}
+    assert kept == set(range(200))
+
+
 def test_classifier_on_held_out_texts(spark, docs):
     trusted = spark.createDataFrame([(i, 1) for i in range(130)], "doc_id long, quality int")
     rows = {r.doc_id: r.good for r in classify_quality(docs, trusted).collect()}
