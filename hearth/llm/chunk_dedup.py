@@ -18,8 +18,9 @@ from hearth.llm.corpus import documents, saved
 from hearth.llm.spans import cut_out, text_hash
 
 # A cut is possible after one byte in CUT_EVERY, at least MIN_CHUNK bytes after the last.
-CUT_EVERY = 32
-MIN_CHUNK = 20
+# Chunks at the ends of a passage never match, so they must be short beside MIN_PASSAGE.
+CUT_EVERY = 16
+MIN_CHUNK = 12
 # Bytes of copied chunks in a row that make up a passage.
 MIN_PASSAGE = 150
 GEAR = np.random.RandomState(7).randint(0, 2**32, 256, np.uint64).astype(np.uint32)

@@ -86,3 +86,13 @@ def test_later_copies_of_passages_go(spark):
     assert found[40].kept == b"" and found[41].n_bytes == found[42].n_bytes == 0
     assert {found[2].n_removed > 0, found[None].n_removed > 0} == {True, False}
     assert without_repeated_chunks(docs.limit(0)).count() == 0 == without_repeated_text(docs.limit(0)).count()
+
+
+def test_passages_of_fifty_words_are_found(spark):
+    r = random.Random(6)
+    words = ["".join(r.choices("abcdefghij", k=r.randint(2, 8))) for _ in range(4000)]
+    passages = [" ".join(r.choices(words, k=50))[:305] for _ in range(500)]
+    rows = [(i, " ".join([*r.choices(words, k=30), passages[i % 500], *r.choices(words, k=30)])) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {x.doc_id for x in without_repeated_chunks(docs).filter("n_removed > 0").collect()}
+    assert not found & set(range(500)) and len(found) >= 490
