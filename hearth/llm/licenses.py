@@ -1,9 +1,12 @@
 """Licence recognition: known sentences first, then rules over their sequence.
 
 A document's sentences are normalised (lower case, letters and digits only) and looked up in a
-table of known licence sentences.  What remains is the sequence of sentence names, against which
-the rules are tried in order: each names a licence and the sentences that state it, one after
-the other.  A rule uses up the sentences it matches, so the longer rules come first.
+table of known licence sentences.  Headings and copyright lines often lack a full stop and run into
+the next sentence, so any whole lines that make up a known sentence count.
+
+What remains is the sequence of sentence names, against which the rules are tried in order: each
+names a licence and the sentences that state it, one after the other.  A rule uses up the
+sentences it matches, so the longer rules come first.
 
 Everything is a column expression on the document's own row: nothing is shuffled.
 """
@@ -50,7 +53,7 @@ RULES = [
 ]
 # Every known sentence has one of these words; other texts need no closer look.
 TELLTALE = "(?i)licen[sc]e|permission|permitted|redistribut|compliance"
-# Sentences end at these marks before white space; a bare line break may end one as well.
+# Sentences end at these marks before white space; any line break may begin or end one as well.
 SENTENCE_END = r"(?<=[.:;!?])\s+"
 
 
@@ -58,6 +61,11 @@ def normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
 
 
+def normalised_lines(text: Column) -> Column:
+    """``text`` normalised line by line."""
+    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(text), "[^a-z0-9\n]+", " "), " ?\n ?", "\n"))
+
+
 def license_scan(docs: DataFrame) -> DataFrame:
     """(doc_id, licenses, sentences, unmatched) for each document with a known licence sentence.
 
@@ -68,12 +76,15 @@ def license_scan(docs: DataFrame) -> DataFrame:
     table = {r[1]: r[0] for r in known.select("name", normalised(F.col("sentence"))).collect()}  # the table above
     names = F.create_map(*[F.lit(x) for pair in table.items() for x in pair])
 
-    def name(sentence: Column) -> Column:
-        last_line = F.substring_index(sentence, "\n", -1)
-        return F.coalesce(F.try_element_at(names, normalised(sentence)), F.try_element_at(names, normalised(last_line)))
+    # The longest first: some known sentences begin with another.
+    lines = "|".join(s.replace(" ", "[ \n]+") for s in sorted(table, key=len, reverse=True))
+
+    def known_in(sentence: Column) -> Column:
+        return F.regexp_extract_all(normalised_lines(sentence), F.lit(f"(?m)^(?:{lines})$"), F.lit(0))
 
     telling = F.filter(F.split("text", SENTENCE_END), lambda s: s.rlike(TELLTALE))
-    found = docs.filter(F.col("text").rlike(TELLTALE)).select("doc_id", F.filter(F.transform(telling, name), F.isnotnull).alias("sentences"))
+    stated = F.transform(F.flatten(F.transform(telling, known_in)), lambda s: F.element_at(names, normalised(s)))
+    found = docs.filter(F.col("text").rlike(TELLTALE)).select("doc_id", stated.alias("sentences"))
     # "<a><b><c>" holds the sequence; what a rule has used becomes a gap.
     left = F.concat(F.lit("<"), F.array_join("sentences", "><"), F.lit(">"))
     found = found.filter(F.size("sentences") > 0).withColumn("left", left)

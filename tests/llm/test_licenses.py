@@ -1,3 +1,5 @@
+import textwrap
+
 from hearth.llm.licenses import RULES, SENTENCES, license_scan
 
 
@@ -15,3 +17,28 @@ def test_rules_over_sentence_sequences(spark):
     assert found[50].licenses == ["MIT", "CC-BY-NC-4.0"] and found[55].licenses == ["GPL-3.0-only"]
     assert (found[51].licenses, found[51].unmatched) == ([], ["bsd-source"])
     assert license_scan(docs.limit(0)).count() == 0
+
+
+def test_wrapped_texts_under_headings(spark):
+    first = {n: s[0] for n, s in SENTENCES.items()}
+
+    def wrapped(*parts):
+        return "\n\n".join(textwrap.fill(p, 76) for p in parts)
+
+    mit = wrapped("MIT License", "Copyright (c) 2024 A. Name", first["mit-grant"], first["mit-notice"], "THE SOFTWARE IS PROVIDED \"AS IS\"")
+    bsd = wrapped("BSD 3-Clause License", "Copyright (c) 2024, A. Name", first["bsd-grant"], "1. " + first["bsd-source"],
+                  "2. " + first["bsd-binary"], "3. " + first["bsd-endorse"], "THIS SOFTWARE IS PROVIDED")
+    rows = {
+        "mit": (mit, ["MIT"]),
+        "comment": ("/*\n" + "\n".join(f" * {x}".rstrip() for x in mit.split("\n")) + "\n */\nint x;", ["MIT"]),
+        "windows": (mit.replace("\n", "\r\n"), ["MIT"]),
+        "no blank lines": (mit.replace("\n\n", "\n"), ["MIT"]),
+        "bsd": (bsd, ["BSD-3-Clause"]),
+        "line amid others": ("Notes\nReleased under the MIT License\nand more text below", ["MIT"]),
+        "wrapped amid others": ("Notes\nThis work is licensed under the GNU General\nPublic License, version 3\nSee below", ["GPL-3.0-only"]),
+    }
+    docs = spark.createDataFrame([(k, t) for k, (t, _) in rows.items()], "doc_id string, text string")
+    found = {r.doc_id: (r.licenses, r.unmatched) for r in license_scan(docs).collect()}
+    assert found == {k: (want, []) for k, (_, want) in rows.items()}
+    inside = spark.createDataFrame([(1, "This is not released under the MIT License\nat all")], "doc_id long, text string")
+    assert license_scan(inside).count() == 0
