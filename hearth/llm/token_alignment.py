@@ -14,11 +14,13 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from collections import Counter
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.dataset as pads
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -30,8 +32,8 @@ from hearth.session import scratch_dir
 
 # Pieces of text whose alignment a Python worker remembers.
 REMEMBERED = 300_000
-# Pairs handled at once, and pairs in a shard of the count table.
-BLOCK, SHARD = 2_000_000, 2_000_000
+# Characters or pairs handled at once, and pairs in a shard of the count table.
+BLOCK, SHARD = 1_000_000, 2_000_000
 # Words can be encoded on their own where every space starts one; elsewhere, only a space after
 # other than white space and before a word is a border for both tokenizers.
 UNSAFE_SPACE = re.compile(r"\s | \Z")
@@ -50,6 +52,10 @@ def default_tokenizers() -> tuple[str, str]:
     return tuple(os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
 
 
+def counted(ids: list[int]) -> list[tuple[int, int]]:
+    return [(ids[0], 1)] if len(ids) == 1 else list(Counter(ids).items())
+
+
 class Aligner:
     """Encodes and aligns texts piece by piece, and remembers the pieces.
 
@@ -84,7 +90,7 @@ class Aligner:
         own, other = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
         if b"".join(own) != data or b"".join(other) != data:
             return CHANGED
-        groups, pairs, n_links, i, j = [], Counter(), 0, 0, 0
+        groups, pairs, n_links, i, j = [], {}, 0, 0, 0
         while i < len(a):
             k, m, x, y = i + 1, j + 1, len(own[i]), len(other[j])
             while x != y:
@@ -95,18 +101,20 @@ class Aligner:
                     y += len(other[m])
                     m += 1
             if k - i == m - j == 1:
-                pairs[a[i] << PAIR_BITS | b[j]] += 1
+                pair = a[i] << PAIR_BITS | b[j]
+                pairs[pair] = pairs.get(pair, 0) + 1
                 groups.append(f"{a[i]}|{b[j]}")
             else:
-                counts = Counter(b[j:m]).items()
-                for first, n in Counter(a[i:k]).items():
-                    for second, times in counts:
-                        pairs[first << PAIR_BITS | second] += n * times
+                seconds = counted(b[j:m])
+                for first, n in counted(a[i:k]):
+                    for second, times in seconds:
+                        pair = first << PAIR_BITS | second
+                        pairs[pair] = pairs.get(pair, 0) + n * times
                 groups.append(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
             n_links += (k - i) * (m - j)
             i, j = k, m
         return (len(a), len(b), len(groups), n_links, ";".join(groups),
-                np.fromiter(pairs.keys(), np.int64, len(pairs)).tobytes(), np.fromiter(pairs.values(), np.int32, len(pairs)).tobytes())
+                array("q", pairs).tobytes(), array("i", pairs.values()).tobytes())
 
     def __call__(self, texts: list[str | None]) -> list[tuple]:
         """(n_a, n_b, n_groups, n_links, groups, pairs, links) of each text.
@@ -151,7 +159,7 @@ def aligned(texts: DataFrame, tokenizers: tuple[str, str] | None = None) -> Data
     def align(batches):
         own = aligner(*files)
         for batch in batches:
-            for part in _parts(batch, batch.column("text").to_pylist(), lambda text: len(text) // 8 + 1):
+            for part in _parts(batch, pc.utf8_length(batch.column("text")).to_pylist()):
                 columns = list(zip(*own(part.column("text").to_pylist()))) or [()] * 7
                 yield pa.record_batch([part.column("text_hash"), part.column("copies"), *(pa.array(c, "int64") for c in columns[:4]),
                                        pa.array(columns[4], "string"), pa.array(columns[5], pa.list_(pa.int64())),
@@ -165,15 +173,15 @@ def text_hash() -> Column:
     return F.unhex(F.sha2("text", 256)).alias("text_hash")
 
 
-def _parts(batch: pa.RecordBatch, values: list, size) -> list[pa.RecordBatch]:
-    """``batch`` in slices whose values have BLOCK pairs at most, or hold one value."""
+def _parts(batch: pa.RecordBatch, sizes: list[int]) -> list[pa.RecordBatch]:
+    """``batch`` in slices of BLOCK at most by the ``sizes`` of its rows, or of one larger row."""
     cuts, total = [0], 0
-    for row, value in enumerate(values):
-        total += size(value)
+    for row, size in enumerate(sizes):
+        total += size
         if total > BLOCK and row > cuts[-1]:
             cuts.append(row)
-            total = size(value)
-    return [batch.slice(a, b - a) for a, b in zip(cuts, [*cuts[1:], len(values)])]
+            total = size
+    return [batch.slice(a, b - a) for a, b in zip(cuts, [*cuts[1:], len(sizes)])]
 
 
 def pair_counts(texts: DataFrame) -> DataFrame:
@@ -201,7 +209,7 @@ def rated(texts: DataFrame, counts: DataFrame) -> DataFrame:
 
     def rate(batches):
         for batch in batches:
-            for part in _parts(batch, batch.column("pairs").value_lengths().to_pylist(), int):
+            for part in _parts(batch, batch.column("pairs").value_lengths().to_pylist()):
                 pairs, links = (part.column(c).flatten().to_numpy() for c in ("pairs", "links"))
                 found, usual = np.zeros(len(pairs), np.int64), np.zeros(len(pairs), bool)
                 for k in range(shards):
