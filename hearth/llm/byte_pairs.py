@@ -133,18 +133,27 @@ class BytePairs:
 
     def word_ids(self, text: str) -> bytes:
         """The ids of a piece of text, little-endian unsigned 32-bit integers."""
-        ids: list[int] = []
+        out = []
         for part in self.added_texts.split(text) if self.added_texts and self.added_texts.search(text) else [text]:
             if part in self.added:
-                ids.append(self.added[part])
+                out.append(struct.pack("<I", self.added[part]))
             elif part:
                 if max(part) < SETTLED:
-                    words = [w.encode() for w in WORDS.findall(part)]
+                    words = WORDS.findall(part)
                 else:
-                    words = [bytes(self.alphabet[c] for c in w) for w, _ in self.splitter.pre_tokenize_str(part)]
+                    words = [bytes(self.alphabet[c] for c in w).decode() for w, _ in self.splitter.pre_tokenize_str(part)]
                 for word in words:
-                    ids += [self.ids[r] for r in self.ranks(word)]
-        return struct.pack(f"<{len(ids)}I", *ids)
+                    ids = self.words.get(word)
+                    if ids is None:
+                        ids = [self.ids[r] for r in self.ranks(word.encode())]
+                        ids = self.remembered(word, struct.pack(f"<{len(ids)}I", *ids))
+                    out.append(ids)
+        return b"".join(out)
+
+    def remembered(self, text: str, ids: bytes) -> bytes:
+        if len(self.words) < REMEMBERED_WORDS and len(text) < 100:
+            self.words[text] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, looked up for each stretch between spaces that was met before."""
@@ -157,9 +166,7 @@ class BytePairs:
         for piece in pieces:
             ids = known.get(piece)
             if ids is None:
-                ids = self.word_ids(piece)
-                if len(known) < REMEMBERED_WORDS and len(piece) < 100:
-                    known[piece] = ids
+                ids = self.remembered(piece, self.word_ids(piece))
             out.append(ids)
         return b"".join(out)
 
