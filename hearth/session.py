@@ -54,19 +54,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting points at shared storage and is always used as given.
-    Only when it is unset (a local test session) is a fresh private folder created
-    and registered.
+    Only when it is unset (a local session) is a fresh private folder made, once; the
+    Spark context remembers it, as the setting itself can't be changed in a running session.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured
-    if not spark.sparkContext.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
-    local = tempfile.mkdtemp(prefix="hearth-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    if not (known := spark.sparkContext.getCheckpointDir()):
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hearth-ckpt-"))
+        known = spark.sparkContext.getCheckpointDir()
+    return known
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:

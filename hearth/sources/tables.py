@@ -47,6 +47,7 @@ SCHEMAS = {
     + ", override INT, exit_flag INT, v1u INT, v2m INT, v3g INT, v4e INT, "
     "wt_time TIMESTAMP, wt_sta STRING, wt_out DOUBLE, wt_app DOUBLE, wt_clouds DOUBLE, "
     "wt_solarrad DOUBLE, wt_cond INT, wt_wind DOUBLE, wt_rh DOUBLE, mode STRING, day DATE",
+    "day_file_lines": "site_id BIGINT, file_day DATE, line_no BIGINT, line STRING",
     "setpoint_schedule": "mode STRING, day_type STRING, zone STRING, slot_time STRING, "
     "ta_tg DOUBLE, tf_tg DOUBLE",
 }
@@ -95,9 +96,9 @@ def heating_log(spark: SparkSession, folder: str) -> DataFrame:
     return with_nan_as_null(read_table(spark, folder, "heating_log"), LOG_DOUBLES)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str, form: str = "parquet") -> bool:
     try:
-        spark.read.parquet(path)
+        spark.read.format(form).load(path)
         return True
     except AnalysisException as error:
         if not no_table(error):

@@ -17,7 +17,7 @@ Each micro-batch computes the log rows of its own ticks with the batch plan
 
 Snapshots are versioned by batch id and a batch always starts from the snapshot of an
 earlier batch, so a batch replayed after a failure recomputes the same rows and the
-log, which only appends new (site_id, ts) keys, gains nothing twice.
+log, which only appends new (site_id, ts) keys, gains nothing twice.  The last few are kept.
 """
 
 from __future__ import annotations
@@ -29,9 +29,9 @@ from pyspark.sql.streaming import StreamingQuery
 from hearth.operators.register import COMMAND_ORDER, EVENT_ORDER, REGISTER
 from hearth.operators.ticks import tick_intervals
 from hearth.plans.control import control_log_frame
-from hearth.sources.tables import CHANNELS, OUTPUTS, nan_to_null
+from hearth.sources.tables import CHANNELS, OUTPUTS, append_missing, nan_to_null, table_exists
 from hearth.sources.weather import OBS_COLUMNS, weather_observations
-from hearth.streaming.pipelines import _foreach, _table_exists, append_missing
+from hearth.streaming.pipelines import _foreach
 
 # One schema for every controller input; ``kind`` says which columns a row fills.
 EVENT_SCHEMA = (
@@ -41,6 +41,8 @@ EVENT_SCHEMA = (
     "polled_at TIMESTAMP, attempt INT, body STRING, event_kind STRING, "
     "override INT, exit_flag INT, v1u INT, v2m INT, v3g INT, v4e INT"
 )
+# Snapshots of the sites' state that are kept.
+SNAPSHOTS = 3
 EVENT_KINDS = ["tick", "reading", "request", "weather", "valve"]
 _FIELD = "STRUCT<t: TIMESTAMP, o: INT, v: INT>"
 
@@ -68,13 +70,14 @@ def tag_inputs(ticks: DataFrame, readings: DataFrame, requests: DataFrame, paylo
 
 
 def _state_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not _table_exists(spark, path):
+    """The newest snapshot from before ``batch_id``; a replayed batch starts from the same one."""
+    if not table_exists(spark, path):
         return None
     prior = spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
     last = prior.agg(F.max("batch_id")).first()[0]
     if last is None:
         return None
-    return spark.read.parquet(path).filter(F.col("batch_id") == last).drop("batch_id")
+    return spark.read.parquet(path).filter(F.col("batch_id") == last).drop("batch_id", "slot")
 
 
 def _field(order: int, field: str, value: Column | None = None) -> Column:
@@ -121,9 +124,9 @@ def start_control(stream: DataFrame, schedule: DataFrame, sites: DataFrame, stat
         events = batch.filter(kind == "valve").select(
             "site_id", "ts", F.col("event_kind").alias("kind"), *REGISTER).dropDuplicates()
 
-        append_missing(reads.withColumn("day", F.to_date("ts")), readings_path,
-                       ["site_id", "ts", "received_at"], ["day"])
-        append_missing(requests, requests_path, ["site_id", "seq"])
+        held_reads = append_missing(reads.withColumn("day", F.to_date("ts")), readings_path,
+                                    ["site_id", "ts", "received_at"], by_day=True)
+        held_requests = append_missing(requests, requests_path, ["site_id", "seq"])
         state = _state_before(spark, state_path, batch_id)
         obs_b = weather_observations(payloads, sites)
 
@@ -134,7 +137,7 @@ def start_control(stream: DataFrame, schedule: DataFrame, sites: DataFrame, stat
             all_ticks = ticks if prev is None else ticks.unionByName(prev)
             iv = tick_intervals(all_ticks).join(ticks, ["site_id", "ts"], "left_semi")
             lo = iv.agg(F.min("interval_start")).first()[0]
-            rd = spark.read.parquet(readings_path).filter(
+            rd = held_reads.filter(
                 (F.col("day") >= F.lit(lo.date())) & (F.col("ts") >= F.lit(lo)))
             rd = rd.select("site_id", "ts", "received_at", *[nan_to_null(c).alias(c) for c in CHANNELS])
             obs = obs_b
@@ -143,9 +146,9 @@ def start_control(stream: DataFrame, schedule: DataFrame, sites: DataFrame, stat
                 obs = obs.unionByName(state.filter(F.col("obs").isNotNull()).select(
                     "site_id", *[F.col(f"obs.{c}").alias(c) for c in ["polled_at", "attempt", *OBS_COLUMNS]]))
                 ev = ev.unionByName(_events_from_state(state))
-            log = control_log_frame(ticks, rd, spark.read.parquet(requests_path), schedule, ev, None, None,
+            log = control_log_frame(ticks, rd, held_requests, schedule, ev, None, None,
                                     observations=obs, intervals=iv, counted_by_arrival=True).persist()
-            append_missing(log, log_path, ["site_id", "ts"], ["day"])
+            append_missing(log, log_path, ["site_id", "ts"], by_day=True)
 
         updates = [events.select(*_state_row(F.col("site_id"),
                                              fields={f: _field(EVENT_ORDER, f) for f in REGISTER}))]
@@ -164,8 +167,9 @@ def start_control(stream: DataFrame, schedule: DataFrame, sites: DataFrame, stat
         snapshot = rows.groupBy("site_id").agg(
             F.max("last_tick").alias("last_tick"), F.max("obs").alias("obs"),
             *[F.max(f"s_{f}").alias(f"s_{f}") for f in REGISTER])
-        (snapshot.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(state_path))
+        # Slots are used in turn, so that the last few snapshots stay and no more.
+        (snapshot.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "slot": F.lit(batch_id % SNAPSHOTS)})
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slot").parquet(state_path))
         if log is not None:
             log.unpersist()
 
