@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearth.operators import runs
 from hearth.session import scratch_dir
 from hearth.sources import readings as rd
 from hearth.sources import weather as wx
@@ -20,6 +21,11 @@ def ingest_readings(spark: SparkSession, folder: str, table: str | None = None,
     return rd.append_new_readings(good, table or scratch_dir(spark, "readings"))
 
 
+def probe_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """The stretches during which a site's probe gave no value."""
+    return runs.probe_outages(written(rd.earliest_copies(read_table(spark, folder, "sensor_readings")), "readings"))
+
+
 def assemble_readings(spark: SparkSession, folder: str) -> DataFrame:
     return rd.assemble_readings(read_table(spark, folder, "device_samples"), read_table(spark, folder, "sensor_devices"))
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.operators import reports as rep
+from hearth.operators import runs
 from hearth.sources import log_archive as arch
-from hearth.sources.tables import heating_log, read_table
+from hearth.sources.tables import heating_log, read_table, written
 
 # Date range read by the range-scan job when none is given: four weeks inside the span.
 DEFAULT_RANGE = (dt.date(2024, 12, 9), dt.date(2025, 1, 6))
@@ -63,6 +64,12 @@ def daily_valve_duty(spark: SparkSession, folder: str) -> DataFrame:
     return rep.daily_valve_duty(heating_log(spark, folder))
 
 
+def heating_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    """When each zone heated, for how long, and what it did to the air."""
+    rows = heating_log(spark, folder).select("site_id", "ts", "ta_out", *[c for _, v, a in runs.ZONES for c in (v, a)])
+    return runs.heating_cycles(written(rows.dropDuplicates(["site_id", "ts"]), "log-rows"))
+
+
 def log_day_summary(spark: SparkSession, folder: str) -> DataFrame:
     return rep.log_day_summary(read_table(spark, folder, "heating_log"))
 

@@ -83,3 +83,27 @@ SELECT site_id, ch.channel, ts,
                        WHEN 'TF_M' THEN tf_m_mode WHEN 'TA_G' THEN ta_g_mode ELSE tf_g_mode END
             AS targetHeatingCoolingState
 FROM last CROSS JOIN (VALUES ('TA_U'), ('TF_U'), ('TA_M'), ('TF_M'), ('TA_G'), ('TF_G')) ch(channel)"""
+
+# Runs of rows in which a column ``x`` is true, numbered by the rows at which one begins.
+HEATING_CYCLES_SQL = f"""WITH {LOG_DISTINCT},
+z AS (SELECT site_id, ts, ta_out, zone, coalesce(v = 1, false) AS x, air FROM ld,
+      LATERAL (VALUES ('Upstair', v1u, ta_u), ('Main', v2m, ta_m), ('Garage', v3g, ta_g)) t(zone, v, air)),
+n AS (SELECT *, coalesce(epoch_us(ts) - epoch_us(lag(ts) OVER w) <= 240000000, false) AS joined,
+             coalesce(lag(x) OVER w, false) AS before FROM z WINDOW w AS (PARTITION BY site_id, zone ORDER BY ts)),
+r AS (SELECT *, sum((x AND NOT (joined AND before))::INT) OVER (PARTITION BY site_id, zone ORDER BY ts) AS run
+      FROM n WHERE x OR (joined AND before))
+SELECT site_id, zone, min(ts) AS start_ts, max(ts) AS end_ts, bool_or(NOT x) AS closed,
+       (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS duration_s, arg_min_null(air, ts) AS air_start,
+       arg_max_null(air, ts) AS air_end, avg(ta_out) FILTER (WHERE x) AS out_mean
+FROM r GROUP BY site_id, zone, run"""
+
+_PROBES = ["ta_u", "tf_u", "ta_m", "tf_m", "ta_g", "tf_g", "tw_in", "tw_out", "ta_out"]
+PROBE_OUTAGES_SQL = f"""WITH c AS (SELECT site_id, ts::TIMESTAMP AS ts, {", ".join(_PROBES)} FROM sensor_readings
+      QUALIFY row_number() OVER (PARTITION BY site_id, ts ORDER BY received_at, {", ".join(f"{p} NULLS FIRST" for p in _PROBES)}) = 1),
+z AS (SELECT site_id, ts, channel, CASE WHEN isnan(v) THEN NULL ELSE v END AS v FROM c,
+      LATERAL (VALUES {", ".join(f"('{p.upper()}', {p})" for p in _PROBES)}) t(channel, v)),
+n AS (SELECT *, coalesce(lag(v IS NULL) OVER w, false) AS before, lag(v) OVER w AS prior, lead(ts) OVER w AS next_ts
+      FROM z WINDOW w AS (PARTITION BY site_id, channel ORDER BY ts)),
+r AS (SELECT *, sum((NOT before)::INT) OVER (PARTITION BY site_id, channel ORDER BY ts) AS run FROM n WHERE v IS NULL)
+SELECT site_id, channel, min(ts) AS start_ts, arg_max_null(next_ts, ts) AS end_ts, count(*) AS n_missed, arg_min_null(prior, ts) AS last_value
+FROM r GROUP BY site_id, channel, run"""
