@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from hearth.operators.asof import DEFAULT_BUCKET_SECONDS, AsofSide, asof_lookup
 from hearth.operators.decisions import decide
 from hearth.operators.modes import DEFAULT_MODE, accepted_requests
-from hearth.operators.register import attach_outputs, flag_sides, resolve_flags
+from hearth.operators.register import attach_outputs, flag_sides, is_automatic, resolve_flags
 from hearth.operators.setpoints import attach_setpoints
-from hearth.operators.ticks import CONTROL_PERIOD_S, grid_ticks, tick_average
+from hearth.operators.ticks import CONTROL_PERIOD_S, grid_ticks, tick_average, tick_intervals
 from hearth.session import checkpoint_dir, scratch_dir
 from hearth.sources.tables import LOG_COLUMNS, OUTPUTS, day_files, read_table, readings, table_exists, written
 from hearth.sources.weather import OBS_COLUMNS, weather_observations
@@ -168,12 +168,37 @@ def control_log_grid(spark: SparkSession, folder: str, bucket_seconds: int = DEF
                                   t.sites, bucket_seconds)
 
 
-def backfill_range(log: DataFrame, start_day: dt.date | str, end_day: dt.date | str) -> DataFrame:
-    """Rows of a full-history control log whose day lies in [start_day, end_day).
+def automatic_ticks(ticks: DataFrame, valve_events: DataFrame) -> DataFrame:
+    """The distinct ticks at which the controller itself commands the valves, with the flags in force."""
+    looked = asof_lookup(ticks.select("site_id", "ts").dropDuplicates(), flag_sides(valve_events), ["site_id"], "ts")
+    return resolve_flags(looked).filter(is_automatic(F.col("override"), F.col("exit_flag")))
 
-    The log must be computed over the whole input so that the first interval, the mode,
-    the weather and the register carry over from before ``start_day``."""
-    return log.filter((F.col("day") >= F.lit(start_day).cast("date")) & (F.col("day") < F.lit(end_day).cast("date")))
+
+def readings_of(inputs: FleetInputs, ticks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The intervals that some of the ticks close, and the readings of the site days they touch."""
+    intervals = written(tick_intervals(inputs.ticks).join(ticks, ["site_id", "ts"], "left_semi"), "intervals")
+    first, last = intervals.agg(F.min("interval_start"), F.max("ts")).first()
+    days = F.explode(F.sequence(F.to_date("interval_start"), F.to_date("ts"))).alias("_day")
+    read = inputs.readings.filter((F.col("ts") >= F.lit(first)) & (F.col("ts") < F.lit(last))).withColumn("_day", F.to_date("ts"))
+    return intervals, read.join(intervals.select("site_id", days).distinct(), ["site_id", "_day"], "left_semi").drop("_day")
+
+
+def backfilled_log(inputs: FleetInputs, start_day: dt.date | str, end_day: dt.date | str) -> DataFrame:
+    """The control log of the days in [start_day, end_day), as the whole computation gives it.
+
+    A site's log resumes from its state before the range.  Modes, weather and register events are
+    looked up from their own tables; of earlier automatic commands only the last one still
+    matters, so that tick is computed along.  Readings are read for the computed ticks alone."""
+    start, end = (F.lit(str(day)).cast("timestamp") for day in (start_day, end_day))
+    ticks = inputs.ticks.select("site_id", "ts")
+    wanted = ticks.filter((F.col("ts") >= start) & (F.col("ts") < end))
+    earlier = ticks.filter(F.col("ts") < start).join(wanted, "site_id", "left_semi")
+    resumed = automatic_ticks(earlier, inputs.valve_events).groupBy("site_id").agg(F.max("ts").alias("ts"))
+    computed = written(wanted.unionByName(resumed), "ticks")
+    intervals, read = readings_of(inputs, computed)
+    log = control_log_frame(computed, read, inputs.mode_requests, inputs.schedule, inputs.valve_events,
+                            inputs.payloads.filter(F.col("polled_at") < end), inputs.sites, intervals=intervals, materialize=True)
+    return log.filter(F.col("ts") >= start)
 
 
 def write_daily_log(log: DataFrame, path: str) -> None:
@@ -200,16 +225,15 @@ def logged(log: DataFrame, table: str | None = None) -> DataFrame:
     return log.sparkSession.read.schema(log.schema).parquet(table)
 
 
-def valve_snapshot(log: DataFrame) -> DataFrame:
-    """Current command per site: the latest logged row not under override."""
-    last = log.filter(F.col("override") == 0).groupBy("site_id").agg(
-        F.max_by(F.struct("ts", "override", "exit_flag", *OUTPUTS), "ts").alias("_s")
-    )
-    return last.select("site_id", "_s.ts", "_s.override", "_s.exit_flag", *[f"_s.{o}" for o in OUTPUTS])
-
+def valve_snapshot(inputs: FleetInputs) -> DataFrame:
+    """Current command per site: that of its last tick in the log that is not under override.
 
-def write_valve_snapshot(log: DataFrame, path: str) -> None:
-    valve_snapshot(log).write.mode("overwrite").parquet(path)
+    Only that tick is computed, from the readings of its own interval."""
+    last = automatic_ticks(inputs.ticks, inputs.valve_events).groupBy("site_id").agg(F.max("ts").alias("ts"))
+    last = written(last, "last-ticks")
+    intervals, read = readings_of(inputs, last)
+    decided = decide(tick_context(last, read, inputs.mode_requests, inputs.schedule, inputs.valve_events, intervals=intervals))
+    return decided.select("site_id", "ts", "override", "exit_flag", *OUTPUTS)
 
 
 def weather_asof(ticks: DataFrame, payloads: DataFrame, sites: DataFrame,

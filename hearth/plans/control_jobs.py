@@ -21,7 +21,7 @@ from hearth.operators.setpoints import setpoint_asof as setpoint_lookup
 from hearth.plans import control as plan
 from hearth.session import scratch_dir
 from hearth.sources import weather as weather_src
-from hearth.sources.tables import CHANNELS, OUTPUTS, append_missing, written
+from hearth.sources.tables import CHANNELS, OUTPUTS, append_missing, replace_days, written
 
 # Backfill window used when a job is run without explicit days: the second week of
 # the table span (Monday to Monday).
@@ -98,13 +98,20 @@ def control_log_grid(spark: SparkSession, folder: str, table: str | None = None)
 
 def backfill_control_log(spark: SparkSession, folder: str, start_day: dt.date = DEFAULT_BACKFILL[0],
                          end_day: dt.date = DEFAULT_BACKFILL[1], table: str | None = None) -> DataFrame:
-    """Control-log rows of [start_day, end_day), computed with full history so state carries over."""
-    log = plan.backfill_range(plan.control_log(spark, folder), start_day, end_day)
-    return plan.backfill_range(plan.logged(log, table), start_day, end_day)
-
-
-def valve_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return written(plan.valve_snapshot(plan.control_log(spark, folder)), "valve-snapshot")
+    """Compute the log of the days in [start_day, end_day) anew and put it in place of what the
+    log table at ``table`` holds for them; other days stay.  Returns the new rows."""
+    table = table or scratch_dir(spark, "control-log")
+    log = plan.backfilled_log(plan.FleetInputs(spark, folder), start_day, end_day)
+    held = replace_days(written(log, "backfill"), table, start_day, end_day)
+    return held.filter(F.col("day").between(F.lit(str(start_day)).cast("date"), F.date_sub(F.lit(str(end_day)).cast("date"), 1)))
+
+
+def valve_snapshot(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """The current valve command of every site, in place of what the table at ``table`` held."""
+    commands = plan.valve_snapshot(plan.FleetInputs(spark, folder))
+    table = table or scratch_dir(spark, "valve-snapshot")
+    commands.write.mode("overwrite").parquet(table)
+    return spark.read.schema(commands.schema).parquet(table)
 
 
 def grid_ticks(spark: SparkSession, folder: str) -> DataFrame:

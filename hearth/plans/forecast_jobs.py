@@ -17,35 +17,46 @@ from hearth.session import scratch_dir
 from hearth.sources.tables import heating_log, written
 
 
-def _blocks(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
-    return blk.log_blocks(heating_log(spark, folder), start, end)
-
-
-def stored_blocks(spark: SparkSession, folder: str) -> DataFrame:
+def stored_blocks(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """The blocks, checkpointed: matching them to one another reads them three times."""
-    return materialized(_blocks(spark, folder), True)
+    return materialized(blk.log_blocks(heating_log(spark, folder), start, end), True)
+
+
+def save_blocks(log: DataFrame, out_dir: str, start=None, end=None) -> dict[str, str]:
+    """Write the blocks of the log's days in [start, end) under ``out_dir``, and beside them that
+    range, on which they depend; returns the paths of both tables."""
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("blocks", "block_range")}
+    days = blk.select_log_range(log, start, end).agg(F.min("day").alias("first"), F.date_add(F.max("day"), 1).alias("last"))
+    given = [F.lit(None if day is None else str(day)).cast("date") for day in (start, end)]
+    days.select(F.coalesce(given[0], "first").alias("range_start"), F.coalesce(given[1], "last").alias("range_end")).write.mode(
+        "overwrite").parquet(paths["block_range"])
+    blk.log_blocks(log, start, end).write.mode("overwrite").parquet(paths["blocks"])
+    return paths
 
 
-def log_blocks(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten-record blocks of every site over the whole log."""
-    return _blocks(spark, folder)
+def log_blocks(spark: SparkSession, folder: str, start=None, end=None, out_dir: str | None = None) -> DataFrame:
+    """Ten-record blocks of every site over the log's days in [start, end), by default all, written
+    with these dates under ``out_dir``."""
+    paths = save_blocks(heating_log(spark, folder), out_dir or scratch_dir(spark, "log-blocks"), start, end)
+    return spark.read.parquet(paths["blocks"])
 
 
-def lag_features(spark: SparkSession, folder: str) -> DataFrame:
-    return blk.lag_features(stored_blocks(spark, folder))
+def lag_features(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    return blk.lag_features(stored_blocks(spark, folder, start, end))
 
 
-def lead_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return blk.lead_labels(stored_blocks(spark, folder))
+def lead_labels(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    return blk.lead_labels(stored_blocks(spark, folder, start, end))
 
 
-def training_set(spark: SparkSession, folder: str) -> DataFrame:
+def training_set(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Lag features and labels of every block that has both, written as a table."""
-    return written(blk.training_set(stored_blocks(spark, folder)), "training-set")
+    return written(blk.training_set(stored_blocks(spark, folder, start, end)), "training-set")
 
 
-def block_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return blk.block_quality_report(heating_log(spark, folder), stored_blocks(spark, folder))
+def block_quality_report(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    log = blk.select_log_range(heating_log(spark, folder), start, end)
+    return blk.block_quality_report(log, stored_blocks(spark, folder, start, end))
 
 
 def fit_forecast_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,19 +95,8 @@ def run_forecast_season(spark: SparkSession, log: DataFrame, out_dir: str, start
                         epochs: int = fc.MAX_EPOCHS) -> dict[str, str]:
     """Compute and save blocks (with their date range), training set, models with
     errors and predictions under ``out_dir``; returns the table paths."""
-    names = ("blocks", "block_range", "training_set", "models", "predictions")
-    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in names}
-    blocks = blk.log_blocks(log, start, end)
-    bounds = blk.select_log_range(log, start, end).agg(F.min("day").alias("range_start"),
-                                                       F.max("day").alias("range_last_day"))
-    rng = bounds.select(
-        F.coalesce(F.lit(None if start is None else str(start)).cast("date"), F.col("range_start")).alias("range_start"),
-        F.coalesce(F.lit(None if end is None else str(end)).cast("date"),
-                   F.date_add(F.col("range_last_day"), 1)).alias("range_end"),
-    )
-    # Blocks depend on the range start, so the range is saved beside them.
-    rng.write.mode("overwrite").parquet(paths["block_range"])
-    blocks.write.mode("overwrite").parquet(paths["blocks"])
+    paths = save_blocks(log, out_dir, start, end)
+    paths |= {name: f"{out_dir.rstrip('/')}/{name}" for name in ("training_set", "models", "predictions")}
     saved_blocks = spark.read.parquet(paths["blocks"])
     blk.training_set(saved_blocks).write.mode("overwrite").parquet(paths["training_set"])
     training = spark.read.parquet(paths["training_set"])

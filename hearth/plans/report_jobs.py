@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hearth.operators import reports as rep
 from hearth.operators import runs
+from hearth.session import scratch_dir
 from hearth.sources import log_archive as arch
 from hearth.sources.tables import heating_log, read_table, written
 
@@ -78,9 +79,9 @@ def scan_log_range(spark: SparkSession, folder: str, start=DEFAULT_RANGE[0], end
     return arch.scan_log_range(read_table(spark, folder, "heating_log"), start, end)
 
 
-def upsert_log_archive(spark: SparkSession, folder: str, cut_day=DEFAULT_CUT_DAY) -> DataFrame:
-    """Merge of a re-delivered batch (days from ``cut_day``) into the archive (days up to it)."""
-    log = read_table(spark, folder, "heating_log")
-    archive = log.filter(log.day <= str(cut_day))
-    batch = log.filter(log.day >= str(cut_day))
-    return arch.merge_logs(archive, batch)
+def upsert_log_archive(spark: SparkSession, folder: str, cut_day=DEFAULT_CUT_DAY, table: str | None = None) -> DataFrame:
+    """Merge a re-delivered batch (days from ``cut_day``) into the archive table at ``table``, to
+    which the days up to ``cut_day`` were delivered before.  Returns the archive."""
+    log, table = read_table(spark, folder, "heating_log"), table or scratch_dir(spark, "log-archive")
+    arch.upsert_archive(log.filter(log.day <= str(cut_day)), table)
+    return arch.upsert_archive(log.filter(log.day >= str(cut_day)), table)

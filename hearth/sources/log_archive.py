@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.sources.tables import LOG_COLUMNS, LOG_DOUBLES, MODE_CODES, with_nan_as_null
+from hearth.sources.tables import (
+    LOG_COLUMNS, LOG_DOUBLES, MODE_CODES, day_files, table_exists, with_nan_as_null, written,
+)
 
 # Header of each log column in legacy CSV day files (the unit is part of the name).
 CSV_HEADERS = {
@@ -62,21 +64,20 @@ def merge_logs(archive: DataFrame, batch: DataFrame) -> DataFrame:
     return kept.unionByName(b).select(*LOG_COLUMNS)
 
 
-def upsert_archive(spark: SparkSession, archive_path: str, batch: DataFrame, staging_path: str) -> DataFrame:
-    """Merge ``batch`` into the day-partitioned archive at ``archive_path``.
+def upsert_archive(batch: DataFrame, path: str) -> DataFrame:
+    """Merge ``batch`` into the day-partitioned archive at ``path``, and return the archive.
 
     Only the day partitions present in the batch are rewritten (dynamic partition
-    overwrite); merged rows are first written to ``staging_path`` so that the archive is
-    never read and overwritten by the same job.  Running it twice changes nothing.
-    """
-    archive = spark.read.parquet(archive_path)
-    touched = batch.select("day").distinct()
-    affected = archive.join(touched, "day", "left_semi")
-    merged = merge_logs(affected, batch)
-    merged.write.mode("overwrite").partitionBy("day").parquet(staging_path)
-    (spark.read.parquet(staging_path).select(*LOG_COLUMNS).repartition("day").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(archive_path))
-    return spark.read.parquet(archive_path)
+    overwrite); merged rows are first stored elsewhere, so that the archive is never read
+    and overwritten by the same job.  Running it twice changes nothing."""
+    spark = batch.sparkSession
+    batch = written(batch.select(*LOG_COLUMNS), "log-batch")
+    held = batch.limit(0)
+    if table_exists(spark, path):
+        held = spark.read.schema(batch.schema).parquet(path).join(batch.select("day").distinct(), "day", "left_semi")
+    merged = written(merge_logs(held.select(*LOG_COLUMNS), batch), "merged-log")
+    (day_files(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+    return spark.read.schema(batch.schema).parquet(path)
 
 
 def _with_csv_slots(lines: DataFrame) -> DataFrame:

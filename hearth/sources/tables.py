@@ -132,6 +132,23 @@ def append_missing(rows: DataFrame, path: str, keys: list[str], by_day: bool = F
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def replace_days(rows: DataFrame, path: str, start, end) -> DataFrame:
+    """Put ``rows`` in place of the days in [start, end) of the table at ``path``, partitioned by day.
+
+    Other days are not touched.  Days that ``rows`` no longer have are written empty, so a rerun
+    gives the same table.  ``rows`` must not be read from the table itself."""
+    spark = rows.sparkSession
+    inside = (F.col("day") >= F.lit(str(start)).cast("date")) & (F.col("day") < F.lit(str(end)).cast("date"))
+    rows, gone = rows.filter(inside), []
+    if table_exists(spark, path):
+        held = spark.read.schema(rows.schema).parquet(path).filter(inside).select("day").distinct()
+        gone = [r.day for r in held.join(rows.select("day").distinct(), "day", "left_anti").collect()]
+    for day in gone:
+        rows.drop("day").limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/day={day}")
+    (day_files(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def day_files(rows: DataFrame) -> DataFrame:
     """``rows`` dealt so that a day is written by several tasks, but not by all of them."""
     return rows.repartition("day", F.pmod(F.hash("site_id"), F.lit(TASKS_PER_DAY)))

@@ -6,9 +6,10 @@ import re
 
 import pytest
 
-from hearth.operators.blocks import training_set
+from hearth.operators.blocks import log_blocks, training_set
 from hearth.operators.forecast import fit_forecast_models
 from hearth.plans import control, control_jobs, forecast_jobs, ingest_jobs, report_jobs
+from hearth.sources.tables import heating_log
 
 
 def _plan(df) -> str:
@@ -27,7 +28,11 @@ def test_no_nested_loop_or_python(spark, data_dir, job):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-@pytest.mark.parametrize("job", [control.control_log, forecast_jobs.log_blocks])
+def _blocks(spark, folder):
+    return log_blocks(heating_log(spark, folder))
+
+
+@pytest.mark.parametrize("job", [control.control_log, _blocks])
 def test_whole_site_windows_run_only_over_summaries(spark, data_dir, job):
     """Fact rows are windowed by (site, time bucket) or (site, day); a window keyed by
     site alone only folds the small per-bucket (or per-day) summaries."""

@@ -106,14 +106,14 @@ def test_daily_log_rerun_and_backfill_replace_only_their_days(spark, tmp_path):
 
 
 def test_upsert_twice_changes_nothing(spark, tmp_path):
-    archive, staging = str(tmp_path / "archive"), str(tmp_path / "staging")
+    archive = str(tmp_path / "archive")
     old = _log_rows(spark, [dict(ts="2024-01-05 12:00:00", ta_u=1.0), dict(ts="2024-01-06 12:00:00", ta_u=2.0)])
     write_daily_log(old, archive)
     batch = _log_rows(spark, [dict(ts="2024-01-06 12:00:00", ta_u=3.0), dict(ts="2024-01-06 12:00:00", ta_u=3.0),
                               dict(ts="2024-01-07 12:00:00", ta_u=4.0)])
-    arch.upsert_archive(spark, archive, batch, staging)
+    arch.upsert_archive(batch, archive)
     once = sorted((r.ts, r.ta_u) for r in spark.read.parquet(archive).collect())
-    arch.upsert_archive(spark, archive, batch, staging + "2")
+    arch.upsert_archive(batch, archive)
     twice = sorted((r.ts, r.ta_u) for r in spark.read.parquet(archive).collect())
     assert once == twice == [(T("2024-01-05 12:00:00"), 1.0), (T("2024-01-06 12:00:00"), 3.0),
                              (T("2024-01-07 12:00:00"), 4.0)]
