@@ -67,8 +67,8 @@ def test_snapshot_replaces_the_old_one(spark, folder, whole_log, tmp_path):
     assert sorted(found.collect()) == sorted(last.collect()) and spark.read.parquet(path).count() == last.count()
 
 
-def test_second_delivery_leaves_other_days_alone(spark, folder, tmp_path):
-    path = str(tmp_path / "archive")
+def test_second_delivery_leaves_other_days_alone(spark, data_dir, tmp_path):
+    folder, path = f"{data_dir}/sf0.01", str(tmp_path / "archive")
     days = [r.day for r in spark.read.parquet(f"{folder}/heating_log.parquet").select("day").distinct().orderBy("day").collect()]
     cut = days[len(days) // 2]
     merged = report_jobs.upsert_log_archive(spark, folder, cut, path)
