@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.llm.corpus import documents, saved
+from hearth.llm.lookup import lookup_table
 from hearth.llm.spans import cut_out, text_hash
 
 # A cut is possible after one byte in CUT_EVERY, at least MIN_CHUNK bytes after the last.
@@ -46,28 +47,52 @@ def chunk_ends(data: bytes) -> list[int]:
 
 
 def chunks(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, start, end, d1, d2): the chunks of all texts, d1 and d2 their digest."""
-    schema = "doc_id long, text_hash long, start int, end int, d1 long, d2 long"
+    """(doc_id, text_hash, ends, digests, checks): one row for each text, with its chunks.
+
+    ``digests`` holds 64 bits of each chunk's digest, ``checks`` another 32."""
+    schema = "doc_id long, text_hash long, ends array<int>, digests array<long>, checks array<int>"
 
     def split(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                counts, starts, ends, digests = [], [], [], []
+                ends, digests = [], []
                 for text in part.column(2):
                     data = (text.as_py() or "").encode()
-                    own = chunk_ends(data)
-                    counts.append(len(own))
-                    starts += [0, *own[:-1]][: len(own)]
-                    ends += own
-                    digests += [xxhash.xxh3_128_digest(data[a:b]) for a, b in zip([0, *own], own)]
-                rows = pa.array(np.repeat(np.arange(len(counts)), counts))
-                pairs = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
-                yield pa.record_batch([part.column(0).take(rows), part.column(1).take(rows), pa.array(starts, "int32"), pa.array(ends, "int32"),
-                                       pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())],
-                                      ["doc_id", "text_hash", "start", "end", "d1", "d2"])
+                    ends.append(chunk_ends(data))
+                    digests += [xxhash.xxh3_128_digest(data[a:b]) for a, b in zip([0, *ends[-1]], ends[-1])]
+                lists = np.concatenate([[0], np.cumsum([len(e) for e in ends])]).astype(np.int32)
+                both = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+                columns = [np.array([e for own in ends for e in own], np.int32), both[:, 0].copy(), both[:, 1].astype(np.int32)]
+                yield pa.record_batch([*part.columns[:2], *(pa.ListArray.from_arrays(lists, c) for c in columns)],
+                                      ["doc_id", "text_hash", "ends", "digests", "checks"])
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_hash(), "text")
+    return rows.mapInArrow(split, schema)
+
+
+def frequent_chunks(texts: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, start, end, digest, check): the chunks whose digest comes twice or more.
+
+    Most chunks come once.  Their digests alone are counted, and the texts then look up which ones
+    to give out, so that few chunks are shuffled with their places."""
+    counted = texts.select(F.explode("digests").alias("digest")).groupBy("digest").agg(F.count("*").alias("n"))
+    twice = lookup_table(counted.filter("n > 1").select("digest"))
+    names = ["doc_id", "text_hash", "start", "end", "digest", "check"]
+
+    def chosen(batches):
+        for batch in batches:
+            sizes = batch.column("digests").value_lengths().to_numpy()
+            ends, digests, checks = (batch.column(c).flatten().to_numpy() for c in ("ends", "digests", "checks"))
+            starts = np.concatenate([[0], ends[:-1]]) if len(ends) else ends
+            firsts = np.cumsum(sizes) - sizes
+            starts[firsts[sizes > 0]] = 0
+            here = np.flatnonzero(twice.find(digests)[0])
+            rows = pa.array(np.repeat(np.arange(len(sizes)), sizes)[here])
+            yield pa.record_batch([*(batch.column(c).take(rows) for c in names[:2]), pa.array(starts[here], "int32"), pa.array(ends[here]),
+                                   pa.array(digests[here]), pa.array(checks[here])], names)
 
-    return docs.select(F.col("doc_id").cast("long"), text_hash(), "text").mapInArrow(split, schema)
+    return texts.mapInArrow(chosen, "doc_id long, text_hash long, start int, end int, digest long, check int")
 
 
 def without_repeated_chunks(docs: DataFrame, least: int = MIN_PASSAGE) -> DataFrame:
@@ -75,11 +100,11 @@ def without_repeated_chunks(docs: DataFrame, least: int = MIN_PASSAGE) -> DataFr
 
     The first copy, by doc_id and place, stays.  Rows equal in doc_id and text are one document
     and lose nothing to each other.  Null texts count as empty."""
-    found = saved(chunks(docs), "chunks")
+    found = saved(frequent_chunks(saved(chunks(docs), "chunks")), "frequent-chunks")
     place = F.struct("doc_id", "text_hash", "start")
-    copied = found.groupBy("d1", "d2").agg(F.count("*").alias("n"), F.min(place).alias("first")).filter("n > 1")
-    copied = saved(copied.select(F.col("d1").alias("e1"), F.col("d2").alias("e2"), "first"), "copied-chunks")
-    copies = found.join(copied, (F.col("d1") == F.col("e1")) & (F.col("d2") == F.col("e2"))).filter(~place.eqNullSafe(F.col("first")))
+    copied = found.groupBy("digest", "check").agg(F.count("*").alias("n"), F.min(place).alias("first")).filter("n > 1")
+    copied = saved(copied.select(F.col("digest").alias("d"), F.col("check").alias("c"), "first"), "copied-chunks")
+    copies = found.join(copied, (F.col("digest") == F.col("d")) & (F.col("check") == F.col("c"))).filter(~place.eqNullSafe(F.col("first")))
     return cut_out(docs, copies.select("doc_id", "text_hash", "start", "end"), least)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache, wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,3 +33,28 @@ def without(docs: DataFrame, rejected: DataFrame, key: str = "doc_id") -> DataFr
     """``docs`` less the rows whose key is in ``rejected``; rows without a key stay."""
     gone = rejected.select(F.col(key).alias("_gone")).distinct()
     return docs.join(gone, docs[key] == gone["_gone"], "left_anti")
+
+
+_caches: list = []
+
+
+def worker_cache(maxsize: int):
+    """Like lru_cache, for what tasks look up.  Python workers outlive a job, so the first use by
+    another module frees what the last one held: a worker never keeps two operators' tables."""
+
+    def decorate(function):
+        cached = lru_cache(maxsize)(function)
+
+        @wraps(function)
+        def call(*args):
+            if _caches and _caches[0][0] != function.__module__:
+                for _, other in _caches:
+                    other.cache_clear()
+                _caches.clear()
+            if all(other is not cached for _, other in _caches):
+                _caches.append((function.__module__, cached))
+            return cached(*args)
+
+        return call
+
+    return decorate

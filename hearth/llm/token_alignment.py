@@ -11,29 +11,25 @@ are joined back to the documents.
 
 from __future__ import annotations
 
-import math
 import os
 import re
 from array import array
 from collections import Counter
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.dataset as pads
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearth.llm.byte_pairs import TokenBytes
-from hearth.llm.corpus import documents, saved
-from hearth.session import scratch_dir
+from hearth.llm.corpus import documents, saved, worker_cache
+from hearth.llm.lookup import lookup_table
 
 # Pieces of text whose alignment a Python worker remembers.
 REMEMBERED = 300_000
-# Characters or pairs handled at once, and pairs in a shard of the count table.
-BLOCK, SHARD = 1_000_000, 2_000_000
+# Characters or pairs handled at once.
+BLOCK = 1_000_000
 # Words can be encoded on their own where every space starts one; elsewhere, only a space after
 # other than white space and before a word is a border for both tokenizers.
 UNSAFE_SPACE = re.compile(r"\s | \Z")
@@ -144,7 +140,7 @@ class Aligner:
         return out
 
 
-@lru_cache(maxsize=1)
+@worker_cache(1)
 def aligner(byte_file: str, piece_file: str) -> Aligner:
     """The aligner that the tasks of one Python worker share."""
     return Aligner(byte_file, piece_file)
@@ -199,39 +195,21 @@ def rated(texts: DataFrame, counts: DataFrame) -> DataFrame:
     """(text_hash, n_best, count_sum) of each text: its links whose pair is the best for its first
     id, and the documents of all its links' pairs summed up.
 
-    The counts lie in files of the shared folder, sorted and in shards, so that a task looks up
-    many texts at a time and holds one shard, however many pairs the corpus has."""
-    counts = saved(counts, "pair-counts")
-    shards = max(1, math.ceil(counts.count() / SHARD))
-    path = scratch_dir(texts.sparkSession, "pair-shards")
-    (counts.withColumn("shard", F.col("pair") % shards).repartition("shard").sortWithinPartitions("shard", "pair")
-     .write.partitionBy("shard").parquet(path))
+    The texts stay where they are and look the counts up."""
+    usual = lookup_table(counts)
 
     def rate(batches):
         for batch in batches:
             for part in _parts(batch, batch.column("pairs").value_lengths().to_pylist()):
                 pairs, links = (part.column(c).flatten().to_numpy() for c in ("pairs", "links"))
-                found, usual = np.zeros(len(pairs), np.int64), np.zeros(len(pairs), bool)
-                for k in range(shards):
-                    here = np.flatnonzero(pairs % shards == k)
-                    if len(here):
-                        own, documents, best = _shard(f"{path}/shard={k}")
-                        at = np.searchsorted(own, pairs[here])
-                        found[here], usual[here] = documents[at], best[at]
+                _, found, best = usual.find(pairs)
                 ends = np.concatenate([[0], np.cumsum(part.column("pairs").value_lengths().to_numpy())])
-                sums = [np.diff(np.concatenate([[0], np.cumsum(x)])[ends]) for x in (links * usual, links * found)]
+                sums = [np.diff(np.concatenate([[0], np.cumsum(x)])[ends]) for x in (links * best, links * found)]
                 yield pa.record_batch([part.column("text_hash"), *map(pa.array, sums)], ["text_hash", "n_best", "count_sum"])
 
     return texts.select("text_hash", "pairs", "links").mapInArrow(rate, "text_hash binary, n_best long, count_sum long")
 
 
-@lru_cache(maxsize=1)
-def _shard(path: str) -> tuple[np.ndarray, ...]:
-    store, where = FileSystem.from_uri(path)
-    table = pads.dataset(where, filesystem=store, format="parquet").to_table(["pair", "documents", "best"]).sort_by("pair")
-    return tuple(c.to_numpy() for c in table.columns)
-
-
 def corpus_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How both tokenizers' tokens line up in each document, and how usual their links are.
 

@@ -7,7 +7,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from hearth.llm import token_alignment
+from hearth.llm import lookup
 from hearth.llm.byte_pairs import byte_alphabet
 from hearth.llm.token_alignment import corpus_alignment, default_tokenizers
 
@@ -63,7 +63,7 @@ def _ends(parts):
 
 
 def test_alignment_equals_the_plain_version(spark, tmp_path, expected, monkeypatch):
-    monkeypatch.setattr(token_alignment, "SHARD", 7)
+    monkeypatch.setattr(lookup, "SHARD", 7)
     rows = [(i, t, "x") for i, t in enumerate(TEXTS)]
     spark.createDataFrame(rows, "doc_id long, text string, text_hash string").write.parquet(f"{tmp_path}/documents.parquet")
     assert sorted(map(tuple, corpus_alignment(spark, str(tmp_path)).collect())) == expected
