@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.llm.corpus import documents, saved
+from hearth.llm.spans import merged
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -27,7 +28,7 @@ KINDS = ["email", "ip", "card", "phone"]
 CANDIDATE = re.compile(r"(?<![\w@.+-])(?=[A-Za-z_-]*[0-9])[A-Za-z0-9][A-Za-z0-9_-]{6,}[A-Za-z0-9](?![\w@])")
 # Certain enough to learn from: a long hexadecimal key.
 SEED = re.compile(r"(?=[a-f]*[0-9])(?=[0-9]*[a-f])[0-9a-f]{32,}")
-PHRASE = re.compile(r"\S+\s+\S+\s*\Z")
+WORD = re.compile(r"\S+")
 ROUNDS = 3
 # Different identifiers that a phrase must introduce, and the confidence that makes it trusted.
 MIN_IDENTIFIERS = 3
@@ -57,19 +58,27 @@ def _digits(text: str) -> str:
 def formatted_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of addresses and numbers, by kind and then by place."""
     spans = [("email", *s) for s in _emails(text)]
-    spans += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    spans += [("ip", *m.span()) for m in IP.finditer(text) if all(len(n := p.lstrip("0")) < 4 and int(n or 0) < 256 for p in m[0].split("."))]
     spans += [("card", *m.span()) for m in CARD.finditer(text) if 13 <= len(d := _digits(m[0])) <= 19 and _luhn(d)]
     return spans + [("phone", *m.span()) for m in PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
 
 
 def candidates(text: str, taken: list[tuple[str, int, int]]) -> list[dict]:
-    """Possible identifiers outside ``taken``, each with the phrase (two words) before it."""
-    found = []
+    """Possible identifiers outside ``taken``, each with the phrase (two words) before it.
+
+    A word that the identifier stands in counts as far as it comes before."""
+    spans, words, at, word, found = merged([(a, b) for _, a, b in taken]), None, 0, 0, []
     for m in CANDIDATE.finditer(text):
-        if any(a < m.end() and m.start() < b for _, a, b in taken):
+        while at < len(spans) and spans[at][1] <= m.start():
+            at += 1
+        if at < len(spans) and spans[at][0] < m.end():
             continue
-        if phrase := PHRASE.search(text[max(0, m.start() - 60) : m.start()]):
-            found.append({"phrase": " ".join(phrase[0].lower().split()), "value": m[0], "start": m.start(),
+        words = words or [w.span() for w in WORD.finditer(text)]
+        while word < len(words) and words[word][0] < m.start():
+            word += 1
+        if word > 1:
+            (a, b), (c, d) = words[word - 2 : word]
+            found.append({"phrase": f"{text[a:b]} {text[c:min(d, m.start())]}".lower(), "value": m[0], "start": m.start(),
                           "end": m.end(), "seed": bool(SEED.fullmatch(m[0]))})
     return found
 
@@ -95,7 +104,8 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, text_hash, n_email, n_ip, n_card, n_phone, base, spans) for each of ``docs``.
 
     ``base`` and ``spans`` list kind:start:end in characters, comma-joined; ``spans`` adds the
-    identifiers known by context, of kind ``id``.  Null and empty texts have none."""
+    identifiers known by context, of kind ``id``.  Null and empty texts have none.  Repeated rows
+    each count, and get equal spans."""
     candidate = "phrase string, value string, start long, end long, seed boolean"
 
     @F.arrow_udf(f"base string, counts array<long>, candidates array<struct<{candidate.replace(' ', ':').replace(',:', ',')}>>")

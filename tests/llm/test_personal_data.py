@@ -1,7 +1,8 @@
 import random
 import re
+import time
 
-from hearth.llm.personal_data import formatted_spans, masked, personal_spans
+from hearth.llm.personal_data import CANDIDATE, candidates, formatted_spans, masked, personal_spans
 
 # All addresses, numbers and keys here are made up for the tests.
 PATTERNS = {
@@ -47,3 +48,23 @@ def test_contexts_reveal_unseen_identifiers(spark):
     assert texts[50] == 'here token = "<id>" stands, order ZX-98-other-6 too, write to <email>'
     assert texts[None] == "call <phone> now" and texts[51] is None and texts[53] == "1" * 200_000
     assert masked(docs).count() == len(rows) + 1 and masked(docs.limit(0)).count() == 0
+
+
+def test_long_numbers_words_and_lists():
+    assert formatted_spans("0" * 5000 + ".1.1.1") == [("ip", 0, 5006)]
+    text = "token " + "w" * 10_000 + " \n" * 500 + "ab12cd34ef"
+    assert [(c["value"], c["phrase"]) for c in candidates(text, [])] == [("ab12cd34ef", "token " + "w" * 10_000)]
+    text = "a1@b.cc, id AB-12345-x; " * 50_000
+    began = time.time()
+    assert len(candidates(text, formatted_spans(text))) == 50_000
+    assert time.time() - began < 30
+
+
+def test_candidates_stand_outside_other_spans():
+    r = random.Random(4)
+    for _ in range(3000):
+        text = "".join(r.choices(["x1y2z3w4q5", " ", "mail", "a@b.cc", "=", "\"", "4111 1111 1111 1111", "\n"], k=r.randint(0, 12)))
+        taken = formatted_spans(text)
+        free = [m.span() for m in CANDIDATE.finditer(text) if not any(a < m.end() and m.start() < b for _, a, b in taken)]
+        wanted = [(*s, " ".join(text[: s[0]].lower().split()[-2:])) for s in free if len(text[: s[0]].split()) > 1]
+        assert [(c["start"], c["end"], c["phrase"]) for c in candidates(text, taken)] == wanted, text
