@@ -188,6 +188,9 @@ def without_repeated_text(docs: DataFrame) -> DataFrame:
 
 
 def corpus_without_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The corpus without repeated text, as counts and a digest of what is left."""
+    """The corpus without repeated text: counts, a digest of what is left, and what is left as text.
+
+    Where a cut divides a character, the text shows U+FFFD; the digest is of the bytes."""
     found = without_repeated_text(documents(spark, folder, "doc_id", "text"))
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
