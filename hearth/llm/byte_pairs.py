@@ -13,7 +13,6 @@ from __future__ import annotations
 import json
 import os
 import struct
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm.corpus import documents
+from hearth.llm.corpus import documents, worker_cache
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Below this character every version of Unicode has the same letters and digits.
@@ -171,7 +170,7 @@ class BytePairs:
         return b"".join(out)
 
 
-@lru_cache(maxsize=1)
+@worker_cache(1)
 def byte_pairs(path: str) -> BytePairs:
     """The encoder that the tasks of one Python worker share."""
     return BytePairs(path)
@@ -196,7 +195,7 @@ class TokenBytes:
         return self.data[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)].tobytes()
 
 
-@lru_cache(maxsize=1)
+@worker_cache(1)
 def token_bytes(path: str) -> TokenBytes:
     return TokenBytes(path)
 

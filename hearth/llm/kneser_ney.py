@@ -14,7 +14,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearth.llm.corpus import saved
+from hearth.llm.corpus import saved, worker_cache
 from hearth.session import scratch_dir
 
 ORDER = 5
@@ -32,6 +31,8 @@ ORDER = 5
 BLOCK = 2_000_000
 HELD = 2_000_000
 SHARD = 1_000_000
+# Tasks, and so files, that write one shard.
+FILES = 8
 # The order of an n-gram stands above its bytes in its key.
 ORDER_BIT = 48
 
@@ -144,13 +145,13 @@ def _look_up(shard, keys):
     return own[at] == keys, *(v[at] for v in values)
 
 
-@lru_cache(maxsize=12)
+@worker_cache(maxsize=12)
 def _shard(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     store, where = FileSystem.from_uri(path)
     if store.get_file_info(where).type == FileType.NotFound:
-        return np.array([-1]), np.zeros(1), np.zeros(1)
+        return np.array([-1]), np.zeros(1, np.float32), np.zeros(1, np.float32)
     table = pads.dataset(where, filesystem=store, format="parquet").to_table(["key", "p", "b"]).sort_by("key")
-    return tuple(c.to_numpy() for c in table.columns)
+    return table["key"].to_numpy(), table["p"].to_numpy().astype(np.float32), table["b"].to_numpy().astype(np.float32)
 
 
 def _discount(n: str) -> str:
@@ -199,7 +200,7 @@ def train(texts: DataFrame, wanted: Callable[[str | None], bool] | None = None)
     part = F.concat(F.lower(F.hex(F.encode("lang", "utf-8"))), F.lit("-"), (F.col("key") % shards).cast("string"))
     path = scratch_dir(spark, "language-model")
     (model.select("key", F.log("p").alias("p"), F.log("b").alias("b"), part.alias("part"))
-     .repartition("part").write.partitionBy("part").parquet(path))
+     .repartition("part", F.pmod(F.xxhash64("key"), F.lit(FILES))).write.partitionBy("part").parquet(path))
     return Model(path, shards)
 
 

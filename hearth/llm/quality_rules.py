@@ -112,7 +112,8 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     group of their own.  Repeated rows each count and get equal verdicts.  A language without
     exemplary documents is judged by the plain rules alone."""
     scores = saved(measured(docs, train(docs.select(half(other=False), "text"), exemplary_text)), "quality")
-    allowed = bands(scores).withColumnRenamed("lang", "band_lang")
+    # A table of a few languages: Spark sees its size and need not shuffle the scores.
+    allowed = saved(bands(scores).withColumnRenamed("lang", "band_lang"), "perplexity-bands")
     failed = ~plain(F.col("n_words"), F.col("n_repeat_words"))
     chance = NOISE / F.sqrt(F.greatest("n_bytes", F.lit(1)))
     usual = F.col("surprise").between(F.col("low") - chance, F.col("high") + chance)

@@ -12,7 +12,6 @@ import os
 import struct
 import uuid
 import zlib
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearth.llm.corpus import documents, saved
+from hearth.llm.corpus import documents, saved, worker_cache
 from hearth.session import scratch_dir
 
 END_ID = 2
@@ -65,7 +64,7 @@ class Encoder:
         return out
 
 
-@lru_cache(maxsize=1)
+@worker_cache(1)
 def encoder(path: str) -> Encoder:
     """The encoder that the tasks of one Python worker share."""
     return Encoder(path)
