@@ -62,7 +62,7 @@ def seconds_between(later: str | Column, earlier: str | Column) -> Column:
 
 def plus_seconds(ts: str | Column, seconds: int | float | Column) -> Column:
     secs = seconds if isinstance(seconds, Column) else F.lit(seconds)
-    return F.timestamp_micros(F.unix_micros(_c(ts)) + (secs * F.lit(MICROS_PER_SECOND)).cast("bigint"))
+    return F.timestamp_micros(F.unix_micros(_c(ts)) + (secs * F.lit(MICROS_PER_SECOND).cast("bigint")).cast("bigint"))
 
 
 def time_bucket(ts: str | Column, width_seconds: int) -> Column:

@@ -121,11 +121,16 @@ def weather_fresh(ts: Column, wt_time: Column) -> Column:
     return F.coalesce(age <= F.lit(MAX_WEATHER_AGE_S * 1_000_000), F.lit(True))
 
 
-def training_set(blocks: DataFrame, require_cadence: bool = False) -> DataFrame:
+def training_set(blocks: DataFrame, require_cadence: bool = False, require_label: bool = True) -> DataFrame:
+    """Blocks with complete inputs and fresh weather, and a block two hours later to learn from.
+
+    Without ``require_label``, blocks near the log's end are kept, from which to forecast."""
     both = lag_and_lead(blocks).select("site_id", "block", "ts", *_lag_columns(), *_lead_columns())
-    keep = F.col("matched_1h") & F.col("matched_2h") & F.col("has_label") & weather_fresh(F.col("ts"), F.col("wt_time"))
+    keep = F.col("matched_1h") & F.col("matched_2h") & weather_fresh(F.col("ts"), F.col("wt_time"))
     for c in FEATURES:
         keep = keep & F.col(c).isNotNull()
+    if require_label:
+        keep = keep & F.col("has_label")
     if require_cadence:
         keep = keep & F.col("valid_cadence")
     return both.filter(keep).select("site_id", "block", "ts", *FEATURES, *LABELS)

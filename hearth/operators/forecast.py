@@ -18,7 +18,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearth.operators.blocks import FEATURES, LABELS
+from hearth.functions.timefns import plus_seconds
+from hearth.operators.blocks import FEATURES, HORIZON_S, LABELS, training_set
+from hearth.operators.numbering import number_rows
 
 N_INPUTS = len(FEATURES)
 N_HIDDEN = 10
@@ -225,6 +227,43 @@ def validation_frame(draws: DataFrame, training: DataFrame, scored: DataFrame) -
     return matched.select("draw", "day", "site_id", "target", "ts", F.inline(F.array(*series)))
 
 
+def split_by_time(training: DataFrame) -> DataFrame:
+    """Training rows with ``test_from``, and ``is_test`` for the last fifth of each site's rows.
+
+    Earlier rows stay only if their label, two hours ahead, was known when the test part begins.
+    Sites with fewer than five rows have no test part and give no rows."""
+    numbered = number_rows(training, ["site_id"], [F.col("block")], F.to_date("ts"))
+    numbered = numbered.withColumn("is_test", F.col("_rn") >= F.col("_n") - F.floor(F.col("_n") / 5)).drop("_rn", "_n")
+    begins = numbered.filter("is_test").groupBy("site_id").agg(F.min("ts").alias("test_from"))
+    known = plus_seconds("ts", HORIZON_S) <= F.col("test_from")
+    return numbered.join(begins, "site_id").filter(F.col("is_test") | known)
+
+
+def backtest(rows: DataFrame, models: DataFrame, scored: DataFrame) -> DataFrame:
+    """Per site and target, errors on rows that the models never saw, beside the no-change forecast.
+
+    ``rows`` is split_by_time(), ``models`` fitted on its training part, ``scored`` its test part
+    as score_forecast() gives it."""
+    test = rows.filter("is_test")
+    begins = test.groupBy("site_id").agg(F.first("test_from").alias("test_from"))
+    found = forecast_rmse(scored).filter("n_rows > 0").select("site_id", "target", F.col("n_rows").alias("n_test"), F.col("rmse").alias("rmse_model"))
+    still = persistence_rmse(test).select("site_id", "target", F.col("rmse").alias("rmse_persistence"))
+    fitted = models.select("site_id", "target", F.col("n_rows").alias("n_train"), F.col("rmse").alias("rmse_train"))
+    return fitted.join(found, ["site_id", "target"]).join(still, ["site_id", "target"]).join(begins, "site_id").select(
+        "site_id", "target", "test_from", "n_train", "n_test", "rmse_train", "rmse_model", "rmse_persistence")
+
+
+def next_hours(blocks: DataFrame, models: DataFrame) -> DataFrame:
+    """Forecasts from the blocks whose forecast time lies past the end of their site's log."""
+    last = blocks.groupBy("site_id").agg(F.max("ts").alias("last_ts"))
+    inputs = training_set(blocks, require_label=False).join(last, "site_id").filter(plus_seconds("ts", HORIZON_S) > F.col("last_ts"))
+    current = F.array(*[F.struct(F.lit(t).alias("target"), F.col(f"{t[2:]}_0h").alias("current")) for t in LABELS])
+    rows = inputs.select("site_id", "block", "ts", *FEATURES, F.inline(current)).join(
+        models.select("site_id", "target", "weights", "x_min", "x_max", "y_min", "y_max"), ["site_id", "target"])
+    return rows.select("site_id", "block", "target", "ts", plus_seconds("ts", HORIZON_S).alias("forecast_ts"), "current",
+                       predict([F.col(c) for c in FEATURES]).alias("predicted"))
+
+
 def persistence_rmse(training: DataFrame) -> DataFrame:
     """Error of the no-change forecast: each target predicted by its channel's current
     block value (y_ta_u by ta_u_0h and so on), per site and target, over training rows

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hearth.functions.timefns import epoch_ms, seconds_between, ts_text
 from hearth.operators.decisions import ECO_TARGET_MAX
-from hearth.sources.tables import LOG_COLUMNS
+from hearth.sources.tables import LOG_COLUMNS, written
 
 # Dashboard chart series: position order, label shown, and source column.
 CHART_SERIES = [
@@ -207,3 +207,34 @@ def log_day_summary(log: DataFrame) -> DataFrame:
         F.max("ts").alias("last_ts"),
         F.max("_gap").alias("max_gap_s"),
     )
+
+
+def dashboard(log: DataFrame, today=None) -> DataFrame:
+    """(site_id, document, day, body): the JSON documents that a site's dashboard page fetches.
+
+    ``home`` lists the day's latest records, ``graph`` and ``graph_yesterday`` hold the charts,
+    ``status`` the thermostat of each channel.  The day is ``today``, or each site's last one.
+    Every site of the log has all four; a day without rows gives an empty document."""
+    given = F.lit(None if today is None else str(today)).cast("date")
+    sites = written(log.groupBy("site_id").agg((F.max("day") if today is None else given).alias("today")), "dashboard-sites")
+    if today is not None:
+        log = log.filter(F.col("day").between(F.date_sub(given, 1), given))
+    log = written(log.join(sites, "site_id").filter(F.col("day").between(F.date_sub("today", 1), F.col("today"))), "dashboard-rows")
+    shown = log.filter("day = today").drop("today")
+    record = F.to_json(F.struct("ts_text", *[c for c in LOG_COLUMNS if c not in ("site_id", "day", "ts")]),
+                       {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss"})
+    parts = latest_records(shown).select("site_id", F.lit("home").alias("document"), F.col("rec").alias("place"), record.alias("part"))
+    status = thermostat_status_json(thermostat_status(shown))
+    parts = parts.unionByName(status.select("site_id", F.lit("status").alias("document"), F.lit(0).alias("place"),
+                                            F.concat(F.lit('"'), "channel", F.lit('":'), "json").alias("part")))
+    lists = parts.groupBy("site_id", "document").agg(F.array_join(F.transform(
+        F.array_sort(F.collect_list(F.struct("place", "part"))), lambda p: p["part"]), ",").alias("body"))
+    lists = lists.withColumn("body", F.when(F.col("document") == "status", F.concat(F.lit("{"), "body", F.lit("}")))
+                             .otherwise(F.concat(F.lit("["), "body", F.lit("]"))))
+    charts = chart_series_json(day_chart_series(log.drop("today"))).join(sites, "site_id").select(
+        "site_id", F.when(F.col("day") == F.col("today"), "graph").otherwise("graph_yesterday").alias("document"), F.col("json").alias("body"))
+    names = F.explode(F.array(*[F.lit(d) for d in ("home", "graph", "graph_yesterday", "status")])).alias("document")
+    day = F.when(F.col("document") == "graph_yesterday", F.date_sub("today", 1)).otherwise(F.col("today"))
+    empty = F.when(F.col("document") == "status", "{}").otherwise("[]")
+    return sites.select("site_id", "today", names).join(lists.unionByName(charts), ["site_id", "document"], "left").select(
+        "site_id", "document", day.alias("day"), F.coalesce("body", empty).alias("body"))

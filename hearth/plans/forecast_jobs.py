@@ -119,3 +119,32 @@ def forecast_season(spark: SparkSession, folder: str, start=None, end=None) -> D
         .select("site_id", "target", F.coalesce("n_blocks", F.lit(0)).cast("bigint").alias("n_blocks"),
                 F.col("n_rows").alias("n_train"), F.col("rmse").alias("rmse_fit"), "rmse_scored")
     )
+
+
+def forecast_season_artifacts(spark: SparkSession, folder: str, start=None, end=None, out_dir: str | None = None) -> DataFrame:
+    """Run the season job, open each artifact that it saved and tell where it lies and its rows."""
+    paths = run_forecast_season(spark, heating_log(spark, folder), out_dir or scratch_dir(spark, "forecast-season"), start, end)
+    found = None
+    for name in ("blocks", "training_set", "models", "predictions"):
+        row = spark.read.parquet(paths[name]).agg(F.count("*").alias("n_rows")).select(
+            F.lit(name).alias("artifact"), F.lit(paths[name]).alias("path"), "n_rows")
+        found = row if found is None else found.unionByName(row)
+    return found
+
+
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the models on the earlier part of each site's log and test them on the last fifth.
+
+    The fitted models and the test rows' predictions are written as tables."""
+    rows = written(fc.split_by_time(training_set(spark, folder)), "backtest-rows")
+    models = written(fc.fit_forecast_models(rows.filter("not is_test")), "backtest-models")
+    return fc.backtest(rows, models, written(fc.score_forecast(rows.filter("is_test"), models), "backtest-predictions"))
+
+
+def forecast_next_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Each zone's temperatures for the two hours after the log ends, by models of the whole log.
+
+    The models and the forecasts are written as tables."""
+    blocks = stored_blocks(spark, folder)
+    models = written(fc.fit_forecast_models(written(blk.training_set(blocks), "training-set")), "models")
+    return written(fc.next_hours(blocks, models), "forecasts")

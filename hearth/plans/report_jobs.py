@@ -71,6 +71,17 @@ def heating_cycles(spark: SparkSession, folder: str) -> DataFrame:
     return runs.heating_cycles(written(rows.dropDuplicates(["site_id", "ts"]), "log-rows"))
 
 
+def publish_dashboard(spark: SparkSession, folder: str, today: dt.date | str | None = None, path: str | None = None) -> DataFrame:
+    """Publish each site's dashboard of ``today``, by default of its last day in the log.
+
+    Each document lies under ``path`` in a folder of its own, ``site=<site_id>/document=<name>``,
+    in place of the one published before."""
+    documents = written(rep.dashboard(heating_log(spark, folder), today), "dashboard")
+    (documents.select(F.col("site_id").alias("site"), "document", "body").repartition("site", "document").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("site", "document").text(path or scratch_dir(spark, "dashboard-pages")))
+    return documents
+
+
 def log_day_summary(spark: SparkSession, folder: str) -> DataFrame:
     return rep.log_day_summary(read_table(spark, folder, "heating_log"))
 
