@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 from functools import lru_cache, wraps
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,15 @@ def without(docs: DataFrame, rejected: DataFrame, key: str = "doc_id") -> DataFr
     return docs.join(gone, docs[key] == gone["_gone"], "left_anti")
 
 
+def release_memory() -> None:
+    """Give back what the allocators of this Python worker keep of freed memory.
+
+    Spark uses workers again for later jobs, which would have to do with what is left."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # where the C library has it
+        trim(0)
+
+
 _caches: list = []
 
 
@@ -51,6 +62,7 @@ def worker_cache(maxsize: int):
                 for _, other in _caches:
                     other.cache_clear()
                 _caches.clear()
+                release_memory()
             if all(other is not cached for _, other in _caches):
                 _caches.append((function.__module__, cached))
             return cached(*args)

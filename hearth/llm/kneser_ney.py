@@ -22,13 +22,13 @@ from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearth.llm.corpus import saved, worker_cache
+from hearth.llm.corpus import release_memory, saved, worker_cache
 from hearth.session import scratch_dir
 
 ORDER = 5
 # Bytes of text handled at once, n-grams a counting task holds before it passes them on,
 # and n-grams in a shard of the model.
-BLOCK = 2_000_000
+BLOCK = 1_000_000
 HELD = 2_000_000
 SHARD = 1_000_000
 # Tasks, and so files, that write one shard.
@@ -109,6 +109,7 @@ def _count(batches, wanted):
                     size = 0
     summed()
     yield from passed_on()
+    release_memory()
 
 
 def count_ngrams(texts: DataFrame, wanted: Callable[[str | None], bool] | None = None) -> DataFrame:
@@ -241,4 +242,5 @@ def surprise(model: Model, langs: list, texts: list) -> list[float | None]:
         for row, n, total in zip(rows, lengths.tolist(), sums.tolist()):
             if n:
                 out[row] = -total / n
+    release_memory()
     return out
