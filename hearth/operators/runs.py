@@ -1,4 +1,4 @@
-"""Runs of consecutive rows in which something holds: heating cycles, probe outages.
+"""Runs of consecutive rows in which something holds: heating cycles, probe outages, steady targets.
 
 A plain window over a site would send its whole history to one task.  Here rows are looked at in
 time buckets; what a bucket must know of those before it (their last row, and where the run began
@@ -17,16 +17,19 @@ from hearth.sources.tables import CHANNELS
 # Log rows further apart than this don't belong to one run.
 NEIGHBOUR_S = 240
 ZONES = [("Upstair", "v1u", "ta_u"), ("Main", "v2m", "ta_m"), ("Garage", "v3g", "ta_g")]
+# Zone, its air temperature and its target.
+TARGETS = [("Upstair", "ta_u", "ta_u_tg"), ("Main", "ta_m", "ta_m_tg"), ("Garage", "ta_g", "ta_g_tg")]
 
 
 def mark_runs(rows: DataFrame, states: dict[str, Column], max_gap_s: float | None = None,
-              bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+              bucket_seconds: int = DEFAULT_BUCKET_SECONDS, steady: dict[str, str] | None = None) -> DataFrame:
     """``rows`` (site_id, ts, ...; one for each site and time) with, for each state, the run they belong to.
 
     A run is a longest stretch of a site's consecutive rows in which the state is true; rows more
     than ``max_gap_s`` apart end it.  ``run_<state>`` holds the time at which the run began, for
     its rows and for the row that ends it, where the state is false again.  ``before`` is the
-    site's row before.  ``rows`` are read twice, so pass a stored table."""
+    site's row before.  ``steady`` may name a column for a state: where its value changes, a new run
+    begins.  ``rows`` are read twice, so pass a stored table."""
     own = F.struct("ts", *[c for c in rows.columns if c not in ("site_id", "ts")], *[F.coalesce(s, F.lit(False)).alias(f"is_{n}") for n, s in states.items()])
     marked = rows.select("site_id", F.col("ts").alias("_ts"), time_bucket("ts", bucket_seconds).alias("_bucket"), own.alias("_row"))
     local = Window.partitionBy("site_id", "_bucket").orderBy("_ts")
@@ -38,7 +41,10 @@ def mark_runs(rows: DataFrame, states: dict[str, Column], max_gap_s: float | Non
 
     def start(state: str, before: str, row: str) -> Column:
         """The row's time if a run begins with it."""
-        continues = F.coalesce(joined(before, row) & F.col(f"{before}.is_{state}"), F.lit(False))
+        continues = joined(before, row) & F.col(f"{before}.is_{state}")
+        if value := (steady or {}).get(state):
+            continues &= F.col(f"{before}.{value}").eqNullSafe(F.col(f"{row}.{value}"))
+        continues = F.coalesce(continues, F.lit(False))
         return F.when(F.col(f"{row}.is_{state}") & ~continues, F.col(f"{row}.ts"))
 
     inside = F.col("_lag").isNotNull()
@@ -78,6 +84,27 @@ def heating_cycles(log: DataFrame, max_gap_s: float = NEIGHBOUR_S) -> DataFrame:
                          "air_start", "air_end", "out_mean")
 
 
+def setpoint_recovery(log: DataFrame, max_gap_s: float = NEIGHBOUR_S) -> DataFrame:
+    """One row for each time a zone's target rose, from log rows (one for each site and time, NaN as NULL).
+
+    A rise shows between neighbouring log rows.  It lasts as long as the target stays the same,
+    over gaps too; ``reached_ts`` is when the air got there, NULL if it did not.  A rise still in
+    force when the site's log stops is not ``ended``."""
+    rows = log.select("site_id", "ts", "ta_out", *[c for _, a, t in TARGETS for c in (a, t)])
+    marked = mark_runs(rows, {t: F.col(t).isNotNull() for _, _, t in TARGETS}, steady={t: t for _, _, t in TARGETS})
+    near = seconds_between("ts", "before.ts") <= F.lit(float(max_gap_s))
+    zones = F.array(*[F.struct(F.lit(z).alias("zone"), F.col(f"run_{t}").alias("rise_ts"), F.col(t).alias("target"), F.col(a).alias("air"),
+                               F.when(near, F.col(f"before.{t}")).alias("target_before")) for z, a, t in TARGETS])
+    marked = marked.select("site_id", "ts", "ta_out", F.inline(zones)).filter("target IS NOT NULL")
+    first = F.min_by(F.struct("target_before", "target", F.col("air").alias("air_start"), F.col("ta_out").alias("out_start")), "ts")
+    rises = marked.groupBy("site_id", "zone", "rise_ts").agg(
+        first.alias("_first"), F.min(F.when(F.col("air") >= F.col("target"), F.col("ts"))).alias("reached_ts"), F.max("ts").alias("_last"))
+    stops = rows.groupBy("site_id").agg(F.max("ts").alias("_stop"))
+    rises = rises.filter("_first.target > _first.target_before").join(stops, "site_id")
+    return rises.select("site_id", "zone", "rise_ts", "_first.*", "reached_ts", seconds_between("reached_ts", "rise_ts").alias("duration_s"),
+                        (F.col("_last") < F.col("_stop")).alias("ended"))
+
+
 def probe_outages(readings: DataFrame) -> DataFrame:
     """One row for each stretch of readings (one for each site and time, NaN as NULL) in which a probe gave no value.
 

@@ -56,7 +56,7 @@ def with_closing_tick(readings: DataFrame, intervals: DataFrame, bucket_seconds:
 
 def tick_average(readings: DataFrame, ticks: DataFrame, period_s: int = CONTROL_PERIOD_S,
                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS, intervals: DataFrame | None = None,
-                 counted_by_arrival: bool = False) -> DataFrame:
+                 counted_by_arrival: bool = False, apart_by: tuple[str, ...] = ()) -> DataFrame:
     """Average each channel over the interval every tick closes.
 
     ``readings`` must already have NaN as NULL; repeated (site_id, ts) rows are one
@@ -66,15 +66,16 @@ def tick_average(readings: DataFrame, ticks: DataFrame, period_s: int = CONTROL_
 
     ``intervals`` (site_id, ts, interval_start) replaces the intervals derived from
     ``ticks``.  With ``counted_by_arrival`` a reading counts only when its earliest copy
-    was received at or before the tick; a later one is counted nowhere.
+    was received at or before the tick; a later one is counted nowhere.  ``apart_by`` names columns
+    that tell readings of one site and time apart, which then all count.
     """
     iv = intervals if intervals is not None else tick_intervals(ticks, period_s, bucket_seconds)
-    r = readings.select("site_id", "ts", "received_at", *CHANNELS)
+    r = readings.select("site_id", "ts", "received_at", *CHANNELS, *apart_by)
     assigned = with_closing_tick(r, iv, bucket_seconds)
     # Copies of a sweep share (site_id, ts) and therefore a bucket: the dedup below
     # reuses the lookup's partitioning instead of shuffling the readings again.
     first = (
-        assigned.groupBy("site_id", "_bucket", "ts")
+        assigned.groupBy("site_id", "_bucket", "ts", *apart_by)
         .agg(F.min(F.struct("received_at", *CHANNELS, F.col("_tick.tick").alias("tick"))).alias("_r"))
     )
     if counted_by_arrival:

@@ -22,6 +22,7 @@ from hearth.operators.register import attach_outputs, flag_sides, is_automatic,
 from hearth.operators.setpoints import attach_setpoints
 from hearth.operators.ticks import CONTROL_PERIOD_S, grid_ticks, tick_average, tick_intervals
 from hearth.session import checkpoint_dir, scratch_dir
+from hearth.sources.readings import assemble_readings
 from hearth.sources.tables import LOG_COLUMNS, OUTPUTS, day_files, read_table, readings, table_exists, written
 from hearth.sources.weather import OBS_COLUMNS, weather_observations
 
@@ -81,11 +82,11 @@ def tick_context(ticks: DataFrame, readings_df: DataFrame, mode_requests: DataFr
                  valve_events: DataFrame | None = None, observations: DataFrame | None = None,
                  period_s: int = CONTROL_PERIOD_S, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
                  intervals: DataFrame | None = None, counted_by_arrival: bool = False,
-                 materialize: bool = False) -> DataFrame:
+                 apart_by: tuple[str, ...] = (), materialize: bool = False) -> DataFrame:
     """Per distinct tick: interval means, mode, targets and, when given, register
     flags and the latest weather observation (``_w`` struct) in one as-of pass.
     With ``materialize`` the interval means and observations are checkpointed first."""
-    avg = materialized(tick_average(readings_df, ticks, period_s, bucket_seconds, intervals, counted_by_arrival),
+    avg = materialized(tick_average(readings_df, ticks, period_s, bucket_seconds, intervals, counted_by_arrival, apart_by),
                        materialize)
     if observations is not None:
         observations = materialized(observations, materialize)
@@ -129,8 +130,8 @@ def control_log_frame(ticks: DataFrame, readings_df: DataFrame, mode_requests: D
                       **context) -> DataFrame:
     """The control log in table column order (see ``LOG_COLUMNS``).
 
-    ``observations`` replaces parsing ``payloads``; ``context`` passes ``intervals`` and
-    ``counted_by_arrival`` through to the tick averages."""
+    ``observations`` replaces parsing ``payloads``; ``context`` passes ``intervals``,
+    ``counted_by_arrival`` and ``apart_by`` through to the tick averages."""
     obs = observations if observations is not None else weather_observations(payloads, sites)
     reg = register_frame(ticks, readings_df, mode_requests, schedule, valve_events, bucket_seconds, obs, **context)
     automatic = F.col("override") == 0
@@ -168,6 +169,16 @@ def control_log_grid(spark: SparkSession, folder: str, bucket_seconds: int = DEF
                                   t.sites, bucket_seconds)
 
 
+def gateway_control_log(inputs: FleetInputs) -> DataFrame:
+    """The control log of sites that send single probe reads through a gateway and keep no tick table.
+
+    Each sweep, put together from its reads, is one reading; ticks lie on the default grid."""
+    sweeps = assemble_readings(inputs.table("device_samples"), inputs.table("sensor_devices"))
+    sweeps = written(sweeps.withColumn("received_at", F.col("ts")), "sweeps")
+    return control_log_frame(grid_ticks(sweeps), sweeps, inputs.mode_requests, inputs.schedule, inputs.valve_events,
+                             inputs.payloads, inputs.sites, apart_by=("sweep_id",), materialize=True)
+
+
 def automatic_ticks(ticks: DataFrame, valve_events: DataFrame) -> DataFrame:
     """The distinct ticks at which the controller itself commands the valves, with the flags in force."""
     looked = asof_lookup(ticks.select("site_id", "ts").dropDuplicates(), flag_sides(valve_events), ["site_id"], "ts")

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearth.operators import load, weather_gaps
 from hearth.operators import modes as mode_ops
 from hearth.operators import register as reg_ops
 from hearth.operators import ticks as tick_ops
@@ -96,6 +97,30 @@ def control_log_grid(spark: SparkSession, folder: str, table: str | None = None)
     return plan.logged(plan.control_log_grid(spark, folder), table)
 
 
+def gateway_control_log(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """The control log of gateway sites, from single probe reads to valve commands."""
+    return plan.logged(plan.gateway_control_log(plan.FleetInputs(spark, folder)), table)
+
+
+def fleet_heating_load(spark: SparkSession, folder: str) -> DataFrame:
+    """How many zones of the whole fleet heat at once, by the hour."""
+    log = plan.control_log(spark, folder).select("site_id", "ts", "v1u", "v2m", "v3g")
+    return load.fleet_heating_load(written(log, "commands"), plan.FleetInputs(spark, folder).sites)
+
+
+def fill_weather_gaps(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Polls without usable weather, each with what another site got from the same weather station.
+
+    The weather observation table at ``table`` gets all observations it lacks, with the site they
+    came from in ``from_site`` (NULL for a site's own).  Returns the gaps, filled or not."""
+    t, table = plan.FleetInputs(spark, folder), table or scratch_dir(spark, "weather-observations")
+    own = written(weather_src.weather_observations(t.payloads, t.sites), "own-weather")
+    gaps = written(weather_gaps.fill_weather_gaps(t.payloads.select("site_id", "polled_at"), own, t.sites), "weather-gaps")
+    filled = gaps.filter("from_site IS NOT NULL")
+    append_missing(own.unionByName(filled, allowMissingColumns=True), table, ["site_id", "polled_at"])
+    return gaps
+
+
 def backfill_control_log(spark: SparkSession, folder: str, start_day: dt.date = DEFAULT_BACKFILL[0],
                          end_day: dt.date = DEFAULT_BACKFILL[1], table: str | None = None) -> DataFrame:
     """Compute the log of the days in [start_day, end_day) anew and put it in place of what the

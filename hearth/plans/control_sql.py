@@ -253,3 +253,41 @@ OVERRIDE_PERIODS_SQL = _periods_sql("override <> 0", True)
 
 BACKFILL_CONTROL_LOG_SQL = (f"WITH {_BASE} SELECT {_LOG_SELECT} FROM lg "
                             "WHERE day >= DATE '2024-12-09' AND day < DATE '2024-12-16'")
+
+# The log over sweeps put together from single reads, with ticks on the default grid: both stand
+# in for the stored tables of the same name.  No two sweeps of a site may share a time.
+_SWEEPS = ", ".join(f"arg_min(value, attempt) FILTER (WHERE channel = '{c.upper()}' AND isfinite(value)) AS {c}" for c in _CH)
+GATEWAY_CONTROL_LOG_SQL = f"""WITH mapped AS (
+SELECT s.*, d.channel FROM (SELECT DISTINCT * FROM device_samples) s LEFT JOIN sensor_devices d USING (site_id, device_id)),
+sensor_readings AS (SELECT site_id, max(ts) AS ts, max(ts) AS received_at, {_SWEEPS} FROM mapped GROUP BY site_id, sweep_id),
+control_ticks AS (SELECT DISTINCT site_id, (CAST(d AS TIMESTAMP) + to_seconds(120 * k))::TIMESTAMP AS ts
+                  FROM (SELECT DISTINCT site_id, CAST(ts AS DATE) AS d FROM sensor_readings) s, range(1, 721) r(k)),
+{_BASE} SELECT {_LOG_SELECT} FROM lg"""
+
+# ``hl``: what each log row adds to the load, and from when to when, in UTC.
+FLEET_HEATING_LOAD_SQL = f"""WITH {_BASE},
+nx AS (SELECT site_id, ts::TIMESTAMP AS ts, lead(ts::TIMESTAMP) OVER (PARTITION BY site_id ORDER BY ts) AS next_ts,
+              (coalesce(v1u = 1, false)::INT + coalesce(v2m = 1, false)::INT + coalesce(v3g = 1, false)::INT) AS zones FROM lg),
+hl AS (SELECT ts - to_minutes(coalesce(utc_offset_min, -300)::BIGINT) AS a, zones,
+              least(coalesce(next_ts, ts + INTERVAL 240 SECOND), ts + INTERVAL 240 SECOND) - to_minutes(coalesce(utc_offset_min, -300)::BIGINT) AS b
+       FROM nx LEFT JOIN sites USING (site_id)),
+hr AS (SELECT date_trunc('hour', a)::TIMESTAMP AS hour FROM hl UNION SELECT date_trunc('hour', b - INTERVAL 1 MICROSECOND)::TIMESTAMP FROM hl),
+mo AS (SELECT hour, hour AS moment FROM hr UNION SELECT date_trunc('hour', a)::TIMESTAMP, a FROM hl),
+ld AS (SELECT hour, moment, coalesce(sum(zones), 0)::BIGINT AS load FROM mo LEFT JOIN hl ON a <= moment AND moment < b GROUP BY hour, moment),
+mn AS (SELECT hour, sum(zones * (epoch_us(least(b, hour + INTERVAL 1 HOUR)) - epoch_us(greatest(a, hour)))) / 3.6e9 AS mean_zones
+       FROM hr JOIN hl ON a < hour + INTERVAL 1 HOUR AND b > hour GROUP BY hour),
+pk AS (SELECT * FROM ld QUALIFY row_number() OVER (PARTITION BY hour ORDER BY load DESC, moment) = 1)
+SELECT hour, load AS peak_zones, moment AS peak_at, mean_zones FROM pk JOIN mn USING (hour)"""
+
+# Every gap with every observation that might fill it.
+FILL_WEATHER_GAPS_SQL = f"""WITH {_BASE},
+st AS (SELECT p.site_id, p.polled_at, s.station, to_minutes(coalesce(s.utc_offset_min, -300)::BIGINT) AS off
+       FROM (SELECT DISTINCT site_id, polled_at::TIMESTAMP AS polled_at FROM weather_payloads) p LEFT JOIN sites s USING (site_id)),
+own AS (SELECT site_id, polled_at::TIMESTAMP AS polled_at, {", ".join(_WT)} FROM ob),
+dn AS (SELECT own.*, st.station, st.off FROM own JOIN st USING (site_id, polled_at)),
+pr AS (SELECT g.site_id, g.polled_at, d.site_id AS from_site, (d.wt_time - d.off + g.off)::TIMESTAMP AS wt_time, {", ".join("d." + c for c in _WT[1:])}
+       FROM st g ANTI JOIN own USING (site_id, polled_at)
+       LEFT JOIN dn d ON d.station = g.station AND d.site_id <> g.site_id AND d.polled_at - d.off <= g.polled_at - g.off
+            AND d.polled_at - d.off >= g.polled_at - g.off - INTERVAL 2 HOUR
+       QUALIFY row_number() OVER (PARTITION BY g.site_id, g.polled_at ORDER BY d.polled_at - d.off DESC NULLS LAST, d.site_id) = 1)
+SELECT * FROM pr"""

@@ -71,6 +71,12 @@ def heating_cycles(spark: SparkSession, folder: str) -> DataFrame:
     return runs.heating_cycles(written(rows.dropDuplicates(["site_id", "ts"]), "log-rows"))
 
 
+def setpoint_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each zone took to reach a raised target."""
+    rows = heating_log(spark, folder).select("site_id", "ts", "ta_out", *[c for _, a, t in runs.TARGETS for c in (a, t)])
+    return runs.setpoint_recovery(written(rows.dropDuplicates(["site_id", "ts"]), "log-rows"))
+
+
 def publish_dashboard(spark: SparkSession, folder: str, today: dt.date | str | None = None, path: str | None = None) -> DataFrame:
     """Publish each site's dashboard of ``today``, by default of its last day in the log.
 

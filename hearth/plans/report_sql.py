@@ -107,3 +107,17 @@ n AS (SELECT *, coalesce(lag(v IS NULL) OVER w, false) AS before, lag(v) OVER w
 r AS (SELECT *, sum((NOT before)::INT) OVER (PARTITION BY site_id, channel ORDER BY ts) AS run FROM n WHERE v IS NULL)
 SELECT site_id, channel, min(ts) AS start_ts, arg_max_null(next_ts, ts) AS end_ts, count(*) AS n_missed, arg_min_null(prior, ts) AS last_value
 FROM r GROUP BY site_id, channel, run"""
+
+# Stretches of an equal target, numbered by the rows at which it changes.
+SETPOINT_RECOVERY_SQL = f"""WITH {LOG_DISTINCT},
+z AS (SELECT site_id, ts, ta_out, zone, air, tg, max(ts) OVER (PARTITION BY site_id) AS stop FROM ld,
+      LATERAL (VALUES ('Upstair', ta_u, ta_u_tg), ('Main', ta_m, ta_m_tg), ('Garage', ta_g, ta_g_tg)) t(zone, air, tg)),
+n AS (SELECT *, lag(tg) OVER w AS before, epoch_us(ts) - epoch_us(lag(ts) OVER w) <= 240000000 AS near
+      FROM z WINDOW w AS (PARTITION BY site_id, zone ORDER BY ts)),
+r AS (SELECT *, sum((tg IS DISTINCT FROM before)::INT) OVER (PARTITION BY site_id, zone ORDER BY ts) AS run FROM n),
+g AS (SELECT site_id, zone, min(ts) AS rise_ts, arg_min_null(before, ts) AS target_before, min(tg) AS target, arg_min_null(air, ts) AS air_start,
+             arg_min_null(ta_out, ts) AS out_start, min(ts) FILTER (WHERE air >= tg) AS reached_ts, max(ts) < max(stop) AS ended, arg_min_null(near, ts) AS near
+      FROM r GROUP BY site_id, zone, run)
+SELECT site_id, zone, rise_ts, target_before, target, air_start, out_start, reached_ts,
+       (epoch_us(reached_ts) - epoch_us(rise_ts)) / 1e6 AS duration_s, ended
+FROM g WHERE near AND target > target_before"""
