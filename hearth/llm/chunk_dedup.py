@@ -14,9 +14,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm.corpus import documents, saved
+from hearth.llm.corpus import documents, saved, text_hash
 from hearth.llm.lookup import lookup_table
-from hearth.llm.spans import cut_out, text_hash
+from hearth.llm.spans import cut_out
 
 # A cut is possible after one byte in CUT_EVERY, at least MIN_CHUNK bytes after the last.
 # Chunks at the ends of a passage never match, so they must be short beside MIN_PASSAGE.

@@ -6,7 +6,7 @@ import ctypes
 from functools import lru_cache, wraps
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.session import scratch_dir
@@ -31,10 +31,24 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def without(docs: DataFrame, rejected: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``docs`` less the rows whose key is in ``rejected``; rows without a key stay."""
-    gone = rejected.select(F.col(key).alias("_gone")).distinct()
-    return docs.join(gone, docs[key] == gone["_gone"], "left_anti")
+def text_hash() -> Column:
+    """Tells apart documents that share a doc_id; documents equal in both are one and the same."""
+    return F.xxhash64("text").alias("text_hash")
+
+
+def _chosen(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    rows = rows.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    return docs.join(rows, docs["doc_id"].eqNullSafe(rows["_id"]) & (F.xxhash64(docs["text"]) == rows["_hash"]), how)
+
+
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``docs`` less those in ``rejected`` (doc_id, text_hash), which may have no doc_id or share one with others."""
+    return _chosen(docs, rejected, "left_anti")
+
+
+def only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Those of ``docs`` that are in ``wanted`` (doc_id, text_hash)."""
+    return _chosen(docs, wanted, "left_semi")
 
 
 def release_memory() -> None:

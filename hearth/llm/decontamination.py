@@ -8,13 +8,17 @@ piece that occurs is the whole item compared, by Myers' bit-parallel edit distan
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import ahocorasick
 import pyarrow as pa
+import pyarrow.dataset as pads
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm.corpus import documents, saved, without
+from hearth.llm.corpus import documents, saved, text_hash, without, worker_cache
+from hearth.session import scratch_dir
 
 # Errors allowed per character of an item.
 ERROR_RATE = 0.05
@@ -86,35 +90,42 @@ class ItemSearch:
         return found
 
 
+@worker_cache(maxsize=1)
+def _search(path: str, error_rate: float) -> ItemSearch:
+    """The search for the items stored at ``path``, kept by a worker for its next tasks."""
+    store, where = FileSystem.from_uri(path)
+    rows = pads.dataset(where, filesystem=store, format="parquet").to_table(["item_id", "text"]).to_pylist()
+    return ItemSearch([(r["item_id"], t) for r in rows if (t := normalised(r["text"]))], error_rate)
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
-    """(doc_id, item_id, distance, end) for each ``benchmark`` (item_id, text) item in a document.
+    """(doc_id, item_id, distance, end, text_hash) for each ``benchmark`` (item_id, text) item in a document.
 
     Case and white space do not count; ``end`` is a position in the text so normalised.  An item
-    found several times in a document gives its closest match.  Null and empty texts and items
-    match nothing.  A benchmark too large for one search is split over several passes."""
+    found several times in a document gives its closest match; repeated documents and items give
+    theirs each.  Null and empty texts and items match nothing.  Tasks read the benchmark from the
+    shared folder; one too large for one search is split over several passes."""
+    path = scratch_dir(docs.sparkSession, "benchmark")
     size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = max(1, math.ceil(size / PASS_CHARS))
-    found = []
-    for n in range(passes):
-        part = benchmark.filter(F.pmod(F.xxhash64("text"), F.lit(passes)) == n).select("item_id", "text")
-        items = [(r.item_id, t) for r in part.toLocalIterator() if (t := normalised(r.text))]
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)).alias("part")
+    items = benchmark.filter("trim(text) <> ''").select(F.col("item_id").cast("long"), "text", part)
+    items.repartition("part").write.partitionBy("part").parquet(path)
 
-        def search(batches, items=items):
-            find = ItemSearch([(i, t) for i, (_, t) in enumerate(items)], error_rate)
+    def matches(part: int) -> DataFrame:
+        def search(batches):
+            find = _search(f"{path}/part={part}", error_rate)
             for batch in batches:
-                rows = [(doc.as_py(), items[i][0], d, end)
-                        for doc, text in zip(batch.column(0), batch.column(1)) for i, d, end in find(normalised(text.as_py()))]
-                yield pa.record_batch([pa.array(c, "int64") for c in zip(*rows)] or [pa.array([], "int64")] * 4,
-                                      ["doc_id", "item_id", "distance", "end"])
-
-        if items:
-            found.append(docs.select("doc_id", "text").mapInArrow(search, "doc_id long, item_id long, distance long, end long"))
-    if not found:
-        return docs.select("doc_id", *(F.lit(0).cast("long").alias(c) for c in ("item_id", "distance", "end"))).limit(0)
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionByName(more)
-    return out
+                rows = [(doc.as_py(), *match, hash_.as_py()) for doc, text, hash_ in zip(*batch.columns) for match in find(normalised(text.as_py()))]
+                yield pa.record_batch([pa.array(c, "int64") for c in zip(*rows)] or [pa.array([], "int64")] * 5,
+                                      ["doc_id", "item_id", "distance", "end", "text_hash"])
+
+        return docs.select("doc_id", "text", text_hash()).mapInArrow(search, "doc_id long, item_id long, distance long, end long, text_hash long")
+
+    parts = [r.part for r in docs.sparkSession.read.schema("part long").parquet(path).distinct().collect()] if size else []
+    if not parts:
+        return docs.select("doc_id", *(F.lit(0).cast("long").alias(c) for c in ("item_id", "distance", "end", "text_hash"))).limit(0)
+    return reduce(DataFrame.unionByName, map(matches, sorted(parts)))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

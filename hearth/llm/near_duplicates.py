@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.llm.components import connected_components
-from hearth.llm.corpus import SPACES, documents, saved, without
+from hearth.llm.corpus import SPACES, documents, only, saved, text_hash, without
 
 WORD = re.compile(f"[^{SPACES}]+".encode())
 SEED = 42
@@ -44,13 +44,13 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 
 def with_fingerprint(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """(doc_id, bits): each document's fingerprint as a signed 64-bit integer."""
+    """(doc_id, text_hash, bits): each document's fingerprint as a signed 64-bit integer."""
 
     @F.arrow_udf("long")
     def bits(texts: pa.Array) -> pa.Array:
         return pa.array(np.array([fingerprint(t.as_py(), shingle) for t in texts], np.uint64).view(np.int64))
 
-    return docs.select("doc_id", bits("text").alias("bits"))
+    return docs.select("doc_id", text_hash(), bits("text").alias("bits"))
 
 
 class BKTree:
@@ -141,27 +141,36 @@ def fingerprint_links(values: DataFrame, radius: int = 2) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """(doc_id, fingerprint, component_id): the smallest doc_id reachable over near fingerprints.
+    """(doc_id, fingerprint, component_id, text_hash, first): the smallest doc_id reachable over near fingerprints.
 
     Documents without words (null, empty or blank text) share fingerprint zero and link like any
     other.  Shorter texts than a shingle count as one shingle.  Rows without a doc_id get a
-    group too, but never name it; an empty table gives an empty result."""
+    group too, but never name it; an empty table gives an empty result.  ``first`` marks the document
+    that stands for its group: the one of component_id or, if no row has an id, of the smallest text
+    hash.  Where that row is repeated, all its copies are marked."""
     marked = saved(with_fingerprint(docs, shingle), "fingerprints")
-    values = saved(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "fingerprint-values")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash"))
+    values = saved(marked.groupBy("bits").agg(least.alias("least")), "fingerprint-values")
     roots = connected_components(fingerprint_links(values, radius))
     rooted = values.join(roots, F.col("bits") == F.col("node"), "left").select(
-        "bits", "first_id", F.coalesce("root", "bits").alias("root"))
-    least = rooted.groupBy(F.col("root").alias("r")).agg(F.min("first_id").alias("component_id"))
-    named = saved(rooted.join(least, F.col("root") == F.col("r")).select(F.col("bits").alias("b"), "component_id"),
+        "bits", "least", F.coalesce("root", "bits").alias("root"))
+    least = rooted.groupBy(F.col("root").alias("r")).agg(F.min("least").alias("first"))
+    named = saved(rooted.join(least, F.col("root") == F.col("r")).select(F.col("bits").alias("b"), "first"),
                   "fingerprint-groups")
     hexed = F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint")
-    return marked.join(named, F.col("bits") == F.col("b")).select("doc_id", hexed, "component_id")
+    first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    return marked.join(named, F.col("bits") == F.col("b")).select(
+        "doc_id", hexed, F.col("first.doc_id").alias("component_id"), "text_hash", first.alias("first"))
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """``docs`` with only the document of smallest doc_id left of each near-duplicate group."""
-    groups = near_duplicate_groups(docs, shingle, radius)
-    return without(docs, groups.filter("doc_id <> component_id"))
+    """``docs`` with one row left of each near-duplicate group: the document of the smallest doc_id.
+
+    Where that very row comes several times, one of its copies stays."""
+    groups = saved(near_duplicate_groups(docs, shingle, radius).select("doc_id", "text_hash", "first"), "near-duplicates")
+    repeated = saved(groups.filter("first").groupBy("doc_id", "text_hash").count().filter("count > 1").drop("count"), "repeated-rows")
+    gone = groups.filter("not first").drop("first").unionByName(repeated)
+    return without(docs, gone).unionByName(only(docs, repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def corpus_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

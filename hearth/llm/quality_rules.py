@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm.corpus import SPACES, documents, saved, without
+from hearth.llm.corpus import SPACES, documents, saved, text_hash, without
 from hearth.llm.kneser_ney import Model, surprise, train
 
 WORD = re.compile(f"[^{SPACES}]+")
@@ -80,7 +80,7 @@ def half(other: bool):
 
 
 def measured(docs: DataFrame, model: Model) -> DataFrame:
-    """(doc_id, lang, n_bytes, the MEASURES, surprise) of each document."""
+    """(doc_id, text_hash, lang, n_bytes, the MEASURES, surprise) of each document."""
     fields = ", ".join(f"{m} long" for m in MEASURES)
 
     @F.arrow_udf(f"{fields}, surprise double")
@@ -92,8 +92,8 @@ def measured(docs: DataFrame, model: Model) -> DataFrame:
             [*MEASURES, "surprise"])
 
     lang = F.coalesce("lang", F.lit("")).alias("lang")
-    return docs.select("doc_id", lang, F.octet_length("text").alias("n_bytes"), measure(half(other=True), "text").alias("m")).select(
-        "doc_id", "lang", "n_bytes", "m.*")
+    return docs.select("doc_id", text_hash(), lang, F.octet_length("text").alias("n_bytes"), measure(half(other=True), "text").alias("m")).select(
+        "doc_id", "text_hash", "lang", "n_bytes", "m.*")
 
 
 def bands(scores: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def bands(scores: DataFrame) -> DataFrame:
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
-    """(doc_id, MEASURES, base_failed, perplexity, kept) for each of ``docs`` (doc_id, lang, text).
+    """(doc_id, MEASURES, base_failed, perplexity, kept, text_hash) for each of ``docs`` (doc_id, lang, text).
 
     Null texts count as empty and fail the plain rules.  Documents without a language form a
     group of their own.  Repeated rows each count and get equal verdicts.  A language without
@@ -119,11 +119,11 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     usual = F.col("surprise").between(F.col("low") - chance, F.col("high") + chance)
     return scores.join(allowed, F.col("lang") == F.col("band_lang"), "left").select(
         "doc_id", *MEASURES, failed.alias("base_failed"), F.exp("surprise").alias("perplexity"),
-        (~failed & F.coalesce(usual, F.lit(True))).alias("kept"))
+        (~failed & F.coalesce(usual, F.lit(True))).alias("kept"), "text_hash")
 
 
 def with_good_quality(docs: DataFrame) -> DataFrame:
-    """``docs`` without those that the quality rules reject."""
+    """``docs`` without those that the quality rules reject, each row judged by its own text."""
     return without(docs, quality_verdicts(docs).filter("not kept"))
 
 

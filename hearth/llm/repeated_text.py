@@ -20,8 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm.corpus import documents, saved
-from hearth.llm.spans import cut_out, text_hash
+from hearth.llm.corpus import documents, saved, text_hash
+from hearth.llm.spans import cut_out
 from hearth.llm.suffix_groups import suffix_array
 
 WINDOW = 400

@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def text_hash() -> Column:
-    """Tells apart documents that share a doc_id; documents equal in both are one and the same."""
-    return F.xxhash64("text").alias("text_hash")
+from hearth.llm.corpus import text_hash
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:

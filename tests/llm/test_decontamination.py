@@ -56,5 +56,8 @@ def test_documents(spark, monkeypatch):
         found = sorted((r.doc_id, r.item_id, r.distance) for r in benchmark_matches(docs, bench).collect())
         assert found == [(1, 7, 0), (5, 7, 1), (5, 7, 1)]
     assert sorted((r.doc_id or 0) for r in without_benchmark(docs, bench).collect()) == [0, 2, 3, 4]
+    # One row without an id and one that shares its id with a clean text hold the item.
+    mixed = spark.createDataFrame([(None, item), (None, "clean"), (1, item), (1, "clean too"), (1, "clean too")], "doc_id long, text string")
+    assert sorted(r.text for r in without_benchmark(mixed, bench).collect()) == ["clean", "clean too", "clean too"]
     assert benchmark_matches(docs, bench.limit(0)).count() == 0 and without_benchmark(docs.limit(0), bench).count() == 0
     assert normalised(None) == ""

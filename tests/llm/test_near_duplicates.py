@@ -54,6 +54,15 @@ def test_groups_match_brute_force(spark):
     assert left == {i for i, (_, c) in found.items() if i == c}
 
 
+def test_one_row_of_a_group_stays(spark):
+    text, other, third = "one two three four", "five six seven eight", "nine ten eleven twelve"
+    rows = [(3, text, "a"), (3, text, "b"), (7, text, "c"), (None, text, "d"), (3, other, "e"), (None, third, "f"), (None, third, "g"), (None, None, "h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, first string")
+    left = without_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted(((r.doc_id or 0, r.text or "") for r in left.collect())) == [(0, ""), (0, third), (3, other), (3, text)]
+
+
 def test_split_shards_lose_no_link(spark, monkeypatch):
     import hearth.llm.near_duplicates as m
 
