@@ -35,6 +35,28 @@ SENTENCES = {
     "bsd-source": ["Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."],
     "bsd-binary": ["Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."],
     "bsd-endorse": ["Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."],
+    "apache-copy": ["You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0.", "You may obtain a copy of the License at https://www.apache.org/licenses/LICENSE-2.0."],
+    "apache-basis": ["Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."],
+    "apache-see": ["See the License for the specific language governing permissions and limitations under the License."],
+    "apache-2-title": ["Apache License Version 2.0, January 2004 http://www.apache.org/licenses/."],
+    "apache-terms": ["TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION."],
+    "gpl-2-only": ["you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation."],
+    "lgpl-grant": ["you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation;"],
+    "lgpl-2.1-later": ["either version 2.1 of the License, or (at your option) any later version."],
+    "lgpl-3-later": ["you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
+    "lgpl-3-name": ["Licensed under the GNU Lesser General Public License, version 3.", "Released under the GNU Lesser General Public License, version 3.", "This work is licensed under the GNU Lesser General Public License, version 3."],
+    "agpl-3-later": ["you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
+    "agpl-3-name": ["Licensed under the GNU Affero General Public License, version 3.", "Released under the GNU Affero General Public License, version 3.", "This work is licensed under the GNU Affero General Public License, version 3."],
+    "mpl-subject": ["This Source Code Form is subject to the terms of the Mozilla Public License, v."],
+    "mpl-2-copy": ["If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.", "If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."],
+    "mpl-2-name": ["Licensed under the Mozilla Public License, version 2.0.", "Released under the Mozilla Public License, version 2.0.", "This work is licensed under the Mozilla Public License, version 2.0.", "Mozilla Public License Version 2.0."],
+    "epl-2-terms": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/.", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0 which accompanies this distribution,"],
+    "epl-2-name": ["Licensed under the Eclipse Public License, version 2.0.", "Released under the Eclipse Public License, version 2.0.", "This work is licensed under the Eclipse Public License, version 2.0.", "Eclipse Public License - v 2.0."],
+    "isc-grant": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."],
+    "isc-name": ["Licensed under the ISC License.", "Released under the ISC License.", "This work is licensed under the ISC License."],
+    "0bsd-grant": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."],
+    "unlicense-domain": ["This is free and unencumbered software released into the public domain."],
+    "unlicense-grant": ["Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means."],
 }
 # Licence and the sentences that state it, in order.
 RULES = [
@@ -43,8 +65,26 @@ RULES = [
     ("MIT", ["mit-name", "mit-grant", "mit-notice"]),
     ("MIT", ["mit-grant", "mit-notice"]),
     ("MIT", ["mit-name"]),
+    ("Apache-2.0", ["apache-2-name", "apache-comply", "apache-copy", "apache-basis", "apache-see"]),
     ("Apache-2.0", ["apache-2-name", "apache-comply"]),
     ("Apache-2.0", ["apache-2-name"]),
+    ("Apache-2.0", ["apache-2-title", "apache-terms"]),
+    ("Apache-2.0", ["apache-2-title"]),
+    ("GPL-2.0-only", ["gpl-2-only"]),
+    ("LGPL-2.1-or-later", ["lgpl-grant", "lgpl-2.1-later"]),
+    ("LGPL-3.0-or-later", ["lgpl-3-later"]),
+    ("LGPL-3.0-only", ["lgpl-3-name"]),
+    ("AGPL-3.0-or-later", ["agpl-3-later"]),
+    ("AGPL-3.0-only", ["agpl-3-name"]),
+    ("MPL-2.0", ["mpl-subject", "mpl-2-copy"]),
+    ("MPL-2.0", ["mpl-2-name"]),
+    ("EPL-2.0", ["epl-2-terms"]),
+    ("EPL-2.0", ["epl-2-name"]),
+    ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-name"]),
+    ("0BSD", ["0bsd-grant"]),
+    ("Unlicense", ["unlicense-domain", "unlicense-grant"]),
+    ("Unlicense", ["unlicense-domain"]),
     ("GPL-2.0-or-later", ["gpl-grant", "gpl-2-later"]),
     ("GPL-3.0-or-later", ["gpl-3-later"]),
     ("GPL-3.0-only", ["gpl-3-name"]),
@@ -52,7 +92,7 @@ RULES = [
     ("CC-BY-4.0", ["cc-by-4-name"]),
 ]
 # Every known sentence has one of these words; other texts need no closer look.
-TELLTALE = "(?i)licen[sc]e|permission|permitted|redistribut|compliance"
+TELLTALE = "(?i)licen[sc]e|permission|permitted|redistribut|compliance|mozilla|unencumbered|anyone is free to copy|terms and conditions"
 # Sentences end at these marks before white space; any line break may begin or end one as well.
 SENTENCE_END = r"(?<=[.:;!?])\s+"
 

@@ -28,7 +28,20 @@ def test_wrapped_texts_under_headings(spark):
     mit = wrapped("MIT License", "Copyright (c) 2024 A. Name", first["mit-grant"], first["mit-notice"], "THE SOFTWARE IS PROVIDED \"AS IS\"")
     bsd = wrapped("BSD 3-Clause License", "Copyright (c) 2024, A. Name", first["bsd-grant"], "1. " + first["bsd-source"],
                   "2. " + first["bsd-binary"], "3. " + first["bsd-endorse"], "THIS SOFTWARE IS PROVIDED")
+    apache = wrapped('Copyright 2024 A. Name', first["apache-2-name"].rstrip(".") + ' (the "License"); ' + first["apache-comply"] + " You may obtain a copy of the License at",
+                     "    http://www.apache.org/licenses/LICENSE-2.0", first["apache-basis"] + " " + first["apache-see"])
+    mozilla = wrapped(first["mpl-subject"] + " 2.0. " + first["mpl-2-copy"])
+    lesser = wrapped("This library is free software; " + first["lgpl-grant"] + " " + first["lgpl-2.1-later"], "This library is distributed in the hope that it will be useful")
+    affero = wrapped("This program is free software: " + first["agpl-3-later"])
     rows = {
+        "apache": (apache, ["Apache-2.0"]),
+        "apache in comments": ("\n".join("# " + x for x in apache.split("\n")), ["Apache-2.0"]),
+        "apache text": (wrapped("Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/", first["apache-terms"], "1. Definitions."), ["Apache-2.0"]),
+        "mozilla": (mozilla, ["MPL-2.0"]),
+        "lesser": (lesser, ["LGPL-2.1-or-later"]),
+        "affero": (affero, ["AGPL-3.0-or-later"]),
+        "isc": (wrapped("ISC License", "Copyright (c) 2024, A. Name", first["isc-grant"], "THE SOFTWARE IS PROVIDED"), ["ISC"]),
+        "unlicense": (wrapped(first["unlicense-domain"], first["unlicense-grant"]), ["Unlicense"]),
         "mit": (mit, ["MIT"]),
         "comment": ("/*\n" + "\n".join(f" * {x}".rstrip() for x in mit.split("\n")) + "\n */\nint x;", ["MIT"]),
         "windows": (mit.replace("\n", "\r\n"), ["MIT"]),
