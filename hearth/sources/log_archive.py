@@ -8,6 +8,8 @@ headers with units; their column order differs between files and some lack
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,8 @@ LEGACY_PATH_PATTERNS = [
 ]
 # Wider lines than any layout has are set aside unread.
 MAX_CSV_COLUMNS = 64
+# Found in every header line; only such lines are searched for column names.
+NAMES_COLUMN = '(^|,)"?(?=[A-Za-z])(' + "|".join(re.escape(h) for h in CSV_HEADERS.values()) + ")"
 CSV_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?$"
 
 
@@ -81,21 +85,18 @@ def upsert_archive(batch: DataFrame, path: str) -> DataFrame:
 
 
 def _with_csv_slots(lines: DataFrame) -> DataFrame:
-    """Add ``slots``: the fields of each line in ``MAX_CSV_COLUMNS`` slots; empty fields
-    and unused trailing slots are both NULL.
+    """Add ``slots``, the fields of each line; empty fields are NULL.
 
-    The line is parsed once, inside a generator: the optimizer would otherwise inline the
-    parse into every slot that reads a field of it (field reads count as cheap), giving
-    each task one CSV parser per slot."""
+    Only lines with quotes need the CSV parser.  Its result passes through a lambda, and the slots
+    through a generator: the optimizer would otherwise parse a line anew for every field read, and
+    with a column for each slot the compiled code would grow too large for the JVM to optimize."""
     schema = ", ".join(f"c{i} STRING" for i in range(MAX_CSV_COLUMNS))
     options = {"mode": "PERMISSIVE", "maxColumns": str(MAX_CSV_COLUMNS + 1)}
-    parsed = lines.select("*", F.explode(F.array(F.from_csv(F.when(F.col("commas") < MAX_CSV_COLUMNS, F.col("line")), schema, options))).alias("_parsed"))
-    return parsed.withColumn("slots", F.array(*[F.col(f"_parsed.c{i}") for i in range(MAX_CSV_COLUMNS)])).drop(
-        "_parsed")
-
-
-def _num(text: Column) -> Column:
-    return text.try_cast("double")
+    parsed = F.transform(F.array("line"), lambda line: F.from_csv(line, schema, options))
+    quoted = F.transform(parsed, lambda row: F.array(*[row[f"c{i}"] for i in range(MAX_CSV_COLUMNS)]))[0]
+    bare = F.transform(F.split("line", ","), lambda field: F.when(field != "", field))
+    slots = F.when(F.col("commas") < MAX_CSV_COLUMNS, F.when(F.contains("line", F.lit('"')), quoted).otherwise(bare))
+    return lines.select("*", F.explode(F.array(slots)).alias("slots"))
 
 
 def read_legacy_logs(spark: SparkSession, paths: list[str] | str) -> tuple[DataFrame, DataFrame]:
@@ -106,15 +107,16 @@ def read_legacy_logs(spark: SparkSession, paths: list[str] | str) -> tuple[DataF
     ``CSV_HEADERS`` (or lacks DateTime) goes to quarantine with its lines, never read
     by position.  site_id and day come from the file path.
     """
-    lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+    lines = spark.read.option("recursiveFileLookup", True).text(paths).select(
+        F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")).filter(F.length(F.trim("line")) > 0)
     lines = lines.withColumn("commas", F.length("line") - F.length(F.replace("line", F.lit(","), F.lit(""))))
-    lines = _with_csv_slots(lines.filter(F.length(F.trim("line")) > 0))
-    # Header names are never empty, so a header's width is its count of non-NULL slots.
-    lines = lines.withColumn("fields", F.filter("slots", lambda x: x.isNotNull()))
     known = F.array(*[F.lit(h) for h in CSV_HEADERS.values()])
+    # Header names are never empty, so a header's width is its count of non-NULL slots.
+    fields = F.filter("slots", lambda x: x.isNotNull())
     # A header line holds column names, not values: DateTime or at least two known names.
-    is_header = F.array_contains("fields", "DateTime") | (F.size(F.array_intersect("fields", known)) >= 2)
-    headers = lines.filter(is_header).select("file", F.col("fields").alias("names"))
+    is_header = F.coalesce(F.when(F.col("line").rlike(NAMES_COLUMN), F.array_contains(fields, "DateTime")
+                                  | (F.size(F.array_intersect(fields, known)) >= 2)), F.lit(False))
+    headers = _with_csv_slots(lines.filter(F.col("line").rlike(NAMES_COLUMN))).filter(is_header).select("file", fields.alias("names"))
     headers = headers.withColumn(
         "bad_header",
         (F.size(F.array_except("names", known)) > 0) | ~F.array_contains("names", "DateTime")
@@ -123,31 +125,37 @@ def read_legacy_logs(spark: SparkSession, paths: list[str] | str) -> tuple[DataF
     # One header a file: with a second one that differs, a line's layout is unknown.
     headers = headers.groupBy("file").agg(
         F.min("names").alias("names"), (F.max("bad_header") | (F.min("names") != F.max("names"))).alias("bad_header"))
-    data = lines.filter(~F.coalesce(is_header, F.lit(False))).join(headers, "file", "left")
-    width = F.size("names")
-    data = data.withColumn("values", F.slice("slots", F.lit(1), width)).withColumn(
-        "extra", F.filter(F.slice("slots", width + 1, F.lit(MAX_CSV_COLUMNS)), lambda x: x.isNotNull()))
-    unknown = F.coalesce(F.col("bad_header") | (F.size("extra") > 0) | (F.col("commas") >= MAX_CSV_COLUMNS), F.lit(True))
-    data = data.withColumn("m", F.when(~unknown, F.map_from_arrays("names", "values")))
-
-    def cell(col: str) -> Column:
-        text = F.trim(F.try_element_at(F.col("m"), F.lit(CSV_HEADERS[col])))
+    places = F.transform(known, lambda name: F.array_position("names", name).cast("int"))
+    headers = headers.select("file", "bad_header", F.size("names").alias("width"), places.alias("places"))
+    data = _with_csv_slots(lines.join(headers, "file", "left")).filter(~is_header)
+    extra = F.exists(F.slice("slots", F.col("width") + 1, F.lit(MAX_CSV_COLUMNS)), lambda x: x.isNotNull())
+    unknown = F.coalesce(F.col("bad_header") | extra | (F.col("commas") >= MAX_CSV_COLUMNS), F.lit(True))
+
+    def cell(place: Column) -> Column:
+        text = F.trim(F.get("slots", place - 1))
         return F.when((text != "") & (F.lower(text) != "nan"), text)
 
+    no_number = [at for at, c in enumerate(CSV_HEADERS) if c in ("ts", "wt_time", "wt_sta")]
+
+    def read(texts: Column) -> Column:
+        numbers = F.transform(texts, lambda text, at: F.when(~at.isin(no_number), text.try_cast("double")))
+        return F.struct(texts.alias("texts"), numbers.alias("numbers"))
+
+    # All cells in one array, made inside a generator: each is then worked out once, not for every use.
+    cells = F.transform(F.array(F.transform("places", cell)), read)
+    data = data.select("file", "line", "commas", "width", unknown.alias("unknown"), F.inline(cells))
     cols = {}
-    for c in LEGACY_COLUMNS:
-        if c in ("site_id", "day"):
-            continue
+    for at, c in enumerate(CSV_HEADERS):
+        text, number = F.col("texts")[at], F.col("numbers")[at]
         if c in ("ts", "wt_time"):
-            cols[c] = F.when(cell(c).rlike(CSV_TIME), F.try_to_timestamp(cell(c)))
+            cols[c] = F.when(text.rlike(CSV_TIME), F.try_to_timestamp(text))
         elif c == "n_readings":
-            cols[c] = _num(cell(c)).try_cast("bigint")
+            cols[c] = number.try_cast("bigint")
         elif c in INT_COLUMNS:
-            cols[c] = _num(cell(c)).try_cast("int")
-        elif c == "wt_sta":
-            cols[c] = cell(c)
+            cols[c] = number.try_cast("int")
         else:
-            cols[c] = _num(cell(c))
+            cols[c] = text if c == "wt_sta" else number
+
     def from_path(group: int) -> Column:
         found = [F.nullif(F.regexp_extract("file", p, group), F.lit("")) for p in LEGACY_PATH_PATTERNS]
         return F.coalesce(*found)
@@ -155,11 +163,9 @@ def read_legacy_logs(spark: SparkSession, paths: list[str] | str) -> tuple[DataF
     cols["site_id"] = from_path(1).cast("bigint")
     cols["day"] = F.to_date(from_path(2), "yyyyMMdd")
     unread = F.lit(False)
-    for c in LEGACY_COLUMNS:
-        if c not in ("site_id", "day"):
-            unread = unread | (cell(c).isNotNull() & cols[c].isNull())
-    reason = (F.when(unknown, "unknown_header_or_width").when(F.col("commas") + 1 < width, "cut_off")
+    for at, c in enumerate(CSV_HEADERS):
+        unread = unread | (F.col("texts")[at].isNotNull() & cols[c].isNull())
+    reason = (F.when(F.col("unknown"), "unknown_header_or_width").when(F.col("commas") + 1 < F.col("width"), "cut_off")
               .when(cols["ts"].isNull() | unread, "bad_value"))
-    data = data.withColumn("reason", reason)
-    rows = data.filter("reason IS NULL").select(*[cols[c].alias(c) for c in LEGACY_COLUMNS])
-    return rows, data.filter("reason IS NOT NULL").select("file", "line", "reason")
+    rows = data.filter(reason.isNull()).select(*[cols[c].alias(c) for c in LEGACY_COLUMNS])
+    return rows, data.select("file", "line", reason.alias("reason")).filter("reason IS NOT NULL")

@@ -136,6 +136,18 @@ def test_legacy_reader_binds_by_name_and_quarantines_unknown_headers(spark, tmp_
     assert [r.file.endswith("8/20240105_log.csv") for r in quarantine.collect()] == [True]
 
 
+def test_legacy_reader_finds_day_files_in_a_folder_and_reads_quoted_fields(spark, tmp_path):
+    for site in (7, 8):
+        f = tmp_path / "logs" / str(site) / "20240105_log.csv"
+        f.parent.mkdir(parents=True)
+        # Made-up lines; a quoted station name holds a comma.
+        f.write_text('"DateTime",WT_STA (name),TA_U (C)\n2024-01-05 12:00:00,"Hill, north",19.5\n2024-01-05 12:02:00,Hill,\n')
+    rows, aside = arch.read_legacy_logs(spark, str(tmp_path / "logs"))
+    assert sorted((r.site_id, r.ts.minute, r.wt_sta, r.ta_u) for r in rows.collect()) == [
+        (site, *rest) for site in (7, 8) for rest in ((0, "Hill, north", 19.5), (2, "Hill", None))]
+    assert aside.count() == 0
+
+
 def test_ingest_and_mode_appends_are_idempotent(spark, tmp_path):
     sites = table(spark, "sites", [dict(site_id=1, utc_offset_min=-300)])
     raw = table(spark, "sensor_readings", [
