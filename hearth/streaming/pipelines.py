@@ -217,30 +217,37 @@ def tick_average_stream(stream: DataFrame, delay_s: float = 0.0, width_s: int =
     counts.  A window is emitted once, when arrivals have passed its close by ``disorder_s``, the
     most by which readings may come out of the order of ``received_at``.  Time moves with
     arrivals, not with the sites' own clocks, so a fast clock closes no other site's window.
-    The state of a window is its readings of ``width_s`` seconds."""
+    The state is the readings of a site's open windows, kept together for each day, so that one call
+    handles many windows."""
     win = F.window("ts", f"{width_s} seconds")
-    close_us = F.unix_micros(win.end) + F.lit(int(delay_s * 1_000_000))
-    fields = ["ts_us", "received_us", *CHANNELS]
+    open_us = width_s * 1_000_000 + int(delay_s * 1_000_000)
+    fields = ["start_us", "ts_us", "received_us", *CHANNELS]
     counted = stream.withWatermark("received_at", f"{disorder_s} seconds").select(
-        "site_id", "received_at", F.unix_micros(win.start).alias("start_us"), close_us.alias("close_us"),
+        "site_id", "received_at", F.to_date(win.start).alias("day"), F.unix_micros(win.start).alias("start_us"),
         F.unix_micros("ts").alias("ts_us"), F.unix_micros("received_at").alias("received_us"), *CHANNELS,
-    ).filter(F.col("received_us") < F.col("close_us"))
+    ).filter(F.col("received_us") < F.col("start_us") + F.lit(open_us))
 
     def fold(key, batches, state):
-        held = [np.frombuffer(state.get[0]).reshape(-1, len(fields))] if state.exists else []
-        if state.hasTimedOut:
+        rows = np.frombuffer(state.get[0]).reshape(-1, len(fields)) if state.exists else np.empty((0, len(fields)))
+        if not state.hasTimedOut:
+            rows = np.concatenate([rows, *(b[fields].to_numpy("float64") for b in batches)])
+            rows = rows[np.lexsort((rows[:, 2], rows[:, 1]))]
+            rows = rows[np.diff(rows[:, 1], prepend=-np.inf) > 0]
+        now = state.getCurrentWatermarkMs()
+        # No reading that still arrives can count in these.
+        closed = rows[:, 0] + open_us <= now * 1000
+        if closed.all():
             state.remove()
-            means = pd.DataFrame(held[0][:, 2:], columns=CHANNELS).mean()
-            yield pd.DataFrame([{"site_id": key[0], "start_us": key[1], **means, "n_readings": len(held[0])}])
-            return
-        rows = np.concatenate([*held, *(b[fields].to_numpy("float64") for b in batches)])
-        rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
-        first = np.diff(rows[:, 0], prepend=-np.inf) > 0
-        state.update((rows[first].tobytes(),))
-        state.setTimeoutTimestamp(max(int(key[2]) // 1000, state.getCurrentWatermarkMs() + 1))
+        else:
+            state.update((rows[~closed].tobytes(),))
+            state.setTimeoutTimestamp(max(int(rows[~closed, 0].min() + open_us) // 1000, now + 1))
+        if closed.any():
+            windows = pd.DataFrame(rows[closed], columns=fields).groupby("start_us")
+            means = windows[CHANNELS].mean().assign(n_readings=windows.size()).reset_index()
+            yield means.astype({"start_us": "int64"}).assign(site_id=key[0])
 
     schema = "site_id BIGINT, start_us BIGINT, " + ", ".join(f"{c} DOUBLE" for c in CHANNELS) + ", n_readings BIGINT"
-    means = counted.groupBy("site_id", "start_us", "close_us").applyInPandasWithState(
+    means = counted.groupBy("site_id", "day").applyInPandasWithState(
         fold, schema, "readings BINARY", "append", GroupStateTimeout.EventTimeTimeout)
     return means.select(
         "site_id", F.timestamp_micros("start_us").alias("window_start"),
