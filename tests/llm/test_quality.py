@@ -89,6 +89,13 @@ def test_classifier_on_held_out_texts(spark, docs):
     assert not any(rows[i] for i in (*range(200, 204), 300, 302, 303)) and rows[301] is None
 
 
+def test_classifier_learns_from_every_trusted_text(spark, docs, monkeypatch):
+    learned = []
+    monkeypatch.setattr("hearth.llm.quality_classifier.train", lambda texts: learned.append(texts.count()) or train(texts))
+    classify_quality(docs.filter("doc_id < 100"), spark.range(1, 91).withColumnRenamed("id", "doc_id"))
+    assert learned == [90]
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert quality_verdicts(none).count() == 0
