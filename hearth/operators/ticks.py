@@ -94,20 +94,23 @@ def tick_average(readings: DataFrame, ticks: DataFrame, period_s: int = CONTROL_
 
 def grid_ticks(readings: DataFrame, period_s: int = CONTROL_PERIOD_S) -> DataFrame:
     """Default tick table: for every site and date with readings, ticks at midnight
-    plus k * period for k = 1 .. 86400/period (the last is the next midnight)."""
-    per_day = 86_400 // period_s
-    days = readings.select("site_id", F.to_date("ts").alias("d")).dropDuplicates()
-    grid = days.select(
-        "site_id",
-        F.explode(F.sequence(F.lit(1), F.lit(per_day))).alias("k"),
-        F.col("d"),
-    )
-    return grid.select(
+    plus k * period for k = 1 .. 86400/period (the last is the next midnight).
+
+    Days share no tick, so only days are made distinct, never their ticks.  Readings without a
+    time give a site one tick without a time."""
+    per_day = F.when(F.col("d").isNull(), 1).otherwise(86_400 // period_s)
+    days = readings.select("site_id", F.to_date("ts").alias("d")).distinct()
+    # Given a number of partitions, adaptive execution does not merge the few days into one
+    # task, which would then make all the ticks.
+    parts = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return days.repartition(parts, "site_id", "d").select(
+        "site_id", "d", F.explode(F.sequence(F.lit(1), per_day)).alias("k")
+    ).select(
         "site_id",
         F.timestamp_micros(
             F.unix_micros(F.col("d").cast("timestamp")) + F.col("k").cast("bigint") * F.lit(period_s * 1_000_000)
         ).alias("ts"),
-    ).dropDuplicates(["site_id", "ts"])
+    )
 
 
 def tick_gaps(ticks: DataFrame, limit_s: float = 240.0,

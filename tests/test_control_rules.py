@@ -173,6 +173,16 @@ def test_grid_log_covers_sites_without_ticks(spark):
     assert rows[1].n_readings == 0 and rows[1].v1u == 0
 
 
+def test_default_ticks_are_made_after_the_last_grouping(spark):
+    from hearth.operators.ticks import grid_ticks
+
+    # Two readings on one day and one on the next; the ticks of a day need not be held or compared.
+    ticks = grid_ticks(_readings(spark, [("2024-01-05 11:59:00", 1.0), ("2024-01-05 13:00:00", 1.0), ("2024-01-06 00:00:00", 1.0)]))
+    assert ticks.count() == ticks.distinct().count() == 1440
+    plan = ticks._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Aggregate")
+
+
 def test_damaged_weather_responses_stop_no_query(spark):
     from hearth.sources.weather import parse_attempts
 
