@@ -157,7 +157,8 @@ def control_log_grid_frame(ticks: DataFrame, readings_df: DataFrame, mode_reques
                            bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Control log on the default two-minute grid for sites with readings but no ticks;
     sites that kept a tick table are left out."""
-    with_ticks = ticks.select("site_id").dropDuplicates()
+    # A table of one column of sites: Spark sees its size and need not shuffle the readings.
+    with_ticks = written(ticks.select("site_id").distinct(), "sites-with-ticks")
     own = readings_df.join(with_ticks, "site_id", "left_anti")
     return control_log_frame(grid_ticks(own), own, mode_requests, schedule, valve_events, payloads, sites,
                              bucket_seconds, materialize=True)
