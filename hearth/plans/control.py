@@ -11,6 +11,7 @@ time bucket, so no task holds a site's whole history.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,14 +28,16 @@ from hearth.sources.tables import LOG_COLUMNS, OUTPUTS, day_files, read_table, r
 from hearth.sources.weather import OBS_COLUMNS, weather_observations
 
 
-def materialized(df: DataFrame, on: bool) -> DataFrame:
-    """``df`` checkpointed into ``spark.checkpoint.dir`` when ``on``.
+def materialized(df: DataFrame, on: bool | Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``df`` checkpointed into ``spark.checkpoint.dir`` when ``on``, or kept by ``on`` if that is a function.
 
     The tick-grain intermediates of the control log are read twice by each as-of pass;
     a checkpoint computes them once and cuts the lineage back to the raw readings, so a
     lost executor recomputes from the checkpoint, not from the whole input."""
     if not on:
         return df
+    if callable(on):
+        return on(df)
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -82,10 +85,12 @@ def tick_context(ticks: DataFrame, readings_df: DataFrame, mode_requests: DataFr
                  valve_events: DataFrame | None = None, observations: DataFrame | None = None,
                  period_s: int = CONTROL_PERIOD_S, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
                  intervals: DataFrame | None = None, counted_by_arrival: bool = False,
-                 apart_by: tuple[str, ...] = (), materialize: bool = False) -> DataFrame:
+                 apart_by: tuple[str, ...] = (),
+                 materialize: bool | Callable[[DataFrame], DataFrame] = False) -> DataFrame:
     """Per distinct tick: interval means, mode, targets and, when given, register
     flags and the latest weather observation (``_w`` struct) in one as-of pass.
-    With ``materialize`` the interval means and observations are checkpointed first."""
+    With ``materialize`` the interval means and observations are checkpointed first, or kept by it
+    if it is a function."""
     avg = materialized(tick_average(readings_df, ticks, period_s, bucket_seconds, intervals, counted_by_arrival, apart_by),
                        materialize)
     if observations is not None:

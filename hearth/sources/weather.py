@@ -63,10 +63,15 @@ def parse_attempts(payloads: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def _parsed(payloads: DataFrame) -> DataFrame:
-    p = payloads.dropDuplicates(["site_id", "polled_at", "attempt"])
+    # Bodies are small but slow to parse.  Given a number of partitions, adaptive execution does not
+    # merge them into a few tasks, and the attempts of a poll stay together for later groupings.
+    parts = int(payloads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    p = payloads.repartition(parts, "site_id", "polled_at").dropDuplicates(["site_id", "polled_at", "attempt"])
     # Inside brackets, text after the object makes the whole unreadable or a second element.
-    p = p.withColumn("_all", F.expr("try_parse_json(concat('[', body, ']'))"))
-    p = p.withColumn("_v", F.expr("CASE WHEN variant_get(_all, '$[1]') IS NULL THEN variant_get(_all, '$[0]') END"))
+    # A generator's output is computed once a row; a plain column would be parsed again for each field.
+    p = p.select("*", F.explode(F.array(F.expr("try_parse_json(concat('[', body, ']'))"))).alias("_all"))
+    whole = F.expr("CASE WHEN variant_get(_all, '$[1]') IS NULL THEN variant_get(_all, '$[0]') END")
+    p = p.select("*", F.explode(F.array(whole)).alias("_v"))
     starts_object = F.regexp_like(F.col("body"), F.lit(r"^[ \t\r\n]*\{"))
     ob_time = _get("ob_time", "string")
     ob_ts = F.try_to_timestamp(ob_time, F.lit("yyyy-MM-dd HH:mm"))

@@ -22,6 +22,8 @@ log, which only appends new (site_id, ts) keys, gains nothing twice.  The last f
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -116,6 +118,20 @@ def start_control(stream: DataFrame, schedule: DataFrame, sites: DataFrame, stat
                                                 f"{state_dir}/sites")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        cached = []
+
+        def keep(df: DataFrame) -> DataFrame:
+            """``df`` cached until the batch ends: the plan reads its steps several times."""
+            cached.append(df.persist())
+            return cached[-1]
+
+        try:
+            advance(batch, batch_id, keep)
+        finally:
+            for df in cached:
+                df.unpersist()
+
+    def advance(batch: DataFrame, batch_id: int, keep: Callable[[DataFrame], DataFrame]) -> None:
         kind = F.col("kind")
         ticks = batch.filter(kind == "tick").select("site_id", "ts").dropDuplicates()
         reads = batch.filter(kind == "reading").select("site_id", "ts", "received_at", *CHANNELS)
@@ -128,14 +144,14 @@ def start_control(stream: DataFrame, schedule: DataFrame, sites: DataFrame, stat
                                     ["site_id", "ts", "received_at"], by_day=True)
         held_requests = append_missing(requests, requests_path, ["site_id", "seq"])
         state = _state_before(spark, state_path, batch_id)
-        obs_b = weather_observations(payloads, sites)
+        obs_b = keep(weather_observations(payloads, sites))
 
         log = None
         if ticks.limit(1).count() > 0:
             prev = None if state is None else state.filter(F.col("last_tick").isNotNull()).select(
                 "site_id", F.col("last_tick").alias("ts"))
             all_ticks = ticks if prev is None else ticks.unionByName(prev)
-            iv = tick_intervals(all_ticks).join(ticks, ["site_id", "ts"], "left_semi")
+            iv = keep(tick_intervals(all_ticks).join(ticks, ["site_id", "ts"], "left_semi"))
             lo = iv.agg(F.min("interval_start")).first()[0]
             rd = held_reads.filter(
                 (F.col("day") >= F.lit(lo.date())) & (F.col("ts") >= F.lit(lo)))
@@ -146,8 +162,8 @@ def start_control(stream: DataFrame, schedule: DataFrame, sites: DataFrame, stat
                 obs = obs.unionByName(state.filter(F.col("obs").isNotNull()).select(
                     "site_id", *[F.col(f"obs.{c}").alias(c) for c in ["polled_at", "attempt", *OBS_COLUMNS]]))
                 ev = ev.unionByName(_events_from_state(state))
-            log = control_log_frame(ticks, rd, held_requests, schedule, ev, None, None,
-                                    observations=obs, intervals=iv, counted_by_arrival=True).persist()
+            log = keep(control_log_frame(ticks, rd, held_requests, schedule, ev, None, None, observations=obs,
+                                         intervals=iv, counted_by_arrival=True, materialize=keep))
             append_missing(log, log_path, ["site_id", "ts"], by_day=True)
 
         updates = [events.select(*_state_row(F.col("site_id"),
@@ -170,7 +186,5 @@ def start_control(stream: DataFrame, schedule: DataFrame, sites: DataFrame, stat
         # Slots are used in turn, so that the last few snapshots stay and no more.
         (snapshot.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "slot": F.lit(batch_id % SNAPSHOTS)})
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slot").parquet(state_path))
-        if log is not None:
-            log.unpersist()
 
     return _foreach(stream, checkpoint, trigger, handle)

@@ -5,10 +5,16 @@ import os
 import subprocess
 import sys
 
+from pyspark.sql import functions as F
+
 from hearth.session import scratch_dir
 from hearth.streaming import control
 from tests.builders import flat_schedule, table
 
+# A response made up for these tests.
+WEATHER = ('{"data": [{"ob_time": "2024-12-03 00:00", "station": "KXYZ", "temp": -3.5, "app_temp": -6, "clouds": 10, '
+           '"solar_rad": 0, "wind_spd": 2.5, "rh": 80, "weather": {"code": 800}}]}')
+
 
 def replayed(spark, batches):
     """The log after each of ``batches`` (tables by name), the stream restarting in between."""
@@ -39,6 +45,34 @@ def test_ticks_before_any_reading_still_log(spark, monkeypatch):
     assert sorted(r[0] for r in state.select("batch_id").distinct().collect()) == [1, 2]
 
 
+def test_a_batch_parses_each_weather_response_once(spark, monkeypatch):
+    parsed, observations = spark.sparkContext.accumulator(0), control.weather_observations
+
+    def counted(payloads, sites):
+        def note(batches):
+            for batch in batches:
+                parsed.add(batch.num_rows)
+                yield batch
+
+        found = observations(payloads, sites)
+        return found.mapInArrow(note, found.schema)
+
+    monkeypatch.setattr(control, "weather_observations", counted)
+    times = [f"2024-12-03 00:{m:02d}:00" for m in (1, 3, 5)]
+    log, _ = replayed(spark, [{"control_ticks": [{"ts": "2024-12-03 00:06:00"}],
+                               "weather_payloads": [{"polled_at": t, "attempt": 1, "body": WEATHER} for t in times]}])
+    assert (log[0].wt_sta, log[0].wt_out) == ("KXYZ", -3.5)
+    assert parsed.value == 3
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
+def test_weather_bodies_are_parsed_once_and_by_many_tasks(spark):
+    polls = [{"polled_at": f"2024-12-03 {h:02d}:{m:02d}:00", "attempt": 1, "body": WEATHER} for h in range(4) for m in range(60)]
+    found = control.weather_observations(table(spark, "weather_payloads", polls), table(spark, "sites", [{"utc_offset_min": 0}]))
+    assert found._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson") == 1
+    assert found.select(F.spark_partition_id()).distinct().count() > 4
+
+
 def test_a_session_without_checkpoint_folder_saves_tables(tmp_path):
     code = ("from hearth.session import local_session\nfrom hearth.sources.tables import written\n"
             "spark = local_session(2, 2)\nassert spark.conf.get('spark.checkpoint.dir', None) is None\n"
